@@ -209,19 +209,28 @@ def write_npz_chunks(
     """Write each group of ``chunk_col`` as one chunk file under ``target``.
 
     ``samples`` needs ``sample_id, pixels, label`` and a position column ``pos`` that
-    orders rows within a chunk. A group is one chunk, whose row count the caller
-    bounds. Each file is written under a temporary name and renamed when complete,
-    so readers never see a partial chunk; a retried task writes the same name again.
-    ``short_final``: the chunk size; a last chunk with fewer rows is named final.
-    Returns one row per written file.
+    orders rows within a chunk. A chunk with fewer than ``short_final`` rows (the
+    last one) is named final. Returns one row per written file.
     """
-    ship_package(samples.sparkSession)
+    keyed = samples.select(
+        F.lit(target).alias("folder"), F.col(chunk_col).alias("chunk_no"), "pos", "sample_id", "pixels", "label"
+    )
+    return write_npz_chunks_by_folder(keyed, short_final, seconds)
+
+
+def write_npz_chunks_by_folder(rows: DataFrame, full_size: int | None, seconds: int | None = None) -> DataFrame:
+    """Write each (folder, chunk_no) group of rows as one chunk file in that folder.
+
+    A group is one chunk, whose row count the caller bounds. Each file is written
+    under a temporary name and renamed when complete, so readers never see a partial
+    chunk, and a retried task writes the same name again. Images that are not
+    28 x 28 byte values are stored as zeros, flagged false in a ``shape_ok`` array.
+    """
+    ship_package(rows.sparkSession)
     seconds = int(time.time()) if seconds is None else int(seconds)
-    last_chunk = samples.agg(F.max(chunk_col)).collect()[0][0]
-    out_schema = "counter int, path string, n_rows int"
+    out_schema = "folder string, counter int, path string, n_rows int"
 
     def write_group(key, pdf):
-        import os
         import uuid
 
         import pandas as pd
@@ -229,24 +238,32 @@ def write_npz_chunks(
 
         from inkwell.sources.npz import encode_chunk
 
-        counter = int(key[0])
+        folder, counter = str(key[0]), int(key[1])
         pdf = pdf.sort_values("pos")
         n = len(pdf)
-        side = int(round(np.sqrt(len(pdf["pixels"].iloc[0])))) if n else 28
-        images = np.stack([np.asarray(p, dtype=np.uint8) for p in pdf["pixels"]]).reshape(n, side, side)
-        final = short_final is not None and counter == last_chunk and n < short_final
+        images = np.zeros((n, 28, 28), dtype=np.uint8)
+        ok = np.zeros(n, dtype=bool)
+        for i, p in enumerate(pdf["pixels"]):
+            a = np.asarray(p if p is not None else [], dtype=np.int64)
+            if a.size == 784 and a.min() >= 0 and a.max() <= 255:
+                images[i] = a.reshape(28, 28)
+                ok[i] = True
+        final = full_size is not None and n < full_size
         name = _chunk_name(counter, final, seconds)
-        fs, base = pafs.FileSystem.from_uri(target) if "://" in target else (pafs.LocalFileSystem(), target)
+        if "://" in folder:
+            fs, base = pafs.FileSystem.from_uri(folder)
+        else:
+            fs, base = pafs.LocalFileSystem(), folder
         fs.create_dir(base, recursive=True)
         tmp = f"{base}/.{name}.{uuid.uuid4().hex}.tmp"
         with fs.open_output_stream(tmp) as f:
-            f.write(encode_chunk(images, pdf["label"].to_numpy(), pdf["sample_id"].to_numpy()))
+            f.write(encode_chunk(images, pdf["label"].fillna(-1).to_numpy(), pdf["sample_id"].to_numpy(), ok))
         fs.move(tmp, f"{base}/{name}")
-        return pd.DataFrame({"counter": [counter], "path": [f"{target}/{name}"], "n_rows": [n]})
+        return pd.DataFrame({"folder": [folder], "counter": [counter], "path": [f"{folder}/{name}"], "n_rows": [n]})
 
     return (
-        samples.select(F.col(chunk_col).cast("int").alias(chunk_col), "pos", "sample_id", "pixels", "label")
-        .groupBy(chunk_col)
+        rows.select("folder", F.col("chunk_no").cast("int").alias("chunk_no"), "pos", "sample_id", "pixels", "label")
+        .groupBy("folder", "chunk_no")
         .applyInPandas(write_group, out_schema)
     )
 

@@ -65,11 +65,15 @@ def decode_chunk(content: bytes | None):
     return images, labels, ids, None
 
 
-def encode_chunk(images: np.ndarray, labels: np.ndarray, ids: np.ndarray | None = None) -> bytes:
+def encode_chunk(
+    images: np.ndarray, labels: np.ndarray, ids: np.ndarray | None = None, shape_ok: np.ndarray | None = None
+) -> bytes:
     """A compressed chunk file; every array is numeric, so nothing is pickled."""
     buf = io.BytesIO()
     arrays = {"images": np.ascontiguousarray(images, dtype=np.uint8), "labels": np.asarray(labels, dtype=np.int64)}
     if ids is not None:
         arrays["ids"] = np.asarray(ids, dtype=np.int64)
+    if shape_ok is not None:
+        arrays["shape_ok"] = np.asarray(shape_ok, dtype=bool)
     np.savez_compressed(buf, **arrays)
     return buf.getvalue()
