@@ -119,3 +119,18 @@ def write_chunks(spark: SparkSession, folder: str) -> DataFrame:
             "pixel_sum"
         ),
     ).select(F.col("chunk_id").cast("int").alias("chunk_id"), "n_rows", "first_sample_id", "last_sample_id", "label_sum", "pixel_sum")
+
+
+# SQL statement of the counter gaps, over the chunk_files table as a view.
+CHUNK_COUNTER_GAPS_SQL = r"""
+WITH f AS (
+  SELECT regexp_extract(path, '^(.*)/[^/]*$', 1) AS folder, regexp_extract(path, '([^/]*)$', 1) AS file_name
+  FROM chunk_files WHERE path LIKE '%.npz'
+), c AS (
+  SELECT folder, CAST(regexp_extract(file_name, '^chunk_(\d+)_(final_)?(\d+)\.npz$', 1) AS INTEGER) AS counter
+  FROM f WHERE regexp_matches(file_name, '^chunk_(\d+)_(final_)?(\d+)\.npz$')
+), span AS (SELECT folder, min(counter) AS lo, max(counter) AS hi FROM c GROUP BY folder),
+every AS (SELECT folder, CAST(unnest(range(lo, hi + 1)) AS INTEGER) AS missing_counter FROM span)
+SELECT folder, missing_counter FROM every
+WHERE NOT EXISTS (SELECT 1 FROM c WHERE c.folder = every.folder AND c.counter = every.missing_counter)
+"""

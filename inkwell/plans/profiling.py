@@ -92,3 +92,115 @@ def shard_sizes(spark: SparkSession, folder: str) -> DataFrame:
 
     valid = samples.drop_invalid_samples(_samples(spark, folder))
     return ordering.shard_sizes(valid.select(ordering.shard_of("sample_id", SHARDS).alias("shard")), SHARDS)
+
+
+# ----------------------------------------------------------------------------------
+# SQL statements of what the jobs above return, over the input tables as views. Tests
+# run them in DuckDB and compare.
+
+REJECT_REASON_SQL = """CASE
+  WHEN pixels IS NULL THEN 'null_pixels'
+  WHEN label IS NULL THEN 'null_label'
+  WHEN label < 0 OR label > 9 THEN 'label_range'
+  WHEN len(pixels) <> height * width THEN 'length_mismatch'
+  WHEN NOT coalesce(list_bool_and(list_transform(pixels, lambda p: coalesce(p >= 0 AND p <= 255, false))), true)
+    THEN 'pixel_range'
+  WHEN height <> 28 OR width <> 28 THEN 'shape'
+END"""
+
+NORMALIZED_SQL = "list_transform(pixels, lambda p: CAST((p / 255.0 - 0.1307) / 0.3081 AS FLOAT))"
+
+VALID_SAMPLES_SQL = f"""
+SELECT sample_id, source_id, sent_at, received_at, height, width, pixels, label
+FROM image_samples WHERE ({REJECT_REASON_SQL}) IS NULL
+"""
+
+SAMPLE_REJECTS_SQL = f"""
+SELECT sample_id, source_id, received_at, reason
+FROM (SELECT *, {REJECT_REASON_SQL} AS reason FROM image_samples)
+WHERE reason IS NOT NULL
+"""
+
+VALIDATION_SUMMARY_SQL = f"""
+SELECT source_id, coalesce({REJECT_REASON_SQL}, 'valid') AS status, count(*) AS n_rows
+FROM image_samples GROUP BY ALL
+"""
+
+PREPARED_SAMPLES_SQL = f"""
+SELECT sample_id, {NORMALIZED_SQL} AS features, label
+FROM image_samples WHERE ({REJECT_REASON_SQL}) IS NULL
+"""
+
+SCALED_HOLDOUT_SQL = """
+SELECT sample_id, list_transform(pixels, lambda p: CAST(p / 255.0 AS FLOAT)) AS features, label FROM holdout_images
+"""
+
+NORMALIZED_HOLDOUT_SQL = f"SELECT sample_id, {NORMALIZED_SQL} AS features, label FROM holdout_images"
+
+SOURCE_VOLUME_SQL = """
+SELECT source_id, count(*) AS n_rows, count(DISTINCT sample_id) AS n_samples,
+  count(DISTINCT (sample_id, received_at)) - count(DISTINCT sample_id) AS n_resent,
+  count(*) - count(DISTINCT (sample_id, received_at)) AS n_replayed,
+  min(received_at) AS first_received_at, max(received_at) AS last_received_at
+FROM image_samples GROUP BY source_id
+"""
+
+LATE_ARRIVALS_SQL = """
+SELECT DISTINCT sample_id, source_id, sent_at, received_at,
+  (epoch_us(received_at) - epoch_us(sent_at)) / 1e6 AS delay_seconds
+FROM image_samples WHERE epoch_us(received_at) - epoch_us(sent_at) > 3600000000
+"""
+
+DEDUPED_SAMPLES_SQL = """
+SELECT sample_id, any_value(source_id) AS source_id, any_value(sent_at) AS sent_at, any_value(height) AS height,
+  any_value(width) AS width, any_value(pixels) AS pixels, any_value(label) AS label,
+  min(received_at) AS first_received_at, count(*) AS n_copies
+FROM image_samples GROUP BY sample_id
+"""
+
+LABEL_DISTRIBUTION_SQL = f"""
+WITH d AS (SELECT DISTINCT sample_id, label FROM image_samples WHERE ({REJECT_REASON_SQL}) IS NULL)
+SELECT label, count(*) AS n_samples, count(*) / sum(count(*)) OVER () AS share FROM d GROUP BY label
+"""
+
+PIXEL_MOMENTS_SQL = f"""
+WITH d AS (
+  SELECT sample_id, any_value(pixels) AS px FROM image_samples
+  WHERE ({REJECT_REASON_SQL}) IS NULL GROUP BY sample_id
+), v AS (SELECT unnest(px) / 255.0 AS x FROM d)
+SELECT (SELECT count(*) FROM d) AS n_samples, count(x) AS n_pixels, avg(x) AS mean, stddev_pop(x) AS std FROM v
+"""
+
+DUPLICATE_IMAGES_SQL = f"""
+WITH d AS (
+  SELECT sample_id, any_value(pixels) AS px, any_value(label) AS label FROM image_samples
+  WHERE ({REJECT_REASON_SQL}) IS NULL GROUP BY sample_id
+)
+SELECT min(sample_id) AS group_id, count(*) AS n_samples, list_sort(list(sample_id)) AS sample_ids,
+  list_sort(list(DISTINCT label)) AS labels, count(DISTINCT label) > 1 AS conflicting
+FROM d GROUP BY px HAVING count(*) >= 2
+"""
+
+FIRST_SAMPLES_SQL = """
+SELECT sample_id, arg_min(label, received_at) AS label, arg_min(height, received_at) AS height,
+  arg_min(width, received_at) AS width, arg_min(pixels, received_at) AS pixels
+FROM image_samples
+WHERE sample_id IN (SELECT DISTINCT sample_id FROM image_samples ORDER BY sample_id LIMIT 20000)
+GROUP BY sample_id
+"""
+
+SEND_BATCHES_SQL = """
+SELECT sample_id, CAST(k // 500 AS BIGINT) AS batch_no, CAST(k % 500 AS INTEGER) AS position
+FROM (SELECT sample_id, row_number() OVER (ORDER BY sample_id) - 1 AS k FROM (SELECT DISTINCT sample_id FROM image_samples))
+"""
+
+SHARD_ASSIGNMENT_SQL = f"""
+SELECT DISTINCT sample_id, CAST(((sample_id % 12) + 12) % 12 AS INTEGER) AS shard
+FROM image_samples WHERE ({REJECT_REASON_SQL}) IS NULL
+"""
+
+SHARD_SIZES_SQL = f"""
+WITH v AS (SELECT ((sample_id % 12) + 12) % 12 AS shard FROM image_samples WHERE ({REJECT_REASON_SQL}) IS NULL)
+SELECT CAST(s.range AS INTEGER) AS shard, count(v.shard) AS n_rows, (SELECT count(*) FROM v) AS total_rows
+FROM range(12) s LEFT JOIN v ON v.shard = s.range GROUP BY s.range
+"""

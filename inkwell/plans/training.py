@@ -218,3 +218,39 @@ def resume_fit(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame(
         history_rows, "run_id bigint, round int, n_samples bigint, n_shards int, loss double, accuracy double"
     )
+
+
+# SQL statement of one local phase from zero weights: the dense model's logits are all
+# zero, so every class has probability 0.1, and the gradient of the mean loss is
+# (0.1 * sum x - sum of x over the class's rows) / n for weights and 0.1 - n_c / n for
+# biases. The step is Adam's first update with fresh state.
+FIRST_DENSE_STEP_SQL = """
+WITH v AS (
+  SELECT sample_id, label, pixels FROM image_samples
+  WHERE pixels IS NOT NULL AND label BETWEEN 0 AND 9 AND height = 28 AND width = 28 AND len(pixels) = 784
+    AND coalesce(list_bool_and(list_transform(pixels, lambda p: coalesce(p >= 0 AND p <= 255, false))), true)
+), r AS (
+  SELECT ((sample_id % 4) + 4) % 4 AS shard, label,
+    list_transform(pixels, lambda p: CAST(CAST((p / 255.0 - 0.1307) / 0.3081 AS FLOAT) AS DOUBLE)) AS x
+  FROM v
+), e AS (SELECT shard, label, unnest(x) AS xv, unnest(range(784)) AS i FROM r),
+cnt AS (SELECT shard, count(*) AS n FROM r GROUP BY shard),
+lab AS (SELECT shard, label, count(*) AS nl FROM r GROUP BY ALL),
+sx AS (SELECT shard, i, sum(xv) AS s FROM e GROUP BY ALL),
+sxc AS (SELECT shard, label, i, sum(xv) AS s FROM e GROUP BY ALL),
+grid_w AS (SELECT s.range AS shard, c.range AS c, i.range AS i FROM range(4) s, range(10) c, range(784) i),
+grid_b AS (SELECT s.range AS shard, c.range AS c FROM range(4) s, range(10) c),
+g AS (
+  SELECT gw.shard, 'fc1.weight' AS name, gw.c * 784 + gw.i AS idx,
+    (0.1 * sx.s - coalesce(sxc.s, 0)) / cnt.n AS g, cnt.n AS n
+  FROM grid_w gw LEFT JOIN cnt ON cnt.shard = gw.shard LEFT JOIN sx ON sx.shard = gw.shard AND sx.i = gw.i
+  LEFT JOIN sxc ON sxc.shard = gw.shard AND sxc.label = gw.c AND sxc.i = gw.i
+  UNION ALL
+  SELECT gb.shard, 'fc1.bias', gb.c, (0.1 * cnt.n - coalesce(lab.nl, 0)) / cnt.n, cnt.n
+  FROM grid_b gb LEFT JOIN cnt ON cnt.shard = gb.shard LEFT JOIN lab ON lab.shard = gb.shard AND lab.label = gb.c
+)
+SELECT CAST(shard AS INTEGER) AS shard, name, CAST(idx AS INTEGER) AS idx,
+  CASE WHEN n IS NULL THEN 0.0
+       ELSE 0.0 - 0.0005 * ((0.1 * g) / (1 - 0.9)) / (sqrt((0.001 * g * g) / (1 - 0.999)) + 1e-8) END AS value
+FROM g
+"""
