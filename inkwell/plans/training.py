@@ -73,7 +73,9 @@ def train_shards(spark: SparkSession, folder: str) -> DataFrame:
     spec = spec_named(load(spark, folder, "model_specs"), "dense")
     rows = TR.shard_rows(valid_rows(spark, folder), CHECK_SHARDS)
     try:
-        _, shard_models, _ = TR.train_round(rows, spec, zero_params(spec), CHECK_SHARDS, 1, LEARNING_RATE, np.float64)
+        _, shard_models, _, _ = TR.train_round(
+            rows, spec, zero_params(spec), CHECK_SHARDS, 1, LEARNING_RATE, np.float64
+        )
     finally:
         rows.unpersist()
     return _params_frame(spark, shard_models, ["shard"], "shard int")
@@ -131,9 +133,8 @@ def train_from_landing(spark: SparkSession, folder: str) -> DataFrame:
     rows = training_rows_from_landing(files)
     shard = F.pmod(F.xxhash64("path", "row_in_file"), F.lit(LANDING_SHARDS)).cast("int")
     sharded = TR.shard_rows(rows.withColumn("sample_id", F.lit(0).cast("bigint")), LANDING_SHARDS, shard)
-    evaluation = rows.select(F.lit(0).cast("bigint").alias("sample_id"), "pixels", "label")
     try:
-        w, history = TR.fit(sharded, spec, LANDING_SHARDS, FIT_ROUNDS, 1, LEARNING_RATE, SEED, eval_images=evaluation)
+        w, history = TR.fit(sharded, spec, LANDING_SHARDS, FIT_ROUNDS, 1, LEARNING_RATE, SEED, measure_on_rows=True)
     finally:
         sharded.unpersist()
     save_trained_model(spark, w, spec, specs, f"{target}/model")

@@ -7,6 +7,8 @@ micro-batch are handled together; the micro-batch size, not the table, bounds th
 
 from __future__ import annotations
 
+import warnings
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -20,6 +22,10 @@ from inkwell.streaming.ingest import batch_path, run_until_done
 
 WINDOW = 1000
 
+# Grouped state handlers receive empty frames for keys without new rows; pandas warns
+# about concatenating them once per group, which floods worker logs.
+warnings.filterwarnings("ignore", category=FutureWarning, message=".*concatenation with empty or all-NA.*")
+
 
 def _tagger(n: int, order: list[str]):
     def tag(key, pdfs, state):
@@ -55,31 +61,33 @@ def count_windows(stream: DataFrame, n: int = WINDOW, key: str = "source_id",
     )
 
 
-def _first_copy(key, pdfs, state):
-    if state.exists:
-        for _ in pdfs:
-            pass
-        return
-    frames = [p for p in pdfs if len(p)]
-    if not frames:
+def _earliest_per_id(iterator):
+    """Within one partition of a micro-batch, keep each sample_id's earliest row."""
+    import pyarrow as pa
+    import pyarrow.compute as pc
+
+    batches = [b for b in iterator if b.num_rows]
+    if not batches:
         return
-    pdf = pd.concat(frames, ignore_index=True)
-    state.update((True,))
-    yield pdf.loc[[pdf["received_at"].idxmin()]]
+    table = pa.Table.from_batches(batches)
+    order = pc.sort_indices(table, sort_keys=[("sample_id", "ascending"), ("received_at", "ascending")])
+    ordered = table.take(order)
+    ids = ordered.column("sample_id").to_numpy()
+    first = np.ones(len(ids), dtype=bool)
+    first[1:] = ids[1:] != ids[:-1]
+    yield from ordered.filter(pa.array(first)).to_batches()
 
 
-def first_arrivals(stream: DataFrame) -> DataFrame:
-    """Each sample_id once: its earliest row in its first micro-batch; later copies are dropped.
+def first_arrivals(stream: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Each sample_id once: its earliest row of the first micro-batch that holds it.
 
-    Delivered ids stay in state without expiry, so a copy is dropped however late.
+    Copies within a micro-batch meet in one partition, where a vectorised pass keeps
+    the earliest; Spark's deduplication state, which stores only the keys, then drops
+    ids delivered by earlier micro-batches, however late a copy arrives.
     """
-    return stream.groupBy("sample_id").applyInPandasWithState(
-        _first_copy,
-        stream.schema,
-        T.StructType([T.StructField("seen", T.BooleanType())]),
-        "append",
-        GroupStateTimeout.NoTimeout,
-    )
+    n = partitions or int(stream.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    earliest = stream.repartition(n, "sample_id").mapInArrow(_earliest_per_id, stream.schema)
+    return earliest.dropDuplicates(["sample_id"])
 
 
 def source_counters(stream: DataFrame) -> DataFrame:

@@ -46,7 +46,7 @@ def test_round_matches_single_process(spark, spec, steps):
     start = N.init_params(spec, 3, np.float64)
     sharded = TR.shard_rows(df, 4)
     try:
-        w, shard_models, counts = TR.train_round(sharded, spec, start, 4, steps, 0.001, np.float64)
+        w, shard_models, counts, _ = TR.train_round(sharded, spec, start, 4, steps, 0.001, np.float64)
     finally:
         sharded.unpersist()
     assert sorted(counts) == [0, 1, 2]
@@ -100,3 +100,17 @@ def test_fit_learns_and_reports_each_round(spark):
     assert [h.round for h in history] == [1, 2, 3, 4, 5]
     assert history[-1].loss < history[0].loss
     assert history[-1].accuracy > 0.5
+
+
+def test_measuring_on_training_rows_equals_scoring_them(spark):
+    rows = _rows(120, seed=4)
+    df = spark.createDataFrame(rows, "sample_id bigint, pixels array<smallint>, label int")
+    sharded = TR.shard_rows(df, 3)
+    try:
+        _, a = TR.fit(sharded, SMALL, 3, 3, 1, 0.01, seed=1, measure_on_rows=True, dtype=np.float64)
+        _, b = TR.fit(sharded, SMALL, 3, 3, 1, 0.01, seed=1, eval_images=df, dtype=np.float64)
+    finally:
+        sharded.unpersist()
+    for x, y in zip(a, b):
+        assert x.loss == pytest.approx(y.loss, rel=1e-5)
+        assert x.accuracy == pytest.approx(y.accuracy)
