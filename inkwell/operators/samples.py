@@ -216,3 +216,36 @@ def approx_ink_quantiles(samples: DataFrame, accuracy: int = 10000) -> DataFrame
             F.col("q")[2].cast("bigint").alias("p90"),
         )
     )
+
+
+def sender_quality(samples: DataFrame, late_after_seconds: int = LATE_AFTER_SECONDS) -> DataFrame:
+    """Per sender and arrival day: rows, the share rejected for each reason, and the share late.
+
+    One pass of map-side partial sums; the reasons become columns with a fixed list, so
+    no pivot discovery job runs first.
+    """
+    from inkwell.functions.pixels import REJECT_REASONS
+
+    reason = reject_reason()
+    delay_us = F.unix_micros("received_at") - F.unix_micros("sent_at")
+    base = samples.select(
+        "source_id",
+        F.to_date("received_at").alias("day"),
+        reason.alias("reason"),
+        (delay_us > F.lit(late_after_seconds * 1_000_000)).cast("long").alias("late"),
+    )
+    n = F.count(F.lit(1))
+    aggs = [n.alias("n_rows"), (F.sum("late") / n).alias("late_share"), (F.count("reason") / n).alias("reject_share")]
+    aggs += [(F.sum((F.col("reason") == r).cast("long")) / n).alias(f"{r}_share") for r in REJECT_REASONS]
+    return base.groupBy("source_id", "day").agg(*aggs)
+
+
+def daily_label_share(samples: DataFrame) -> DataFrame:
+    """Class balance per arrival day of the valid distinct samples, to spot drift in what senders send."""
+    first = drop_invalid_samples(samples).groupBy("sample_id").agg(
+        F.min("received_at").alias("received_at"), F.any_value("label").alias("label")
+    )
+    per = first.groupBy(F.to_date("received_at").alias("day"), "label").agg(F.count(F.lit(1)).alias("n_samples"))
+    from pyspark.sql import Window
+
+    return per.withColumn("share", (F.col("n_samples") / F.sum("n_samples").over(Window.partitionBy("day"))).cast("double"))

@@ -110,10 +110,13 @@ def gather_models(model_blocks: DataFrame, checks: DataFrame, specs: dict[int, M
         keys = spark.createDataFrame([(a, b) for a, b, _ in group], "run_id bigint, round int")
         tensors = W.tensors_from_blocks(model_blocks.join(keys, ["run_id", "round"], "left_semi"), ["run_id", "round"])
         by_model: dict[tuple[int, int], dict] = {}
-        for r in tensors.collect():
-            by_model.setdefault((int(r["run_id"]), int(r["round"])), {})[r["name"]] = np.asarray(
-                r["values"], dtype=np.float32
-            )
+        table = tensors.select("run_id", "round", "name", "values").toArrow()
+        values = table.column("values").combine_chunks()
+        flat = values.flatten().to_numpy(zero_copy_only=False)
+        offsets = values.offsets.to_numpy()
+        keys = zip(table.column("run_id").to_pylist(), table.column("round").to_pylist(), table.column("name").to_pylist())
+        for i, (run_id, rnd, name) in enumerate(keys):
+            by_model.setdefault((int(run_id), int(rnd)), {})[name] = flat[offsets[i] : offsets[i + 1]].astype(np.float32)
         loaded = []
         for run_id, rnd, spec_id in group:
             spec = specs[spec_id]

@@ -94,6 +94,16 @@ def shard_sizes(spark: SparkSession, folder: str) -> DataFrame:
     return ordering.shard_sizes(valid.select(ordering.shard_of("sample_id", SHARDS).alias("shard")), SHARDS)
 
 
+
+def sender_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Per sender and day: rows, reject share per reason, and the share that arrived late."""
+    return samples.sender_quality(_samples(spark, folder))
+
+
+def daily_label_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Per arrival day and label: valid distinct samples and their share of the day."""
+    return samples.daily_label_share(_samples(spark, folder))
+
 # ----------------------------------------------------------------------------------
 # SQL statements of what the jobs above return, over the input tables as views. Tests
 # run them in DuckDB and compare.
@@ -204,3 +214,24 @@ WITH v AS (SELECT ((sample_id % 12) + 12) % 12 AS shard FROM image_samples WHERE
 SELECT CAST(s.range AS INTEGER) AS shard, count(v.shard) AS n_rows, (SELECT count(*) FROM v) AS total_rows
 FROM range(12) s LEFT JOIN v ON v.shard = s.range GROUP BY s.range
 """
+
+SENDER_QUALITY_SQL = f"""
+SELECT source_id, CAST(received_at AS DATE) AS day, count(*) AS n_rows,
+  avg(CASE WHEN epoch_us(received_at) - epoch_us(sent_at) > 3600000000 THEN 1 ELSE 0 END) AS late_share,
+  count({REJECT_REASON_SQL}) / count(*) AS reject_share,
+  avg(CASE WHEN ({REJECT_REASON_SQL}) = 'null_pixels' THEN 1 ELSE 0 END) AS null_pixels_share,
+  avg(CASE WHEN ({REJECT_REASON_SQL}) = 'null_label' THEN 1 ELSE 0 END) AS null_label_share,
+  avg(CASE WHEN ({REJECT_REASON_SQL}) = 'label_range' THEN 1 ELSE 0 END) AS label_range_share,
+  avg(CASE WHEN ({REJECT_REASON_SQL}) = 'length_mismatch' THEN 1 ELSE 0 END) AS length_mismatch_share,
+  avg(CASE WHEN ({REJECT_REASON_SQL}) = 'pixel_range' THEN 1 ELSE 0 END) AS pixel_range_share,
+  avg(CASE WHEN ({REJECT_REASON_SQL}) = 'shape' THEN 1 ELSE 0 END) AS shape_share
+FROM image_samples GROUP BY ALL
+"""
+
+DAILY_LABEL_SHARE_SQL = f"""
+WITH f AS (
+  SELECT sample_id, min(received_at) AS received_at, any_value(label) AS label FROM image_samples
+  WHERE ({REJECT_REASON_SQL}) IS NULL GROUP BY sample_id
+), p AS (SELECT CAST(received_at AS DATE) AS day, label, count(*) AS n_samples FROM f GROUP BY ALL)
+SELECT day, label, n_samples, n_samples / sum(n_samples) OVER (PARTITION BY day) AS share FROM p
+"""

@@ -73,7 +73,7 @@ def train_shards(spark: SparkSession, folder: str) -> DataFrame:
     spec = spec_named(load(spark, folder, "model_specs"), "dense")
     rows = TR.shard_rows(valid_rows(spark, folder), CHECK_SHARDS)
     try:
-        _, shard_models, _, _ = TR.train_round(
+        _, shard_models, _, _, _ = TR.train_round(
             rows, spec, zero_params(spec), CHECK_SHARDS, 1, LEARNING_RATE, np.float64
         )
     finally:

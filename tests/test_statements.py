@@ -30,6 +30,8 @@ CASES = {
     "shard_divergence": (models.shard_divergence, models.SHARD_DIVERGENCE_SQL),
     "chunk_counter_gaps": (landing.chunk_counter_gaps, landing.CHUNK_COUNTER_GAPS_SQL),
     "train_shards": (training.train_shards, training.FIRST_DENSE_STEP_SQL),
+    "sender_quality": (profiling.sender_quality, profiling.SENDER_QUALITY_SQL),
+    "daily_label_share": (profiling.daily_label_share, profiling.DAILY_LABEL_SHARE_SQL),
 }
 
 

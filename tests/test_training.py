@@ -46,7 +46,7 @@ def test_round_matches_single_process(spark, spec, steps):
     start = N.init_params(spec, 3, np.float64)
     sharded = TR.shard_rows(df, 4)
     try:
-        w, shard_models, counts, _ = TR.train_round(sharded, spec, start, 4, steps, 0.001, np.float64)
+        w, shard_models, counts, _, _ = TR.train_round(sharded, spec, start, 4, steps, 0.001, np.float64)
     finally:
         sharded.unpersist()
     assert sorted(counts) == [0, 1, 2]
@@ -114,3 +114,22 @@ def test_measuring_on_training_rows_equals_scoring_them(spark):
     for x, y in zip(a, b):
         assert x.loss == pytest.approx(y.loss, rel=1e-5)
         assert x.accuracy == pytest.approx(y.accuracy)
+
+
+def test_evaluation_rows_ride_along_and_match_scoring(spark):
+    rows = _rows(100, seed=6)
+    holdout = spark.createDataFrame(
+        [(1000 + i, p, l) for i, p, l in _rows(30, seed=7)], "sample_id bigint, pixels array<smallint>, label int"
+    )
+    df = spark.createDataFrame(rows, "sample_id bigint, pixels array<smallint>, label int")
+    sharded = TR.shard_rows(df, 2)
+    models = {}
+    try:
+        _, history = TR.fit(sharded, SMALL, 2, 3, 1, 0.01, seed=2, eval_images=holdout, on_round=lambda r, w: models.setdefault(r.round, w))
+    finally:
+        sharded.unpersist()
+    for h in history:
+        loss, acc, n = TR.evaluate(holdout, SMALL, models[h.round])
+        assert n == 30
+        assert h.loss == pytest.approx(loss, rel=1e-4)
+        assert h.accuracy == pytest.approx(acc)
