@@ -24,7 +24,7 @@ LANDING_SHARDS = 12  # parallelism of the reference run
 CHECK_SHARDS = 4
 DENSE_ROUNDS = 3
 SEED = 7
-SHARD_COUNTS = (1, 2, 4, 8)
+SHARD_COUNTS = (1, 2, 4, 8, 12)
 
 HISTORY_SCHEMA = "round int, n_samples bigint, n_shards int, loss double, accuracy double"
 
@@ -142,9 +142,13 @@ def train_from_landing(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def compare_shard_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Train the small model from the same seed with 1, 2, 4 and 8 shards; compare holdout quality."""
+    """Train the dense model from the same seed with 1, 2, 4, 8 and 12 shards; compare holdout quality.
+
+    The dense model learns within five rounds at the reference learning rate, so the
+    spread between shard counts shows how much sign-like averaged steps depend on K.
+    """
     specs = load(spark, folder, "model_specs")
-    spec = spec_named(specs, "small")
+    spec = spec_named(specs, "dense")
     holdout = load(spark, folder, "holdout_images")
     out = []
     base = valid_rows(spark, folder)

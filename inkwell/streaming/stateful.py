@@ -11,7 +11,7 @@ import warnings
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
@@ -115,25 +115,59 @@ def sender_folder(source: F.Column) -> F.Column:
     return F.concat(F.lit("src-"), F.lpad(F.hex(F.xxhash64(source)), 16, "0"))
 
 
+def _counters_before(spark, counters: str, batch_id: int) -> DataFrame:
+    """Per-sender row counts after the newest micro-batch before ``batch_id`` (one row per sender)."""
+    from inkwell.sources.fs import exists
+
+    empty = spark.createDataFrame([], "source_id string, seen bigint")
+    if not exists(spark, counters):
+        return empty
+    saved = spark.read.parquet(counters).filter(F.col("batch_id") < batch_id)
+    last = saved.agg(F.max("batch_id")).collect()[0][0]
+    if last is None:
+        return empty
+    return saved.filter(F.col("batch_id") == last).select("source_id", "seen")
+
+
 def receive_to_chunk_files(stream: DataFrame, target: str, staging: str, checkpoint: str, n: int = WINDOW) -> None:
     """Cut each sender's rows into windows of ``n`` and write one chunk file per window.
 
-    Rows are tagged as they arrive and staged per micro-batch. A window is written as
-    soon as its last position has been tagged; ``flush_tails`` writes the short last
-    window of every sender when input ends. Files are named by sender and window, so
-    a replayed micro-batch rewrites the same files.
+    Each micro-batch continues every sender's count from the counters table written by
+    the batch before it, numbers its own rows per sender in arrival order, stages them,
+    writes its counters under its batch id, and writes every window whose last
+    position it reached. ``flush_tails`` writes the short last window of each sender
+    when input ends. A replayed micro-batch reads the same counters and rewrites the
+    same staged rows, counters and file names.
     """
-    tagged = count_windows(stream.select("sample_id", "source_id", "received_at", "pixels", "label"), n)
+    counters = f"{staging}/_counters"
+    rows_dir = f"{staging}/rows"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(batch_path(staging, batch_id))
-        done = batch.filter(F.col("row_in_chunk") == n - 1).select("source_id", "chunk_no").distinct()
-        if done.isEmpty():
-            return
-        rows = batch.sparkSession.read.parquet(staging).join(done, ["source_id", "chunk_no"], "left_semi")
-        write_windows(rows, target, n)
-
-    run_until_done(tagged.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint))
+        spark = batch.sparkSession
+        before = _counters_before(spark, counters, batch_id)
+        local = F.row_number().over(Window.partitionBy("source_id").orderBy("received_at", "sample_id")) - 1
+        pos = F.coalesce(F.col("seen"), F.lit(0)) + F.col("k")
+        tagged = (
+            batch.select("sample_id", "source_id", "received_at", "pixels", "label")
+            .withColumn("k", local)
+            .join(F.broadcast(before), "source_id", "left")
+            .select(
+                "sample_id", "source_id", "received_at", "pixels", "label",
+                (pos / n).cast("int").alias("chunk_no"), (pos % n).cast("int").alias("row_in_chunk"),
+            )
+        )
+        tagged.write.mode("overwrite").parquet(batch_path(rows_dir, batch_id))
+        staged = spark.read.parquet(batch_path(rows_dir, batch_id))
+        counts = staged.groupBy("source_id").agg(F.count(F.lit(1)).alias("added"))
+        before.join(counts, "source_id", "full_outer").select(
+            "source_id", (F.coalesce("seen", F.lit(0)) + F.coalesce("added", F.lit(0))).alias("seen")
+        ).write.mode("overwrite").parquet(batch_path(counters, batch_id))
+        done = staged.filter(F.col("row_in_chunk") == n - 1).select("source_id", "chunk_no").distinct().collect()
+        if done:
+            finished = spark.createDataFrame(done, "source_id string, chunk_no int")
+            write_windows(spark.read.parquet(rows_dir).join(finished, ["source_id", "chunk_no"], "left_semi"), target, n)
+
+    run_until_done(stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint))
 
 
 def write_windows(rows: DataFrame, target: str, n: int) -> None:
@@ -153,8 +187,8 @@ def flush_tails(spark, target: str, staging: str, n: int) -> None:
     """At end of input, write every sender's last window that never filled."""
     from inkwell.sources.fs import exists
 
-    if not exists(spark, staging):
+    if not exists(spark, f"{staging}/rows"):
         return
-    staged = spark.read.parquet(staging)
+    staged = spark.read.parquet(f"{staging}/rows")
     last = staged.groupBy("source_id", "chunk_no").agg(F.count(F.lit(1)).alias("c")).filter(F.col("c") < n)
     write_windows(staged.join(last.select("source_id", "chunk_no"), ["source_id", "chunk_no"], "left_semi"), target, n)
