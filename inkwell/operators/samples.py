@@ -236,7 +236,7 @@ def sender_quality(samples: DataFrame, late_after_seconds: int = LATE_AFTER_SECO
     )
     n = F.count(F.lit(1))
     aggs = [n.alias("n_rows"), (F.sum("late") / n).alias("late_share"), (F.count("reason") / n).alias("reject_share")]
-    aggs += [(F.sum((F.col("reason") == r).cast("long")) / n).alias(f"{r}_share") for r in REJECT_REASONS]
+    aggs += [(F.count(F.when(F.col("reason") == r, 1)) / n).alias(f"{r}_share") for r in REJECT_REASONS]
     return base.groupBy("source_id", "day").agg(*aggs)
 
 
