@@ -40,7 +40,8 @@ def dense_ordinal(keys: DataFrame, key: str, n_buckets: int | None = None, name:
     bounds = [int(b) if isinstance(b, float) and b.is_integer() else b for b in bounds]
     distinct = ids.select(_bucket_of(F.col(key), bounds).alias("_bucket"), key).distinct()
     counts = distinct.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    # One row per bucket: the offset is a running total over a table of n_buckets rows.
+    # One row per bucket: the offset is a running total over a table of n_buckets rows,
+    # small enough to broadcast whatever the data size.
     offsets = counts.select(
         "_bucket",
         (F.sum("_n").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1))).alias("_offset"),
@@ -79,9 +80,8 @@ def shard_sizes(rows: DataFrame, k: int, shard_col: str = "shard") -> DataFrame:
     spark = rows.sparkSession
     counts = rows.groupBy(shard_col).agg(F.count(F.lit(1)).alias("n_rows"))
     all_shards = spark.range(k).select(F.col("id").cast("int").alias(shard_col))
-    joined = all_shards.join(F.broadcast(counts) if k <= 100_000 else counts, shard_col, "left").fillna(
-        0, subset=["n_rows"]
-    )
+    # At most K rows on each side.
+    joined = all_shards.join(counts, shard_col, "left").fillna(0, subset=["n_rows"])
     # K rows: the total is a window over one tiny partition.
     return joined.select(
         F.col(shard_col).alias("shard"),

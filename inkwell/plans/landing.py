@@ -44,7 +44,7 @@ def idx_file_check(spark: SparkSession, folder: str) -> DataFrame:
 def ranked_rows(rows: DataFrame, group: str, order: str, name: str = "k") -> DataFrame:
     """Global 0-based position of rows ordered by (group, order) where ``order`` counts 0.. within a group.
 
-    Groups are few (one per data set); their offsets are a running total of group sizes.
+    The offsets are a running total over one row per group (one per data set).
     """
     from pyspark.sql import Window
 
@@ -52,7 +52,7 @@ def ranked_rows(rows: DataFrame, group: str, order: str, name: str = "k") -> Dat
     offsets = sizes.select(
         group, F.coalesce(F.sum("_n").over(Window.orderBy(group).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off")
     )
-    return rows.join(F.broadcast(offsets), group).withColumn(name, (F.col("_off") + F.col(order)).cast("bigint")).drop(
+    return rows.join(offsets, group).withColumn(name, (F.col("_off") + F.col(order)).cast("bigint")).drop(
         "_off"
     )
 
@@ -69,7 +69,7 @@ def idx_to_landing_batch(spark: SparkSession, folder: str) -> DataFrame:
         "label",
     )
     target = job_folder(spark, "landing")
-    C.write_npz_chunks(rows, target, "chunk_no", short_final=LANDING_CHUNK).collect()
+    C.write_npz_chunks(rows, target, "chunk_no", short_final=LANDING_CHUNK).count()
     back = C.landing_files(spark, target)
     summary = C.exported_chunk_summary(back)
     return summary.select(
@@ -93,7 +93,7 @@ def write_npz_chunks(spark: SparkSession, folder: str) -> DataFrame:
     """Export the evaluation images as numbered landing chunks of 1,000 and read them back."""
     rows = _holdout_chunks(spark, folder, EXPORT_CHUNK)
     target = job_folder(spark, "export")
-    C.write_npz_chunks(rows, target, "chunk_id", short_final=EXPORT_CHUNK).collect()
+    C.write_npz_chunks(rows, target, "chunk_id", short_final=EXPORT_CHUNK).count()
     return C.exported_chunk_summary(C.landing_files(spark, target))
 
 

@@ -150,7 +150,7 @@ def receive_to_chunk_files(stream: DataFrame, target: str, staging: str, checkpo
         tagged = (
             batch.select("sample_id", "source_id", "received_at", "pixels", "label")
             .withColumn("k", local)
-            .join(F.broadcast(before), "source_id", "left")
+            .join(before, "source_id", "left")
             .select(
                 "sample_id", "source_id", "received_at", "pixels", "label",
                 (pos / n).cast("int").alias("chunk_no"), (pos % n).cast("int").alias("row_in_chunk"),
@@ -162,9 +162,8 @@ def receive_to_chunk_files(stream: DataFrame, target: str, staging: str, checkpo
         before.join(counts, "source_id", "full_outer").select(
             "source_id", (F.coalesce("seen", F.lit(0)) + F.coalesce("added", F.lit(0))).alias("seen")
         ).write.mode("overwrite").parquet(batch_path(counters, batch_id))
-        done = staged.filter(F.col("row_in_chunk") == n - 1).select("source_id", "chunk_no").distinct().collect()
-        if done:
-            finished = spark.createDataFrame(done, "source_id string, chunk_no int")
+        finished = staged.filter(F.col("row_in_chunk") == n - 1).select("source_id", "chunk_no").distinct()
+        if not finished.isEmpty():
             write_windows(spark.read.parquet(rows_dir).join(finished, ["source_id", "chunk_no"], "left_semi"), target, n)
 
     run_until_done(stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint))

@@ -133,3 +133,19 @@ def test_evaluation_rows_ride_along_and_match_scoring(spark):
         assert n == 30
         assert h.loss == pytest.approx(loss, rel=1e-4)
         assert h.accuracy == pytest.approx(acc)
+
+
+def test_shard_groups_beyond_the_broadcast_limit(spark, monkeypatch):
+    rows = _rows(80, seed=8)
+    df = spark.createDataFrame(rows, "sample_id bigint, pixels array<smallint>, label int")
+    start = N.init_params(SMALL, 5, np.float64)
+    sharded = TR.shard_rows(df, 5)
+    try:
+        whole = TR.train_round(sharded, SMALL, start, 5, 2, 0.01, np.float64)[0]
+        # Allow two shard models per broadcast, so the second step runs in three groups.
+        monkeypatch.setattr(TR, "MAX_BROADCAST_VALUES", 2 * SMALL.n_parameters())
+        grouped = TR.train_round(sharded, SMALL, start, 5, 2, 0.01, np.float64)[0]
+    finally:
+        sharded.unpersist()
+    for name in start:
+        np.testing.assert_allclose(whole[name], grouped[name], rtol=1e-9, atol=1e-12)
