@@ -80,14 +80,15 @@ def headers(files: DataFrame) -> DataFrame:
     body = F.length("content") - hdr
     complete = F.when(
         (F.length("content") >= hdr) & (rec > 0), F.floor(body / rec)
-    ).otherwise(F.when(F.length("content") >= hdr, F.lit(0)))
+    ).otherwise(F.lit(0))
     h = raw.select(
         "path",
         "set",
         "kind",
         "gz",
         "content",
-        _int32("content", 0).alias("magic"),
+        # Both header fields are null unless the file holds at least 8 bytes.
+        F.when(F.length("content") >= 8, _int32("content", 0)).alias("magic"),
         _int32("content", 4).alias("declared_count"),
         F.when(is_img, rows).alias("rows"),
         F.when(is_img, cols).alias("cols"),
