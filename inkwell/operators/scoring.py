@@ -130,7 +130,7 @@ def gather_models(model_blocks: DataFrame, checks: DataFrame, specs: dict[int, M
 def _image_matrix(batch, spec: ModelSpec) -> tuple[np.ndarray, np.ndarray]:
     px = batch.column(batch.schema.get_field_index("pixels"))
     size = spec.input_height * spec.input_width
-    lengths = px.value_lengths().to_numpy(zero_copy_only=False)
+    lengths = px.value_lengths().fill_null(-1).to_numpy(zero_copy_only=False)
     keep = lengths == size
     values = px.flatten().to_numpy(zero_copy_only=False).astype(np.float64)
     if keep.all():
@@ -203,6 +203,41 @@ def score_with(images: DataFrame, groups: list[list[LoadedModel]]) -> DataFrame:
     return out
 
 
+def _append_logits(iterator, model: LoadedModel):
+    import pyarrow as pa
+
+    for batch in iterator:
+        n = batch.num_rows
+        z = np.full((n, model.spec.classes), np.nan, dtype=np.float32)
+        valid = np.zeros(n, dtype=bool)
+        if n:
+            x, keep = _image_matrix(batch, model.spec)
+            if keep.any():
+                z[keep] = logits(model.params, model.spec, x).astype(np.float32)
+            valid = keep
+        c = model.spec.classes
+        offsets = pa.array(np.arange(0, (n + 1) * c, c, dtype=np.int32))
+        arr = pa.ListArray.from_arrays(offsets, pa.array(z.ravel()), mask=pa.array(~valid))
+        yield pa.RecordBatch.from_arrays(list(batch.columns) + [arr], names=list(batch.schema.names) + ["logits"])
+
+
+def append_logits(images: DataFrame, model: LoadedModel) -> DataFrame:
+    """Every row of ``images`` with a ``logits`` column from one broadcast model.
+
+    All input columns are kept, repeats included; rows whose pixel count does not fit
+    the model get null logits.
+    """
+    spark = images.sparkSession
+    ship_package(spark)
+    bc = spark.sparkContext.broadcast(model)
+    schema = T.StructType(list(images.schema.fields) + [T.StructField("logits", T.ArrayType(T.FloatType()))])
+
+    def run(it, bc=bc):
+        return _append_logits(it, bc.value)
+
+    return images.mapInArrow(run, schema)
+
+
 def final_model_blocks(weights: DataFrame) -> DataFrame:
     return W.final_models(weights).select("run_id", "round", "name", "block", "values")
 
@@ -210,8 +245,10 @@ def final_model_blocks(weights: DataFrame) -> DataFrame:
 def score_final_models(images: DataFrame, weights: DataFrame, runs: DataFrame, specs: DataFrame) -> DataFrame:
     """Every image scored by every run's final model."""
     blocks = final_model_blocks(weights).persist()
-    checks = checked_models(blocks, runs, specs)
-    groups = gather_models(blocks, checks, load_specs(specs))
+    try:
+        groups = gather_models(blocks, checked_models(blocks, runs, specs), load_specs(specs))
+    finally:
+        blocks.unpersist()
     return score_with(images, groups)
 
 

@@ -40,15 +40,18 @@ def score_images(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def predict_class(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted class of every evaluation image under every run's final model."""
     return S.with_prediction(_scored(spark, folder)).select("run_id", "sample_id", "prediction")
 
 
 def mean_cross_entropy(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean softmax cross-entropy of each run's final model on the evaluation images."""
     m = S.run_metrics(_scored(spark, folder), ["run_id"]).select("run_id", "n_rows", "loss")
     return _with_all_runs(spark, folder, m).fillna(0, subset=["n_rows"])
 
 
 def accuracy(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of evaluation images each run's final model classifies correctly."""
     m = S.run_metrics(_scored(spark, folder), ["run_id"]).select("run_id", "n_rows", "n_correct", "accuracy")
     return _with_all_runs(spark, folder, m).fillna(0, subset=["n_rows", "n_correct"]).fillna(
         0.0, subset=["accuracy"]
@@ -56,14 +59,17 @@ def accuracy(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def confusion_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts of label against predicted class for each run's final model."""
     return S.confusion_matrix(_scored(spark, folder))
 
 
 def per_class_accuracy(spark: SparkSession, folder: str) -> DataFrame:
+    """Recall per true class for each run's final model."""
     return S.per_class_accuracy(_scored(spark, folder))
 
 
 def misclassified_samples(spark: SparkSession, folder: str) -> DataFrame:
+    """Evaluation images each run's final model gets wrong."""
     return S.misclassified(_scored(spark, folder))
 
 
@@ -148,11 +154,14 @@ def evaluate_saved_model(spark: SparkSession, folder: str) -> DataFrame:
 def _round_history(spark: SparkSession, folder: str) -> DataFrame:
     images, weights, runs, specs = _inputs(spark, folder)
     models = W.round_models(weights).persist()
-    blocks = models.select("run_id", "round", "name", "block", "values")
-    checks = S.checked_models(blocks, runs, specs)
-    groups = S.gather_models(blocks, checks, S.load_specs(specs))
+    try:
+        blocks = models.select("run_id", "round", "name", "block", "values")
+        groups = S.gather_models(blocks, S.checked_models(blocks, runs, specs), S.load_specs(specs))
+    finally:
+        models.unpersist()
+    # Shards written per round; round 0 has no shard, so it counts 0.
+    n_shards = weights.groupBy("run_id", "round").agg(F.countDistinct("shard").alias("n_shards"))
     metrics = S.run_metrics(S.score_with(images, groups), ["run_id", "round"])
-    n_shards = models.groupBy("run_id", "round").agg(F.max("n_shards").alias("n_shards"))
     return n_shards.join(metrics, ["run_id", "round"], "left").select(
         "run_id",
         "round",

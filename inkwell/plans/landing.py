@@ -18,26 +18,32 @@ IDX_TAKE = 20_000
 
 
 def read_chunks(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per image of every readable chunk file in the landing table."""
     return C.read_chunks(load(spark, folder, "chunk_files"))
 
 
 def chunk_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Every chunk file that yields no rows, with the first reason."""
     return C.chunk_rejects(load(spark, folder, "chunk_files"))
 
 
 def chunk_inventory(spark: SparkSession, folder: str) -> DataFrame:
+    """Per chunk file: folder, name parts, size, and decoded rows or the rejection reason."""
     return C.chunk_inventory(load(spark, folder, "chunk_files"))
 
 
 def chunk_counter_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Chunk counters missing between each landing folder's smallest and largest counter."""
     return C.chunk_counter_gaps(load(spark, folder, "chunk_files"))
 
 
 def read_idx_images(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per image record of every valid IDX set, with its label."""
     return X.read_idx_images(load(spark, folder, "idx_files"))
 
 
 def idx_file_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Each IDX file's header checked against its bytes and its partner file."""
     return X.idx_file_check(load(spark, folder, "idx_files"))
 
 

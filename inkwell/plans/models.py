@@ -9,28 +9,34 @@ from inkwell.tables import load
 
 
 def spec_tensor_shapes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every tensor each model spec defines, with its shape and value count."""
     return W.spec_tensor_shapes(load(spark, folder, "model_specs")).select("spec_id", "name", "shape", "n_values")
 
 
 def model_completeness(spark: SparkSession, folder: str) -> DataFrame:
+    """Each stored model checked against its run's spec: tensors, blocks and value counts."""
     return W.model_completeness(
         load(spark, folder, "shard_weights"), load(spark, folder, "training_runs"), load(spark, folder, "model_specs")
     )
 
 
 def nonfinite_weights(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored blocks holding NaN or infinite values, with counts of each kind."""
     return W.nonfinite_weights(load(spark, folder, "shard_weights"))
 
 
 def average_models(spark: SparkSession, folder: str) -> DataFrame:
+    """Each training round's model: the unweighted element-wise mean of its shard models."""
     return W.average_models(load(spark, folder, "shard_weights"))
 
 
 def round_weight_change(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each round moved a run's averaged model from the previous round."""
     return W.round_weight_change(load(spark, folder, "shard_weights"))
 
 
 def shard_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """Distance of each shard's model from its round's average."""
     return W.shard_divergence(load(spark, folder, "shard_weights"))
 
 

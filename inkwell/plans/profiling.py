@@ -27,62 +27,77 @@ def sample_rejects(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def validation_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows per sender and validation outcome: 'valid' or the first reason a row fails."""
     return samples.validation_summary(_samples(spark, folder))
 
 
 def prepare_samples(spark: SparkSession, folder: str) -> DataFrame:
+    """The training table: every valid row with pixels scaled to [0, 1] and standardised into float features."""
     return samples.prepare_samples(_samples(spark, folder))
 
 
 def scale_pixels(spark: SparkSession, folder: str) -> DataFrame:
+    """Evaluation images with pixels mapped to single-precision floats in [0, 1]."""
     return samples.scale_pixels(load(spark, folder, "holdout_images"))
 
 
 def normalize_pixels(spark: SparkSession, folder: str) -> DataFrame:
+    """Evaluation images with pixels scaled and standardised with the fixed mean and deviation."""
     return samples.normalize_pixels(load(spark, folder, "holdout_images"))
 
 
 def source_volume(spark: SparkSession, folder: str) -> DataFrame:
+    """Per sender: rows, distinct samples, resent and replayed rows, first and last arrival."""
     return samples.source_volume(_samples(spark, folder))
 
 
 def late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct arrivals that landed more than an hour after they were sent, with the delay."""
     return samples.late_arrivals(_samples(spark, folder))
 
 
 def dedupe_replayed_samples(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per sample with its earliest arrival and the number of copies received."""
     return samples.dedupe_replayed_samples(_samples(spark, folder))
 
 
 def label_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid distinct samples per label and their share of all of them."""
     return samples.label_distribution(_samples(spark, folder))
 
 
 def duplicate_images(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of valid samples with identical pictures under different ids, flagging label conflicts."""
     return samples.duplicate_images(_samples(spark, folder))
 
 
 def pixel_moments(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean and population deviation of scaled pixel values over valid distinct samples."""
     return samples.pixel_moments(_samples(spark, folder))
 
 
 def approx_distinct_images(spark: SparkSession, folder: str) -> DataFrame:
+    """Per sender, valid rows and a HyperLogLog estimate of the distinct pictures among them."""
     return samples.approx_distinct_images(_samples(spark, folder))
 
 
 def approx_ink_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Per label, approximate 10th, 50th and 90th percentiles of total ink per valid distinct image."""
     return samples.approx_ink_quantiles(_samples(spark, folder))
 
 
 def take_samples(spark: SparkSession, folder: str) -> DataFrame:
+    """The first 20,000 samples by ascending id, each as its earliest-received row."""
     return ordering.take_samples(_samples(spark, folder), TAKE)
 
 
 def assign_batches(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct sample ids in ascending order cut into consecutive send batches of 500."""
     return ordering.assign_batches(_samples(spark, folder), SEND_BATCH)
 
 
 def assign_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid distinct samples with a shard in 0..11 that depends only on the id."""
     return ordering.assign_shards(_samples(spark, folder), SHARDS)
 
 

@@ -23,6 +23,16 @@ LABEL_SUFFIX = "-labels-idx1-ubyte"
 RECORDS_PER_SLICE = 4096
 
 
+def idx_folder(spark, folder: str) -> DataFrame:
+    """The files of a folder of IDX sets, in the ``path, content`` shape the readers take."""
+    return (
+        spark.read.format("binaryFile")
+        .option("recursiveFileLookup", "true")
+        .load(folder)
+        .withColumnRenamed("modificationTime", "modification_time")
+    )
+
+
 def _int32(content: str, offset: int) -> Column:
     """The big-endian 32-bit integer at a 0-based byte offset, null past the end."""
     c = F.col(content)

@@ -137,6 +137,7 @@ def test_idx_sets(spark):
         ("file:/d/d-labels-idx1-ubyte", _idx_labels(4, declared=1)[:9]),
         ("file:/d/orphan-labels-idx1-ubyte", _idx_labels(2, magic=2051)),
         ("file:/d/tiny-labels-idx1-ubyte", b"\x00\x00"),
+        ("file:/d/half-labels-idx1-ubyte", struct.pack(">i", 2049) + b"\x00"),
     ]
     df = spark.createDataFrame(files, "path string, content binary")
     checks = {r["path"].split("/")[-1]: r for r in X.idx_file_check(df).collect()}
@@ -146,6 +147,8 @@ def test_idx_sets(spark):
     assert not checks["d-images-idx3-ubyte"]["ok"]
     assert checks["orphan-labels-idx1-ubyte"]["magic"] == 2051 and not checks["orphan-labels-idx1-ubyte"]["ok"]
     assert checks["tiny-labels-idx1-ubyte"]["magic"] is None
+    assert checks["half-labels-idx1-ubyte"]["magic"] is None and checks["half-labels-idx1-ubyte"]["declared_count"] is None
+    assert checks["tiny-labels-idx1-ubyte"]["complete_records"] == 0 and not checks["tiny-labels-idx1-ubyte"]["ok"]
     rows = X.read_idx_images(df, records_per_slice=2).collect()
     sets = sorted({r["set"] for r in rows})
     assert sets == ["file:/d/a", "file:/d/b"]

@@ -149,3 +149,22 @@ def test_shard_groups_beyond_the_broadcast_limit(spark, monkeypatch):
         sharded.unpersist()
     for name in start:
         np.testing.assert_allclose(whole[name], grouped[name], rtol=1e-9, atol=1e-12)
+
+
+def test_estimator_fits_and_transforms(spark):
+    from inkwell.operators.estimator import ParameterAveragingClassifier
+
+    rows = _rows(60, seed=9) + [(5, [1, 2, 3], 4)]  # a repeated id with a picture of the wrong size
+    df = spark.createDataFrame(rows, "sample_id bigint, pixels array<smallint>, label int")
+    train = df.filter("size(pixels) = 784")
+    model = ParameterAveragingClassifier(DENSE, numShards=3, rounds=2, learningRate=0.01, seed=1).fit(train)
+    assert [h.round for h in model.history] == [1, 2]
+    out = model.transform(df).collect()
+    assert len(out) == len(rows)
+    odd = [r for r in out if len(r["pixels"]) != 784]
+    assert len(odd) == 1 and odd[0]["logits"] is None and odd[0]["prediction"] is None
+    x, _ = _features([r for r in rows if len(r[1]) == 784])
+    w = model.weights
+    z = x @ w["fc1.weight"].T + w["fc1.bias"]
+    got = np.asarray([r["logits"] for r in out if len(r["pixels"]) == 784])
+    np.testing.assert_allclose(got, z, rtol=1e-4, atol=1e-4)
