@@ -180,3 +180,14 @@ def test_approximate_ink_quantiles(spark):
             target = math.ceil(q * n)
             ranks = [i + 1 for i, x in enumerate(inks) if x == v]
             assert ranks and min(abs(k - target) for k in ranks) <= slack
+
+
+def test_metrics_of_no_rows(spark):
+    from inkwell.operators.scoring import run_metrics
+
+    empty = spark.createDataFrame([], "run_id bigint, round int, sample_id bigint, label int, logits array<float>")
+    assert run_metrics(empty, ["run_id"]).count() == 0
+    one = spark.createDataFrame([(1, 0, 1, 2, [1.0, 2.0, 3.0]), (1, 0, 2, 1, [1.0, 3.0, 3.0])], empty.schema)
+    m = run_metrics(one, ["run_id"]).collect()[0]
+    assert m["n_rows"] == 2 and m["n_correct"] == 2
+    assert m["loss"] == pytest.approx((0.407606 + (math.log(math.exp(1) + 2 * math.exp(3)) - 3)) / 2, abs=1e-6)

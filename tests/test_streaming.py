@@ -144,3 +144,61 @@ def test_receiver_writes_full_windows_and_flushes_tails(spark):
     expected_files = sum(-(-c // 6) for c in per_source.values())
     assert len(per_file) == expected_files
     assert not [p for p in os.listdir(f"{out}/chunks") if p.endswith(".tmp")]
+
+
+def test_receiver_cuts_2300_rows_into_1000_1000_300(spark):
+    from inkwell.sources import chunks as C
+
+    src = tempfile.mkdtemp(prefix="arrivals-")
+    out = tempfile.mkdtemp(prefix="receiver-")
+    base = dt.datetime(2026, 3, 1)
+    rows = [(i, "only", base, base + dt.timedelta(seconds=i), 28, 28, [i % 256] * 784, i % 10) for i in range(2300)]
+    for part, start in enumerate(range(0, 2300, 500)):
+        _land(spark, src, part, rows[start : start + 500])
+    ST.receive_to_chunk_files(_stream(spark, src), f"{out}/chunks", f"{out}/staging", f"{out}/ck", n=1000)
+    ST.flush_tails(spark, f"{out}/chunks", f"{out}/staging", 1000)
+    files = C.exported_chunk_summary(C.landing_files(spark, f"{out}/chunks")).collect()
+    sizes = sorted((r["counter"], r["n_rows"], r["is_final"], r["first_sample_id"]) for r in files)
+    assert sizes == [(0, 1000, False, 0), (1, 1000, False, 1000), (2, 300, True, 2000)]
+
+
+def test_fit_stream_runs_each_round_once_across_a_restart(spark):
+    import numpy as np
+
+    from inkwell.functions.network import ModelSpec
+    from inkwell.sources.npz import encode_chunk
+    from inkwell.streaming.training import fit_stream
+
+    schema = "path string, modification_time timestamp, length bigint, content binary"
+    src = tempfile.mkdtemp(prefix="chunks-")
+    out = tempfile.mkdtemp(prefix="fit-stream-")
+    rng = np.random.default_rng(0)
+
+    def land(part, n, junk=False):
+        content = b"made-up broken file" if junk else encode_chunk(
+            rng.integers(0, 256, size=(n, 28, 28), dtype=np.uint8), rng.integers(0, 10, n)
+        )
+        row = (f"file:/landing/chunk_{part:04d}_1.npz", dt.datetime(2026, 3, 1, 0, part), len(content), content)
+        spark.createDataFrame([row], schema).coalesce(1).write.mode("overwrite").parquet(f"{src}/part={part}")
+
+    holdout = spark.createDataFrame(
+        [(i, rng.integers(0, 256, 784).tolist(), int(i % 10)) for i in range(20)], "sample_id bigint, pixels array<smallint>, label int"
+    )
+    spec = ModelSpec(28, 28, (), 3, 2, None, 10)
+
+    def stream():
+        return (
+            spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).option("recursiveFileLookup", "true")
+            .parquet(src)
+        )
+
+    land(0, 30)
+    land(1, 0, junk=True)
+    land(2, 20)
+    fit_stream(stream(), spec, out, f"{out}/ck", holdout, k=2)
+    land(3, 25)
+    fit_stream(stream(), spec, out, f"{out}/ck", holdout, k=2)  # restarted from the checkpoint
+    history = sorted(spark.read.parquet(f"{out}/history").drop("batch_id").collect())
+    assert [h["round"] for h in history] == [1, 2, 3]
+    assert [h["n_samples"] for h in history] == [30, 50, 75]
+    assert spark.read.parquet(f"{out}/models").select("batch_id").distinct().count() == 3
