@@ -125,3 +125,55 @@ def take_samples(samples: DataFrame, n: int = 20_000) -> DataFrame:
     return head.groupBy("sample_id").agg(earliest.alias("s")).select(
         "sample_id", "s.label", "s.height", "s.width", "s.pixels"
     )
+
+
+def positions_in_group(
+    rows: DataFrame,
+    key: str,
+    order: tuple[str, ...],
+    start: DataFrame | None = None,
+    n_buckets: int = 32,
+) -> DataFrame:
+    """``rows`` with ``position``: the 0-based place of each row in its ``key`` group, sorted by ``order``.
+
+    ``order[0]`` must be a timestamp or a number. Each group's range of it is cut at
+    approximate quantiles into up to ``n_buckets`` buckets, so a group holding a third
+    of all rows is ranked by many tasks; ties on ``order[0]`` always share a bucket.
+    Bucket offsets are running totals over a table with one row per (group, bucket).
+    ``start`` (``key``, ``seen``) shifts each group's positions, to continue a count.
+    """
+    first = order[0]
+    value = F.unix_micros(F.col(first)) if isinstance(rows.schema[first].dataType, T.TimestampType) else F.col(first)
+    probs = [i / n_buckets for i in range(1, n_buckets)]
+    with_v = rows.withColumn("_v", value.cast("bigint"))
+    bounds = with_v.groupBy(key).agg(
+        F.array_sort(F.array_distinct(F.percentile_approx("_v", probs, 10000))).alias("_bounds")
+    )
+    bucketed = with_v.join(bounds, key).withColumn(
+        "_bucket", F.size(F.filter("_bounds", lambda b: b < F.col("_v")))
+    ).drop("_bounds")
+    counts = bucketed.groupBy(key, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    running = Window.partitionBy(key).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(key, "_bucket", F.coalesce(F.sum("_n").over(running), F.lit(0)).alias("_offset"))
+    if start is not None:
+        offsets = offsets.join(start.select(key, "seen"), key, "left").select(
+            key, "_bucket", (F.col("_offset") + F.coalesce("seen", F.lit(0))).alias("_offset")
+        )
+    local = F.row_number().over(Window.partitionBy(key, "_bucket").orderBy(*order)) - 1
+    return (
+        bucketed.withColumn("_local", local)
+        .join(offsets, [key, "_bucket"])
+        .withColumn("position", (F.col("_offset") + F.col("_local")).cast("bigint"))
+        .drop("_v", "_bucket", "_local", "_offset")
+    )
+
+
+def count_windows(
+    rows: DataFrame, n: int, key: str = "source_id", order: tuple[str, ...] = ("received_at", "sample_id"),
+    start: DataFrame | None = None,
+) -> DataFrame:
+    """``rows`` with ``chunk_no`` and ``row_in_chunk``: consecutive windows of ``n`` per key, in order."""
+    placed = positions_in_group(rows, key, order, start)
+    return placed.withColumn("chunk_no", (F.col("position") / n).cast("int")).withColumn(
+        "row_in_chunk", (F.col("position") % n).cast("int")
+    ).drop("position")

@@ -1,64 +1,53 @@
 """Stateful stream operators: per-sender count windows, exactly-once delivery, live counters.
 
-State lives in Spark's checkpointed state store, so a restart resumes the counters
-and the set of delivered ids instead of starting over. A group's rows in one
-micro-batch are handled together; the micro-batch size, not the table, bounds them.
+Count windows keep one counter per sender in a small table written under each
+micro-batch's id, and rank a batch's rows with JVM window functions over
+(sender, time bucket), so a sender with a third of the rows is still split over many
+tasks. Exactly-once delivery keeps the delivered ids in Spark's deduplication state
+and live counters in its aggregation state, both checkpointed, so a restart resumes
+them instead of starting over.
 """
 
 from __future__ import annotations
 
-import warnings
-
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from inkwell.functions.pixels import reject_reason
+from inkwell.operators import ordering as O
 from inkwell.sources import chunks as C
 from inkwell.streaming.ingest import batch_path, run_until_done
 
 WINDOW = 1000
 
-# Grouped state handlers receive empty frames for keys without new rows; pandas warns
-# about concatenating them once per group, which floods worker logs.
-warnings.filterwarnings("ignore", category=FutureWarning, message=".*concatenation with empty or all-NA.*")
-
 
-def _tagger(n: int, order: list[str]):
-    def tag(key, pdfs, state):
-        start = int(state.get[0]) if state.exists else 0
-        frames = [p for p in pdfs if len(p)]
-        if not frames:
-            return
-        pdf = pd.concat(frames, ignore_index=True).sort_values(order, kind="stable")
-        pos = np.arange(start, start + len(pdf), dtype=np.int64)
-        state.update((int(start + len(pdf)),))
-        yield pdf.assign(chunk_no=(pos // n).astype("int32"), row_in_chunk=(pos % n).astype("int32"))
 
-    return tag
+def count_window_batches(stream: DataFrame, out: str, checkpoint: str, n: int = WINDOW, key: str = "source_id") -> str:
+    """Tag every arriving row with its per-``key`` window of ``n`` and position, batch by batch.
 
+    Rows leave in the micro-batch that brought them; nothing waits for a window to
+    fill. Each micro-batch continues every key's count from the counters its
+    predecessor wrote under its batch id, ranks its own rows in order (splitting a
+    hot key over many tasks), and writes its rows and counters under its own batch id,
+    so a replayed batch rewrites the same output. Returns the folder of tagged rows.
+    """
+    counters, rows_dir = f"{out}/_counters", f"{out}/rows"
 
-def count_windows(stream: DataFrame, n: int = WINDOW, key: str = "source_id",
-                  order: tuple[str, ...] = ("received_at", "sample_id")) -> DataFrame:
-    """Tag each row with its per-key count window and position, emitting rows at once.
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        before = _counters_before(spark, counters, batch_id, key)
+        # The ranking reads the batch three times; keep it rather than recompute it.
+        kept = batch.persist()
+        try:
+            O.count_windows(kept, n, key, start=before).write.mode("overwrite").parquet(batch_path(rows_dir, batch_id))
+        finally:
+            kept.unpersist()
+        _write_counters_after(spark, before, batch_path(rows_dir, batch_id), batch_path(counters, batch_id), key)
 
-    Rows of a key are numbered in ``order`` within each micro-batch, continuing from
-    the key's counter kept in state.
-    """
-    fields = list(stream.schema.fields) + [
-        T.StructField("chunk_no", T.IntegerType()),
-        T.StructField("row_in_chunk", T.IntegerType()),
-    ]
-    return stream.groupBy(key).applyInPandasWithState(
-        _tagger(n, list(order)),
-        T.StructType(fields),
-        T.StructType([T.StructField("count", T.LongType())]),
-        "append",
-        GroupStateTimeout.NoTimeout,
-    )
+    run_until_done(stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint))
+    return rows_dir
 
 
 def _earliest_per_id(iterator):
@@ -115,18 +104,25 @@ def sender_folder(source: F.Column) -> F.Column:
     return F.concat(F.lit("src-"), F.lpad(F.hex(F.xxhash64(source)), 16, "0"))
 
 
-def _counters_before(spark, counters: str, batch_id: int) -> DataFrame:
-    """Per-sender row counts after the newest micro-batch before ``batch_id`` (one row per sender)."""
+def _counters_before(spark, counters: str, batch_id: int, key: str = "source_id") -> DataFrame:
+    """Per-key row counts after the newest micro-batch before ``batch_id`` (one row per key)."""
     from inkwell.sources.fs import exists
 
-    empty = spark.createDataFrame([], "source_id string, seen bigint")
+    empty = spark.createDataFrame([], f"{key} string, seen bigint")
     if not exists(spark, counters):
         return empty
     saved = spark.read.parquet(counters).filter(F.col("batch_id") < batch_id)
     last = saved.agg(F.max("batch_id")).collect()[0][0]
     if last is None:
         return empty
-    return saved.filter(F.col("batch_id") == last).select("source_id", "seen")
+    return saved.filter(F.col("batch_id") == last).select(key, "seen")
+
+
+def _write_counters_after(spark, before: DataFrame, staged_path: str, target: str, key: str = "source_id") -> None:
+    counts = spark.read.parquet(staged_path).groupBy(key).agg(F.count(F.lit(1)).alias("added"))
+    before.join(counts, key, "full_outer").select(
+        key, (F.coalesce("seen", F.lit(0)) + F.coalesce("added", F.lit(0))).alias("seen")
+    ).write.mode("overwrite").parquet(target)
 
 
 def receive_to_chunk_files(stream: DataFrame, target: str, staging: str, checkpoint: str, n: int = WINDOW) -> None:
@@ -145,23 +141,13 @@ def receive_to_chunk_files(stream: DataFrame, target: str, staging: str, checkpo
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         before = _counters_before(spark, counters, batch_id)
-        local = F.row_number().over(Window.partitionBy("source_id").orderBy("received_at", "sample_id")) - 1
-        pos = F.coalesce(F.col("seen"), F.lit(0)) + F.col("k")
-        tagged = (
-            batch.select("sample_id", "source_id", "received_at", "pixels", "label")
-            .withColumn("k", local)
-            .join(before, "source_id", "left")
-            .select(
-                "sample_id", "source_id", "received_at", "pixels", "label",
-                (pos / n).cast("int").alias("chunk_no"), (pos % n).cast("int").alias("row_in_chunk"),
-            )
-        )
-        tagged.write.mode("overwrite").parquet(batch_path(rows_dir, batch_id))
+        rows = batch.select("sample_id", "source_id", "received_at", "pixels", "label").persist()
+        try:
+            O.count_windows(rows, n, start=before).write.mode("overwrite").parquet(batch_path(rows_dir, batch_id))
+        finally:
+            rows.unpersist()
+        _write_counters_after(spark, before, batch_path(rows_dir, batch_id), batch_path(counters, batch_id))
         staged = spark.read.parquet(batch_path(rows_dir, batch_id))
-        counts = staged.groupBy("source_id").agg(F.count(F.lit(1)).alias("added"))
-        before.join(counts, "source_id", "full_outer").select(
-            "source_id", (F.coalesce("seen", F.lit(0)) + F.coalesce("added", F.lit(0))).alias("seen")
-        ).write.mode("overwrite").parquet(batch_path(counters, batch_id))
         finished = staged.filter(F.col("row_in_chunk") == n - 1).select("source_id", "chunk_no").distinct()
         if not finished.isEmpty():
             write_windows(spark.read.parquet(rows_dir).join(finished, ["source_id", "chunk_no"], "left_semi"), target, n)

@@ -54,3 +54,25 @@ def test_shard_sizes_with_no_rows(spark):
     empty = spark.createDataFrame([], "shard int")
     rows = O.shard_sizes(empty, 4).collect()
     assert sorted((r["shard"], r["n_rows"], r["total_rows"]) for r in rows) == [(s, 0, 0) for s in range(4)]
+
+
+def test_positions_in_group_split_a_hot_group(spark):
+    import datetime as dt
+
+    rng = random.Random(2)
+    base = dt.datetime(2026, 3, 1)
+    rows = []
+    for i in range(3000):
+        src = "hot" if i % 3 else rng.choice(["a", "b", "c b", "C"])  # one sender holds two thirds
+        t = base + dt.timedelta(seconds=rng.randint(0, 500))  # many equal arrival times
+        rows.append((i, src, t))
+    df = spark.createDataFrame(rows, "sample_id bigint, source_id string, received_at timestamp")
+    start = spark.createDataFrame([("a", 5), ("hot", 1000)], "source_id string, seen bigint")
+    got = {r["sample_id"]: (r["chunk_no"], r["row_in_chunk"]) for r in O.count_windows(df, 100, start=start).collect()}
+    seen = {"a": 5, "hot": 1000}
+    want = {}
+    for sid, src, _ in sorted(rows, key=lambda r: (r[1], r[2], r[0])):
+        k = seen.get(src, 0)
+        want[sid] = (k // 100, k % 100)
+        seen[src] = k + 1
+    assert got == want

@@ -57,17 +57,14 @@ def test_count_windows_across_batches_and_a_restart(spark):
     _land(spark, src, 1, first[30:])
 
     def run():
-        tagged = ST.count_windows(_stream(spark, src), n=7)
-        I.run_until_done(
-            tagged.writeStream.format("parquet").option("checkpointLocation", f"{out}/ck").option("path", f"{out}/t")
-        )
+        return ST.count_window_batches(_stream(spark, src), out, f"{out}/ck", n=7)
 
     run()
     _land(spark, src, 2, second)
-    run()  # a restart from the checkpoint picks up only the new file
+    rows_dir = run()  # a restart from the checkpoint picks up only the new file
     got = sorted(
         (r["sample_id"], r["source_id"], r["chunk_no"], r["row_in_chunk"])
-        for r in spark.read.parquet(f"{out}/t").collect()
+        for r in spark.read.parquet(rows_dir).collect()
     )
     assert got == _windows_by_batch(first + second, 7)
 
