@@ -2,8 +2,9 @@
 
 A model is stored as rows ``(run_id, round, shard, name, shape, block, values)``; a
 tensor is its blocks joined in block order, row-major in its shape. Averaging and
-distances explode blocks into values and aggregate them by position, so partial sums
-are combined on the map side and no model is ever assembled in one task or on the
+distances work block by block on arrays of at most 4,096 values: a block's shard
+copies are summed element-wise, and blocks are compared by joining on their key, so
+values are never exploded into rows and no model is assembled in one task or on the
 driver.
 """
 
@@ -176,35 +177,40 @@ def nonfinite_weights(weights: DataFrame) -> DataFrame:
 # ------------------------------------------------------------------ averaging
 
 
-def _values_by_position(w: DataFrame) -> DataFrame:
-    return w.select(
-        "run_id", "round", "shard", "name", "block", F.posexplode("values").alias("pos", "v")
-    )
-
-
-def _assemble(by_pos: DataFrame, keys: list[str], value: str) -> DataFrame:
-    """Regroup per-position values into blocks; a group is one block of at most 4,096 values."""
-    return by_pos.groupBy(*keys).agg(
-        F.sort_array(F.collect_list(F.struct("pos", F.col(value).alias("x")))).alias("_p")
-    ).withColumn("values", F.transform("_p", lambda e: e["x"].cast("float"))).drop("_p")
+def _elementwise_sum(arrays: str):
+    """Element-wise double sum of the arrays in a list column (one block's shard copies)."""
+    zero = F.array_repeat(F.lit(0.0), F.size(F.element_at(F.col(arrays), 1)))
+    return F.aggregate(arrays, zero, lambda acc, x: F.zip_with(acc, x, lambda a, b: a + b.cast("double")))
 
 
 def average_models(weights: DataFrame) -> DataFrame:
     """Element-wise mean over each round's shards (rounds >= 1), unweighted by shard size.
 
-    The divisor is the number of distinct shards written for the round; NaN and
-    infinities propagate by IEEE arithmetic.
+    A block's shard copies are gathered as arrays (a group is at most one block per
+    shard of the run) and summed element-wise, so values are never exploded into rows.
+    A block written twice by one shard (a restart) counts once: copies are sorted by
+    shard and only the first of each shard is kept. The divisor is the number of
+    distinct shards written for the round; NaN and infinities propagate by IEEE
+    arithmetic.
     """
-    w = dedupe_weights(weights.filter(F.col("round") >= 1))
+    w = weights.filter(F.col("round") >= 1)
     n_shards = w.groupBy("run_id", "round").agg(F.countDistinct("shard").cast("int").alias("n_shards"))
-    sums = _values_by_position(w).groupBy("run_id", "round", "name", "block", "pos").agg(
-        F.sum(F.col("v").cast("double")).alias("s")
+    copies = w.groupBy("run_id", "round", "name", "block").agg(
+        F.array_sort(F.collect_list(F.struct("shard", "values"))).alias("_c")
     )
-    avg = sums.join(n_shards, ["run_id", "round"]).withColumn(
-        "m", F.col("s") / F.col("n_shards")
+    first_per_shard = F.filter(
+        "_c", lambda c, i: (i == 0) | (c["shard"] != F.element_at(F.col("_c"), i)["shard"])
     )
-    return _assemble(avg, ["run_id", "round", "name", "block", "n_shards"], "m").select(
-        "run_id", "round", "name", "block", "n_shards", "values"
+    summed = copies.select(
+        "run_id", "round", "name", "block", F.transform(first_per_shard, lambda c: c["values"]).alias("_arrays")
+    ).select("run_id", "round", "name", "block", _elementwise_sum("_arrays").alias("_sum"))
+    return summed.join(n_shards, ["run_id", "round"]).select(
+        "run_id",
+        "round",
+        "name",
+        "block",
+        "n_shards",
+        F.transform("_sum", lambda v: (v / F.col("n_shards")).cast("float")).alias("values"),
     )
 
 
@@ -244,44 +250,55 @@ def tensors_from_blocks(blocks: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
+def _block_differences(left: str, right: str):
+    """Per block pair: value count, summed squared difference, largest absolute difference,
+    and whether any difference is missing or not finite, all in double precision."""
+    d = F.zip_with(F.col(left), F.col(right), lambda a, b: a.cast("double") - b.cast("double"))
+    inf = F.lit(float("inf"))
+    bad = F.col(right).isNull() | F.exists(d, lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == inf))
+    return [
+        F.size(left).cast("bigint").alias("_n"),
+        F.aggregate(d, F.lit(0.0), lambda acc, x: acc + x * x).alias("_sq"),
+        F.array_max(F.transform(d, lambda x: F.abs(x))).alias("_mx"),
+        F.coalesce(bad, F.lit(True)).alias("_bad"),
+    ]
+
+
 def round_weight_change(weights: DataFrame) -> DataFrame:
-    """Norm and largest absolute change of each run's averaged model from the previous round."""
-    models = round_models(weights)
-    vals = models.select("run_id", "round", "name", "block", F.posexplode("values").alias("pos", "v"))
-    prev = vals.select(
-        "run_id", (F.col("round") + 1).alias("round"), "name", "block", "pos", F.col("v").alias("pv")
+    """Norm and largest absolute change of each run's averaged model from the previous round.
+
+    Each block is joined with the same block of the previous round's model and compared
+    as arrays; NaN when any compared value is not finite.
+    """
+    models = round_models(weights).select("run_id", "round", "name", "block", "values")
+    prev = models.select(
+        "run_id", (F.col("round") + 1).alias("round"), "name", "block", F.col("values").alias("_prev")
+    )
+    pairs = models.filter(F.col("round") >= 1).join(prev, ["run_id", "round", "name", "block"], "left")
+    per_block = pairs.select("run_id", "round", *_block_differences("values", "_prev"))
+    nan = F.lit(float("nan"))
+    bad = F.max(F.col("_bad").cast("int")) == 1
+    return per_block.groupBy("run_id", "round").agg(
+        F.sum("_n").alias("n_values"),
+        F.when(bad, nan).otherwise(F.sqrt(F.sum("_sq"))).alias("l2_change"),
+        F.when(bad, nan).otherwise(F.max("_mx")).alias("max_abs_change"),
     )
-    joined = vals.filter(F.col("round") >= 1).join(prev, ["run_id", "round", "name", "block", "pos"], "left")
-    d = F.col("v").cast("double") - F.col("pv").cast("double")
-    per = joined.select("run_id", "round", d.alias("d"))
-    nonfinite = F.isnan("d") | (F.abs("d") == F.lit(float("inf"))) | F.col("d").isNull()
-    return per.groupBy("run_id", "round").agg(
-        F.count(F.lit(1)).alias("n_values"),
-        F.when(F.max(nonfinite.cast("int")) == 1, F.lit(float("nan"))).otherwise(F.sqrt(F.sum(F.col("d") * F.col("d")))).alias(
-            "l2_change"
-        ),
-        F.when(F.max(nonfinite.cast("int")) == 1, F.lit(float("nan"))).otherwise(F.max(F.abs("d"))).alias(
-            "max_abs_change"
-        ),
-    ).select("run_id", "round", "n_values", "l2_change", "max_abs_change")
 
 
 def shard_divergence(weights: DataFrame) -> DataFrame:
-    """Distance of each shard's model from its round's average.
+    """Distance of each shard's model from its round's average, block by block as arrays.
 
     NaN when any value of the round, in any shard, is not finite.
     """
-    w = dedupe_weights(weights.filter(F.col("round") >= 1))
-    vals = _values_by_position(w).withColumn("v", F.col("v").cast("double"))
-    avg = average_models(weights).select(
-        "run_id", "round", "name", "block", F.posexplode("values").alias("pos", "a")
-    ).withColumn("a", F.col("a").cast("double"))
-    joined = vals.join(avg, ["run_id", "round", "name", "block", "pos"])
-    bad = (F.isnan("v") | (F.abs("v") == F.lit(float("inf")))).cast("int")
-    per = joined.groupBy("run_id", "round", "shard").agg(
-        F.sqrt(F.sum((F.col("v") - F.col("a")) * (F.col("v") - F.col("a")))).alias("l2"),
-        F.max(F.abs(F.col("v") - F.col("a"))).alias("mx"),
-        F.max(bad).alias("bad"),
+    w = dedupe_weights(weights.filter(F.col("round") >= 1)).select(
+        "run_id", "round", "shard", "name", "block", "values"
+    )
+    avg = average_models(weights).select("run_id", "round", "name", "block", F.col("values").alias("_avg"))
+    per_block = w.join(avg, ["run_id", "round", "name", "block"]).select(
+        "run_id", "round", "shard", *_block_differences("values", "_avg")
+    )
+    per = per_block.groupBy("run_id", "round", "shard").agg(
+        F.sqrt(F.sum("_sq")).alias("l2"), F.max("_mx").alias("mx"), F.max(F.col("_bad").cast("int")).alias("bad")
     )
     round_bad = F.max("bad").over(Window.partitionBy("run_id", "round"))
     nan = F.lit(float("nan"))
