@@ -50,32 +50,62 @@ def count_window_batches(stream: DataFrame, out: str, checkpoint: str, n: int =
     return rows_dir
 
 
-def _earliest_per_id(iterator):
-    """Within one partition of a micro-batch, keep each sample_id's earliest row."""
+_ORDER = [("sample_id", "ascending"), ("received_at", "ascending"), ("source_id", "ascending"), ("sent_at", "ascending")]
+_REDUCE_EVERY = 65_536
+
+
+def _keep_earliest(batches: list):
+    """One Arrow table holding each sample_id's earliest row among ``batches``."""
     import pyarrow as pa
     import pyarrow.compute as pc
 
-    batches = [b for b in iterator if b.num_rows]
-    if not batches:
-        return
     table = pa.Table.from_batches(batches)
-    order = pc.sort_indices(table, sort_keys=[("sample_id", "ascending"), ("received_at", "ascending")])
-    ordered = table.take(order)
-    ids = ordered.column("sample_id").to_numpy()
+    order = pc.sort_indices(table.select([k for k, _ in _ORDER]), sort_keys=_ORDER)
+    ids = table.column("sample_id").take(order).to_numpy(zero_copy_only=False)
     first = np.ones(len(ids), dtype=bool)
     first[1:] = ids[1:] != ids[:-1]
-    yield from ordered.filter(pa.array(first)).to_batches()
+    # Only the kept rows, pixels included, are copied.
+    return table.take(order.to_numpy()[first])
+
+
+def _earliest_per_id(iterator):
+    """Keep each sample_id's earliest row within one partition.
+
+    Every ``_REDUCE_EVERY`` new rows are reduced on their own; everything held is
+    reduced again once it has doubled since the last full reduction. Memory so follows
+    the partition's distinct ids rather than its copies, at O(n log n) work in all.
+    Ties in arrival time go to the smaller source_id, then the earlier sent_at.
+    """
+    held, fresh, n_fresh, n_held, n_after_full = [], [], 0, 0, 0
+    for batch in iterator:
+        if not batch.num_rows:
+            continue
+        fresh.append(batch)
+        n_fresh += batch.num_rows
+        if n_fresh >= _REDUCE_EVERY:
+            part = _keep_earliest(fresh)
+            held.extend(part.to_batches())
+            n_held += part.num_rows
+            fresh, n_fresh = [], 0
+            if n_held > max(2 * n_after_full, _REDUCE_EVERY):
+                full = _keep_earliest(held)
+                held, n_held, n_after_full = full.to_batches(), full.num_rows, full.num_rows
+    if held or fresh:
+        yield from _keep_earliest(held + fresh).to_batches()
 
 
 def first_arrivals(stream: DataFrame, partitions: int | None = None) -> DataFrame:
     """Each sample_id once: its earliest row of the first micro-batch that holds it.
 
-    Copies within a micro-batch meet in one partition, where a vectorised pass keeps
-    the earliest; Spark's deduplication state, which stores only the keys, then drops
-    ids delivered by earlier micro-batches, however late a copy arrives.
+    Every partition first keeps only the earliest copy of each id it holds, so a
+    sample replayed many times crosses the shuffle at most once per partition. Copies
+    then meet in one partition by id, where the same vectorised pass keeps the earliest;
+    Spark's deduplication state, which stores only the keys, finally drops ids delivered
+    by earlier micro-batches, however late a copy arrives.
     """
     n = partitions or int(stream.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    earliest = stream.repartition(n, "sample_id").mapInArrow(_earliest_per_id, stream.schema)
+    local = stream.mapInArrow(_earliest_per_id, stream.schema)
+    earliest = local.repartition(n, "sample_id").mapInArrow(_earliest_per_id, stream.schema)
     return earliest.dropDuplicates(["sample_id"])
 
 

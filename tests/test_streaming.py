@@ -90,6 +90,32 @@ def test_first_arrivals_once_across_restarts(spark):
     assert all(r["received_at"] < dt.datetime(2026, 3, 2) for r in got)
 
 
+def test_earliest_per_id_matches_brute_force(monkeypatch):
+    import random
+
+    import pyarrow as pa
+
+    monkeypatch.setattr(ST, "_REDUCE_EVERY", 7)  # force many partial and full reductions
+    rnd = random.Random(3)
+    rows = [(rnd.randint(0, 40), rnd.randint(0, 1000), rnd.choice("abc"), rnd.randint(0, 5)) for _ in range(500)]
+    rows += [(None, 3, "a", 1), (None, 4, "b", 1), (7, 0, "z", 0), (7, 0, "a", 0)]  # null ids, a tie in arrival
+    table = pa.table(
+        {
+            "sample_id": pa.array([r[0] for r in rows], pa.int64()),
+            "received_at": [r[1] for r in rows],
+            "source_id": [r[2] for r in rows],
+            "sent_at": [r[3] for r in rows],
+        }
+    )
+    out = pa.Table.from_batches(list(ST._earliest_per_id(iter(table.to_batches(max_chunksize=5))))).to_pylist()
+    want = {}
+    for r in sorted((r for r in rows if r[0] is not None), key=lambda r: r):
+        want.setdefault(r[0], r)
+    kept = [tuple(r.values()) for r in out if r["sample_id"] is not None]
+    assert sorted(kept) == sorted(want.values())
+    assert sum(r["sample_id"] is None for r in out) == 2
+
+
 def test_ingest_restart_neither_loses_nor_repeats(spark):
     src = tempfile.mkdtemp(prefix="arrivals-")
     out = tempfile.mkdtemp(prefix="ingest-")
