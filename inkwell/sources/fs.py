@@ -14,3 +14,23 @@ def _fs_path(spark: SparkSession, folder: str):
 def exists(spark: SparkSession, folder: str) -> bool:
     fs, path = _fs_path(spark, folder)
     return bool(fs.exists(path))
+
+
+def batch_ids(spark: SparkSession, folder: str) -> list[int]:
+    """Ids of the ``batch_id=N`` sub-folders of ``folder``, ascending; empty when it is absent.
+
+    Only the folder listing is read, so finding the newest batch costs the same however
+    many batches were written.
+    """
+    fs, path = _fs_path(spark, folder)
+    if not fs.exists(path):
+        return []
+    out = []
+    for status in fs.listStatus(path):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith("batch_id="):
+            try:
+                out.append(int(name.split("=", 1)[1]))
+            except ValueError:
+                continue
+    return sorted(out)

@@ -44,7 +44,7 @@ def count_window_batches(stream: DataFrame, out: str, checkpoint: str, n: int =
             O.count_windows(kept, n, key, start=before).write.mode("overwrite").parquet(batch_path(rows_dir, batch_id))
         finally:
             kept.unpersist()
-        _write_counters_after(spark, before, batch_path(rows_dir, batch_id), batch_path(counters, batch_id), key)
+        _write_counters_after(spark, before, batch_path(rows_dir, batch_id), batch_path(counters, batch_id), key, batch_id, n)
 
     run_until_done(stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint))
     return rows_dir
@@ -134,24 +134,40 @@ def sender_folder(source: F.Column) -> F.Column:
     return F.concat(F.lit("src-"), F.lpad(F.hex(F.xxhash64(source)), 16, "0"))
 
 
-def _counters_before(spark, counters: str, batch_id: int, key: str = "source_id") -> DataFrame:
-    """Per-key row counts after the newest micro-batch before ``batch_id`` (one row per key)."""
-    from inkwell.sources.fs import exists
+def _latest_counters(spark, counters: str, below: int | None = None, key: str = "source_id") -> DataFrame:
+    """Per-key counters written by the newest micro-batch below ``below`` (all when None).
 
-    empty = spark.createDataFrame([], f"{key} string, seen bigint")
-    if not exists(spark, counters):
-        return empty
-    saved = spark.read.parquet(counters).filter(F.col("batch_id") < batch_id)
-    last = saved.agg(F.max("batch_id")).collect()[0][0]
-    if last is None:
+    One row per key: ``seen``, the rows counted so far, and ``open_since``, the batch in
+    which the key's unfinished window began (null when its last window is full).
+    """
+    from inkwell.sources.fs import batch_ids
+
+    empty = spark.createDataFrame([], f"{key} string, seen bigint, open_since bigint")
+    ids = [i for i in batch_ids(spark, counters) if below is None or i < below]
+    if not ids:
         return empty
-    return saved.filter(F.col("batch_id") == last).select(key, "seen")
+    return spark.read.parquet(batch_path(counters, ids[-1])).select(key, "seen", "open_since")
 
 
-def _write_counters_after(spark, before: DataFrame, staged_path: str, target: str, key: str = "source_id") -> None:
+def _counters_before(spark, counters: str, batch_id: int, key: str = "source_id") -> DataFrame:
+    """Per-key counters after the newest micro-batch before ``batch_id``."""
+    return _latest_counters(spark, counters, batch_id, key)
+
+
+def _write_counters_after(
+    spark, before: DataFrame, staged_path: str, target: str, key: str = "source_id", batch_id: int = 0, n: int = WINDOW
+) -> None:
     counts = spark.read.parquet(staged_path).groupBy(key).agg(F.count(F.lit(1)).alias("added"))
+    was = F.coalesce("seen", F.lit(0))
+    now = was + F.coalesce("added", F.lit(0))
+    # A window opened in this batch when rows arrived and either the last one had
+    # filled or the count crossed into a new window.
+    opened = (F.col("added") > 0) & ((was % n == 0) | (F.floor(was / n) != F.floor(now / n)))
+    open_since = (
+        F.when(now % n == 0, F.lit(None)).when(opened, F.lit(batch_id)).otherwise(F.col("open_since")).cast("bigint")
+    )
     before.join(counts, key, "full_outer").select(
-        key, (F.coalesce("seen", F.lit(0)) + F.coalesce("added", F.lit(0))).alias("seen")
+        key, now.cast("bigint").alias("seen"), open_since.alias("open_since")
     ).write.mode("overwrite").parquet(target)
 
 
@@ -176,11 +192,17 @@ def receive_to_chunk_files(stream: DataFrame, target: str, staging: str, checkpo
             O.count_windows(rows, n, start=before).write.mode("overwrite").parquet(batch_path(rows_dir, batch_id))
         finally:
             rows.unpersist()
-        _write_counters_after(spark, before, batch_path(rows_dir, batch_id), batch_path(counters, batch_id))
+        _write_counters_after(spark, before, batch_path(rows_dir, batch_id), batch_path(counters, batch_id), "source_id", batch_id, n)
         staged = spark.read.parquet(batch_path(rows_dir, batch_id))
         finished = staged.filter(F.col("row_in_chunk") == n - 1).select("source_id", "chunk_no").distinct()
-        if not finished.isEmpty():
-            write_windows(spark.read.parquet(rows_dir).join(finished, ["source_id", "chunk_no"], "left_semi"), target, n)
+        if finished.isEmpty():
+            return
+        # A window finished here began in this batch or in the batch its sender's open
+        # window began; only batches from the oldest such start are read.
+        oldest = finished.select("source_id").distinct().join(before, "source_id").agg(F.min("open_since")).collect()[0][0]
+        lo = batch_id if oldest is None else min(int(oldest), batch_id)
+        history = spark.read.parquet(rows_dir).filter(F.col("batch_id").between(lo, batch_id))
+        write_windows(history.join(finished, ["source_id", "chunk_no"], "left_semi"), target, n)
 
     run_until_done(stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint))
 
@@ -204,6 +226,12 @@ def flush_tails(spark, target: str, staging: str, n: int) -> None:
 
     if not exists(spark, f"{staging}/rows"):
         return
-    staged = spark.read.parquet(f"{staging}/rows")
-    last = staged.groupBy("source_id", "chunk_no").agg(F.count(F.lit(1)).alias("c")).filter(F.col("c") < n)
-    write_windows(staged.join(last.select("source_id", "chunk_no"), ["source_id", "chunk_no"], "left_semi"), target, n)
+    # The unfinished windows are known from the newest counters: the window after the
+    # last full one of every sender whose count is not a multiple of n.
+    open_now = _latest_counters(spark, f"{staging}/_counters").filter(F.col("open_since").isNotNull())
+    tails = open_now.select("source_id", F.floor(F.col("seen") / n).cast("int").alias("chunk_no"), "open_since")
+    oldest = tails.agg(F.min("open_since")).collect()[0][0]
+    if oldest is None:
+        return
+    staged = spark.read.parquet(f"{staging}/rows").filter(F.col("batch_id") >= int(oldest))
+    write_windows(staged.join(tails.select("source_id", "chunk_no"), ["source_id", "chunk_no"], "left_semi"), target, n)

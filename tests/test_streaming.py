@@ -185,6 +185,40 @@ def test_receiver_cuts_2300_rows_into_1000_1000_300(spark):
     assert sizes == [(0, 1000, False, 0), (1, 1000, False, 1000), (2, 300, True, 2000)]
 
 
+def test_receiver_windows_spanning_many_batches_match_brute_force(spark):
+    from inkwell.sources import chunks as C
+
+    src = tempfile.mkdtemp(prefix="arrivals-")
+    out = tempfile.mkdtemp(prefix="receiver-")
+    base = dt.datetime(2026, 3, 1)
+    # Sender "slow" sends one row in the first batch and the rest of its only window in
+    # the last; "fast" fills several windows, some spread over three batches.
+    plan = [[("fast", 3), ("slow", 1)], [("fast", 4)], [("fast", 1)], [("fast", 9), ("slow", 3)]]
+    sid, batches = 0, []
+    for part in plan:
+        rows = []
+        for source, count in part:
+            for _ in range(count):
+                t = base + dt.timedelta(seconds=sid)
+                rows.append((sid, source, t, t, 28, 28, [sid % 256] * 784, sid % 10))
+                sid += 1
+        batches.append(rows)
+    for part, rows in enumerate(batches):
+        _land(spark, src, part, rows)
+    ST.receive_to_chunk_files(_stream(spark, src), f"{out}/chunks", f"{out}/staging", f"{out}/ck", n=4)
+    ST.flush_tails(spark, f"{out}/chunks", f"{out}/staging", 4)
+    decoded = C.decode_chunks(C.landing_files(spark, f"{out}/chunks")).filter(F.col("error").isNull())
+    files = {}
+    for r in decoded.select("path", "row_in_file", "sample_id").collect():
+        files.setdefault(r["path"], []).append((r["row_in_file"], r["sample_id"]))
+    got = sorted(tuple(i for _, i in sorted(v)) for v in files.values())
+    want = []
+    for source in ("fast", "slow"):
+        ids = [r[0] for rows in batches for r in rows if r[1] == source]
+        want += [tuple(ids[i : i + 4]) for i in range(0, len(ids), 4)]
+    assert got == sorted(want)
+
+
 def test_fit_stream_runs_each_round_once_across_a_restart(spark):
     import numpy as np
 
