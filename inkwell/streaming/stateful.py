@@ -158,6 +158,11 @@ def _write_counters_after(
     spark, before: DataFrame, staged_path: str, target: str, key: str = "source_id", batch_id: int = 0, n: int = WINDOW
 ) -> None:
     counts = spark.read.parquet(staged_path).groupBy(key).agg(F.count(F.lit(1)).alias("added"))
+    _write_counters(before, counts, target, key, batch_id, n)
+
+
+def _write_counters(before: DataFrame, counts: DataFrame, target: str, key: str, batch_id: int, n: int) -> None:
+    """Write the counters after a micro-batch from those before it and its rows per key (``added``)."""
     was = F.coalesce("seen", F.lit(0))
     now = was + F.coalesce("added", F.lit(0))
     # A window opened in this batch when rows arrived and either the last one had
@@ -175,38 +180,79 @@ def receive_to_chunk_files(stream: DataFrame, target: str, staging: str, checkpo
     """Cut each sender's rows into windows of ``n`` and write one chunk file per window.
 
     Each micro-batch continues every sender's count from the counters table written by
-    the batch before it, numbers its own rows per sender in arrival order, stages them,
-    writes its counters under its batch id, and writes every window whose last
-    position it reached. ``flush_tails`` writes the short last window of each sender
-    when input ends. A replayed micro-batch reads the same counters and rewrites the
-    same staged rows, counters and file names.
+    the batch before it, writes its counters under its batch id, numbers its own rows
+    per sender in arrival order and writes every window whose last position it
+    reached. Only rows of windows still open are staged, so a row is written once more
+    only when its window spans micro-batches. ``flush_tails`` writes the short last
+    window of each sender when input ends. A replayed micro-batch reads the same
+    counters and rewrites the same staged rows, counters and file names.
     """
     counters = f"{staging}/_counters"
     rows_dir = f"{staging}/rows"
+    cols = ["sample_id", "source_id", "received_at", "pixels", "label", "chunk_no", "row_in_chunk"]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        from pyspark import StorageLevel
+
         spark = batch.sparkSession
         before = _counters_before(spark, counters, batch_id)
         rows = batch.select("sample_id", "source_id", "received_at", "pixels", "label").persist()
+        tagged = None
         try:
-            O.count_windows(rows, n, start=before).write.mode("overwrite").parquet(batch_path(rows_dir, batch_id))
+            added = rows.groupBy("source_id").agg(F.count(F.lit(1)).alias("added"))
+            _write_counters(before, added, batch_path(counters, batch_id), "source_id", batch_id, n)
+            after = spark.read.parquet(batch_path(counters, batch_id)).select("source_id", F.col("seen").alias("_seen"))
+            done = (F.col("chunk_no") + 1) * n <= F.col("_seen")
+            tagged = (
+                O.count_windows(rows, n, start=before)
+                .join(after, "source_id")
+                .withColumn("_done", done)
+                .drop("_seen")
+                .persist(StorageLevel.MEMORY_AND_DISK)
+            )
+            # Rows of windows still open wait in staging for the batches that fill them.
+            tagged.filter(~F.col("_done")).select(*cols).write.mode("overwrite").parquet(batch_path(rows_dir, batch_id))
+            finished = tagged.filter(F.col("_done")).select(*cols)
+            # A window open before this batch and full now has its first rows staged,
+            # from the batch it began in; only batches from the oldest such start are read.
+            carried = (
+                before.filter(F.col("open_since").isNotNull())
+                .select("source_id", F.floor(F.col("seen") / n).cast("int").alias("chunk_no"), "open_since")
+                .join(after, "source_id")
+                .filter(done)
+            )
+            oldest = carried.agg(F.min("open_since")).collect()[0][0]
+            if oldest is not None:
+                head = (
+                    _staged_rows(spark, rows_dir)
+                    .filter(F.col("batch_id").between(int(oldest), batch_id - 1))
+                    .join(carried.select("source_id", "chunk_no"), ["source_id", "chunk_no"], "left_semi")
+                )
+                finished = finished.unionByName(head.select(*cols))
+            write_windows(finished, target, n)
         finally:
+            if tagged is not None:
+                tagged.unpersist()
             rows.unpersist()
-        _write_counters_after(spark, before, batch_path(rows_dir, batch_id), batch_path(counters, batch_id), "source_id", batch_id, n)
-        staged = spark.read.parquet(batch_path(rows_dir, batch_id))
-        finished = staged.filter(F.col("row_in_chunk") == n - 1).select("source_id", "chunk_no").distinct()
-        if finished.isEmpty():
-            return
-        # A window finished here began in this batch or in the batch its sender's open
-        # window began; only batches from the oldest such start are read.
-        oldest = finished.select("source_id").distinct().join(before, "source_id").agg(F.min("open_since")).collect()[0][0]
-        lo = batch_id if oldest is None else min(int(oldest), batch_id)
-        history = spark.read.parquet(rows_dir).filter(F.col("batch_id").between(lo, batch_id))
-        write_windows(history.join(finished, ["source_id", "chunk_no"], "left_semi"), target, n)
 
     run_until_done(stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint))
 
 
+STAGED_SCHEMA = (
+    "sample_id bigint, source_id string, received_at timestamp, pixels array<smallint>, label int, "
+    "chunk_no int, row_in_chunk int, batch_id bigint"
+)
+
+
+def _staged_rows(spark, rows_dir: str) -> DataFrame:
+    """Staged rows of open windows from every micro-batch, with the batch as a folder column.
+
+    The schema is given, so a staging folder whose batches all closed their windows
+    (and so hold no files) still reads as empty.
+    """
+    return spark.read.schema(STAGED_SCHEMA).parquet(rows_dir)
+
+
 def write_windows(rows: DataFrame, target: str, n: int) -> None:
     """Write each (sender, window) as a chunk file under a folder named for the sender."""
     keyed = rows.select(
@@ -220,6 +266,11 @@ def write_windows(rows: DataFrame, target: str, n: int) -> None:
     C.write_npz_chunks_by_folder(keyed, n, seconds=0).count()
 
 
+def receiver_senders(spark, staging: str) -> DataFrame:
+    """Every sender the receiver has counted, with its rows so far, from the newest counters."""
+    return _latest_counters(spark, f"{staging}/_counters").select("source_id", "seen")
+
+
 def flush_tails(spark, target: str, staging: str, n: int) -> None:
     """At end of input, write every sender's last window that never filled."""
     from inkwell.sources.fs import exists
@@ -233,5 +284,5 @@ def flush_tails(spark, target: str, staging: str, n: int) -> None:
     oldest = tails.agg(F.min("open_since")).collect()[0][0]
     if oldest is None:
         return
-    staged = spark.read.parquet(f"{staging}/rows").filter(F.col("batch_id") >= int(oldest))
+    staged = _staged_rows(spark, f"{staging}/rows").filter(F.col("batch_id") >= int(oldest))
     write_windows(staged.join(tails.select("source_id", "chunk_no"), ["source_id", "chunk_no"], "left_semi"), target, n)
