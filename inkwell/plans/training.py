@@ -151,16 +151,24 @@ def compare_shard_counts(spark: SparkSession, folder: str) -> DataFrame:
     spec = spec_named(specs, "dense")
     holdout = load(spark, folder, "holdout_images")
     out = []
-    base = valid_rows(spark, folder)
-    for k in SHARD_COUNTS:
-        rows = TR.shard_rows(base, k)
-        try:
+    # The rows are read, validated and persisted once; each shard count is a
+    # projection over them, so the five runs share one scan.
+    from pyspark import StorageLevel
+
+    base = valid_rows(spark, folder).select("sample_id", "pixels", F.col("label").cast("int").alias("label"))
+    cores = spark.sparkContext.defaultParallelism
+    if base.rdd.getNumPartitions() < cores:
+        base = base.repartition(cores)
+    base = base.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        for k in SHARD_COUNTS:
+            rows = base.select(F.pmod(F.col("sample_id"), F.lit(k)).cast("int").alias("shard"), "pixels", "label")
             _, history = TR.fit(rows, spec, k, FIT_ROUNDS, 1, LEARNING_RATE, SEED, eval_images=holdout)
-        finally:
-            rows.unpersist()
-        if history:
-            last = history[-1]
-            out.append((k, last.round, last.n_samples, last.loss, last.accuracy))
+            if history:
+                last = history[-1]
+                out.append((k, last.round, last.n_samples, last.loss, last.accuracy))
+    finally:
+        base.unpersist()
     return spark.createDataFrame(out, "n_shards int, rounds int, n_samples bigint, loss double, accuracy double")
 
 

@@ -168,3 +168,17 @@ def test_estimator_fits_and_transforms(spark):
     z = x @ w["fc1.weight"].T + w["fc1.bias"]
     got = np.asarray([r["logits"] for r in out if len(r["pixels"]) == 784])
     np.testing.assert_allclose(got, z, rtol=1e-4, atol=1e-4)
+
+
+def test_compare_shard_counts_trains_every_count_on_the_same_rows(spark):
+    from inkwell.plans import training as P
+    from tests.conftest import data_dir
+
+    folder = data_dir("odd")
+    got = P.compare_shard_counts(spark, folder).collect()
+    n_valid = P.valid_rows(spark, folder).count()
+    assert sorted(r["n_shards"] for r in got) == sorted(P.SHARD_COUNTS)
+    for r in got:
+        assert r["rounds"] == P.FIT_ROUNDS
+        assert r["n_samples"] == n_valid
+        assert 0.0 <= r["accuracy"] <= 1.0
