@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import numpy as np
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +13,7 @@ from inkwell.functions.network import ModelSpec, zero_params
 from inkwell.operators import samples as S
 from inkwell.operators import training as TR
 from inkwell.operators import weights as W
-from inkwell.operators.scoring import load_specs
+from inkwell.operators.scoring import LoadedModel, load_specs, run_metrics, score_with
 from inkwell.session import job_folder
 from inkwell.sources import chunks as C
 from inkwell.tables import load
@@ -150,25 +151,27 @@ def compare_shard_counts(spark: SparkSession, folder: str) -> DataFrame:
     specs = load(spark, folder, "model_specs")
     spec = spec_named(specs, "dense")
     holdout = load(spark, folder, "holdout_images")
-    out = []
-    # The rows are read, validated and persisted once; each shard count is a
-    # projection over them, so the five runs share one scan.
-    from pyspark import StorageLevel
-
+    # The rows are read, validated and persisted once; every round of every shard
+    # count is then one shared gradient pass over them.
     base = valid_rows(spark, folder).select("sample_id", "pixels", F.col("label").cast("int").alias("label"))
     cores = spark.sparkContext.defaultParallelism
     if base.rdd.getNumPartitions() < cores:
         base = base.repartition(cores)
     base = base.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        for k in SHARD_COUNTS:
-            rows = base.select(F.pmod(F.col("sample_id"), F.lit(k)).cast("int").alias("shard"), "pixels", "label")
-            _, history = TR.fit(rows, spec, k, FIT_ROUNDS, 1, LEARNING_RATE, SEED, eval_images=holdout)
-            if history:
-                last = history[-1]
-                out.append((k, last.round, last.n_samples, last.loss, last.accuracy))
+        n_rows = base.count()
+        if n_rows == 0:
+            return spark.createDataFrame([], "n_shards int, rounds int, n_samples bigint, loss double, accuracy double")
+        final = TR.fit_shard_counts(base, spec, list(SHARD_COUNTS), FIT_ROUNDS, LEARNING_RATE, SEED)
     finally:
         base.unpersist()
+    # All final models score the holdout images in one pass, keyed by shard count.
+    models = [LoadedModel(k, FIT_ROUNDS, spec, {n: v.astype(np.float32) for n, v in w.items()}) for k, w in final.items()]
+    metrics = {r["run_id"]: r for r in run_metrics(score_with(holdout, [models]), ["run_id"]).collect()}
+    out = []
+    for k in SHARD_COUNTS:
+        m = metrics.get(k)
+        out.append((k, FIT_ROUNDS, n_rows, m["loss"] if m else None, float(m["accuracy"]) if m else 0.0))
     return spark.createDataFrame(out, "n_shards int, rounds int, n_samples bigint, loss double, accuracy double")
 
 

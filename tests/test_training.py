@@ -182,3 +182,15 @@ def test_compare_shard_counts_trains_every_count_on_the_same_rows(spark):
         assert r["rounds"] == P.FIT_ROUNDS
         assert r["n_samples"] == n_valid
         assert 0.0 <= r["accuracy"] <= 1.0
+
+
+def test_shared_passes_equal_separate_runs(spark):
+    rows = _rows(90, seed=4)
+    df = spark.createDataFrame(rows, "sample_id bigint, pixels array<smallint>, label int").repartition(3).cache()
+    # With 90 ids, K = 120 leaves 30 shards empty; they keep the starting weights and still count.
+    counts = [1, 3, 7, 120]
+    shared = TR.fit_shard_counts(df, DENSE, counts, rounds=3, lr=0.01, seed=5)
+    for k in counts:
+        alone, _ = TR.fit(TR.shard_rows(df, k), DENSE, k, 3, 1, 0.01, seed=5)
+        for name in alone:
+            np.testing.assert_allclose(shared[k][name], alone[name], rtol=1e-6, atol=1e-7)
