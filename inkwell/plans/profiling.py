@@ -103,8 +103,6 @@ def assign_shards(spark: SparkSession, folder: str) -> DataFrame:
 
 def shard_sizes(spark: SparkSession, folder: str) -> DataFrame:
     """Valid rows (repeats counted) per shard ``sample_id mod 12``, empty shards included."""
-    from pyspark.sql import functions as F
-
     valid = samples.drop_invalid_samples(_samples(spark, folder))
     return ordering.shard_sizes(valid.select(ordering.shard_of("sample_id", SHARDS).alias("shard")), SHARDS)
 

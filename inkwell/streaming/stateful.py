@@ -13,7 +13,6 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from inkwell.functions.pixels import reject_reason
 from inkwell.operators import ordering as O

@@ -5,7 +5,6 @@ import io
 import os
 import struct
 import tempfile
-import zipfile
 
 import numpy as np
 import pytest
