@@ -189,8 +189,35 @@ def test_shared_passes_equal_separate_runs(spark):
     df = spark.createDataFrame(rows, "sample_id bigint, pixels array<smallint>, label int").repartition(3).cache()
     # With 90 ids, K = 120 leaves 30 shards empty; they keep the starting weights and still count.
     counts = [1, 3, 7, 120]
-    shared = TR.fit_shard_counts(df, DENSE, counts, rounds=3, lr=0.01, seed=5)
+    # Double precision, so summation order across partitions cannot flip a near-zero
+    # gradient's sign-like step.
+    shared = TR.fit_shard_counts(df, DENSE, counts, rounds=3, lr=0.01, seed=5, dtype=np.float64)
     for k in counts:
-        alone, _ = TR.fit(TR.shard_rows(df, k), DENSE, k, 3, 1, 0.01, seed=5)
+        alone, _ = TR.fit(TR.shard_rows(df, k), DENSE, k, 3, 1, 0.01, seed=5, dtype=np.float64)
         for name in alone:
-            np.testing.assert_allclose(shared[k][name], alone[name], rtol=1e-6, atol=1e-7)
+            np.testing.assert_allclose(shared[k][name], alone[name], rtol=1e-6, atol=1e-9)
+
+
+def test_grouped_rows_hold_one_shard_per_task_and_train_alike(spark):
+    from pyspark.sql import functions as F
+
+    rows = _rows(120, seed=6)
+    df = spark.createDataFrame(rows, "sample_id bigint, pixels array<smallint>, label int")
+    # Shard 0 takes ids below 60 as well as its share of the rest: 80 of 120 rows.
+    shard = F.when(F.col("sample_id") < 60, F.lit(0)).otherwise(F.pmod("sample_id", F.lit(3))).cast("int")
+    grouped = TR.shard_rows(df, 3, shard, group=True)
+    spread = TR.shard_rows(df, 3, shard, group=False)
+    try:
+        placed = grouped.select(F.spark_partition_id().alias("p"), "shard").distinct()
+        assert max(r["count"] for r in placed.groupBy("p").count().collect()) == 1
+        tasks = {r["shard"]: r["count"] for r in placed.groupBy("shard").count().collect()}
+        assert tasks[0] > tasks[1] and tasks[0] > tasks[2]
+        assert grouped.count() == spread.count() == len(rows)
+        start = N.zero_params(DENSE)
+        a = TR.train_round(grouped, DENSE, start, 3, 1, 0.0005, np.float64)[0]
+        b = TR.train_round(spread, DENSE, start, 3, 1, 0.0005, np.float64)[0]
+        for name in start:
+            np.testing.assert_allclose(a[name], b[name], rtol=1e-9, atol=1e-12)
+    finally:
+        grouped.unpersist()
+        spread.unpersist()
