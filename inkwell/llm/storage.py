@@ -47,3 +47,25 @@ def by_key(batches: Iterable[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Ta
             last = key
     if held:
         yield pa.concat_tables(held)
+
+
+def summed(df: DataFrame, key: str, values: str) -> DataFrame:
+    """Per ``key`` (BIGINT), the element-wise sum of the BIGINT arrays in ``values``, all of one length.
+
+    Memory follows the keys of one partition, not the rows. Null keys are left out.
+    """
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            offsets, flat = np.asarray(batch.column(1).offsets), np.asarray(batch.column(1).values)
+            for k, a, b in zip(batch.column(0).to_pylist(), offsets[:-1], offsets[1:]):
+                if k in sums:
+                    sums[k] += flat[a:b]
+                else:
+                    sums[k] = flat[a:b].copy()
+        if sums:
+            yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int64()), pa.array([s.tolist() for s in sums.values()], pa.list_(pa.int64()))], [key, values])
+
+    rows = df.select(key, values).where(f"{key} is not null")
+    return rows.repartition(key).mapInArrow(add, f"{key} long, {values} array<long>")

@@ -16,10 +16,16 @@ PIECE = 1 << 19  # bytes hashed at once; bounds memory whatever the length of a
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[65:91] += 32
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[65:91] += 32
 # A random 64-bit value for each byte, so that similar words do not get related hashes.
-_VALUE = np.random.default_rng(20240229).integers(1, 2**63, 256, dtype=np.uint64)[_LOWER]
+_CASED = np.random.default_rng(20240229).integers(1, 2**63, 256, dtype=np.uint64)
+_VALUE = _CASED[LOWER]
+# Kinds of bytes: 0 separates words, 1 belongs to them.
+WORDS = (~_SPACE).astype(np.uint8)
+# The same with ASCII punctuation as words of their own.
+PUNCTUATED = WORDS.copy()
+PUNCTUATED[[b for b in range(33, 127) if not chr(b).isalnum()]] = 2
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 2**64)
 
@@ -55,25 +61,24 @@ def buffers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets - offsets[0]
 
 
-def _hashes(data: np.ndarray, breaks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _hashes(data: np.ndarray, breaks: np.ndarray, kinds: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hash and first byte of each word in one piece; ``breaks``: where a word must begin anew."""
-    word = ~_SPACE[data]
-    first = word.copy()
-    first[1:] &= ~word[:-1]
-    first[breaks] = word[breaks]
-    last = word.copy()
-    last[:-1] &= ~word[1:]
-    inner = breaks[breaks > 0] - 1
-    last[inner] = word[inner]
-    start, end = np.flatnonzero(first), np.flatnonzero(last) + 1
+    kind = kinds[data]
+    turn = np.empty(len(data) + 1, bool)
+    turn[0] = turn[-1] = True
+    np.not_equal(kind[1:], kind[:-1], out=turn[1:-1])
+    turn[breaks] = True
+    cuts = np.flatnonzero(turn)
+    word = kind[cuts[:-1]] > 0
+    start, end = cuts[:-1][word], cuts[1:][word]
     size = max(PIECE, 1 << int(len(data)).bit_length())
     total = np.empty(len(data) + 1, np.uint64)
     total[0] = 0
-    np.cumsum(_VALUE[data] * _powers(_BASE, size)[: len(data)], out=total[1:])
+    np.cumsum(values[data] * _powers(_BASE, size)[: len(data)], out=total[1:])
     return mixed((total[end] - total[start]) * _powers(_INVERSE, size)[start]), start
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(data: np.ndarray, offsets: np.ndarray, kinds: np.ndarray = WORDS, cased: bool = False) -> tuple[np.ndarray, np.ndarray]:
     """The 64-bit hash of every word and its first byte, in order, for texts given as ``buffers`` gives them."""
     hashes, starts, at = [], [], 0
     while at < len(data):
@@ -82,7 +87,7 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
             step = np.flatnonzero(_SPACE[data[end : end + 4096]])
             end = end + int(step[0]) if len(step) else min(end + 4096, len(data))
         inside = offsets[np.searchsorted(offsets, at) : np.searchsorted(offsets, end)] - at
-        h, s = _hashes(data[at:end], inside)
+        h, s = _hashes(data[at:end], inside, kinds, _CASED if cased else _VALUE)
         hashes.append(h)
         starts.append(s + at)
         at = end
