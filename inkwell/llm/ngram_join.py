@@ -72,8 +72,8 @@ def _read_sets(width: int, percent: int):
                     first.append(s[: 0 if alone else look])
                     need.append(shared)
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()), pa.array(same, pa.int64()), lists([f.view(np.int64) for f in first], pa.int64()), pa.array(need, pa.int32())],
-                    ["doc_id", "n_shingles", "same", "first", "need"],
+                    [part.column("doc"), part.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()), pa.array(same, pa.int64()), lists([f.view(np.int64) for f in first], pa.int64()), pa.array(need, pa.int32())],
+                    ["doc", "doc_id", "n_shingles", "same", "first", "need"],
                 )
 
     return read
@@ -193,23 +193,16 @@ def _verify(percent: int):
     return verify
 
 
-def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """Per row of ``docs``: its number of distinct n-grams, its group, and how many documents it is linked with.
-
-    Two documents link when their sets of ``width``-word n-grams have a Jaccard similarity of
-    at least ``percent`` / 100. A group holds all documents that links connect;
-    ``component_id`` is its smallest ``doc_id``. ``n_links`` counts linked rows, equal ones
-    included. Texts of fewer words are one n-gram. Texts without words, and nulls, link with
-    nothing and are their own group. Repeated rows and ids count row by row. Only the columns
-    ``doc_id`` and ``text`` are read; an empty table gives an empty result.
-    """
+def _grouped(docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """``similar_documents`` with a key ``doc`` of each id and its text."""
     ship_package(docs.sparkSession)
-    docs = docs.select(F.col("doc_id").cast("long"), "text")
-    sets = saved(docs.mapInArrow(_read_sets(width, percent), "doc_id long, n_shingles long, same long, first array<long>, need int"), "ngram-sets")
+    docs = docs.select(F.xxhash64("doc_id", "text").alias("doc"), F.col("doc_id").cast("long"), "text")
+    sets = saved(docs.mapInArrow(_read_sets(width, percent), "doc long, doc_id long, n_shingles long, same long, first array<long>, need int"), "ngram-sets")
     distinct = (
         sets.where("n_shingles > 0")
         .groupBy("same")
-        .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
+        .agg(F.min(F.struct("doc_id", "doc")).alias("least"), F.count("*").alias("copies"))
+        .select("same", "least.*", "copies")
     )
     # One row of each group of equal sets carries the n-grams on; equal rows have equal ones.
     looked = sets.where("size(first) > 0").groupBy("same").agg(F.first("n_shingles").alias("n_shingles"), F.first("need").alias("need"), F.first("first").alias("first"))
@@ -231,9 +224,9 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
         near.join(blocks, "root")
         .withColumnRenamed("node", "same")
         .join(distinct, "same")
-        .select("same", "root", "blocks", "doc_id", "copies", F.pmod(F.xxhash64("same"), "blocks").cast("int").alias("block"))
+        .select("same", "root", "blocks", "doc", "copies", F.pmod(F.xxhash64("same"), "blocks").cast("int").alias("block"))
     )
-    texts = docs.join(members, docs.doc_id.eqNullSafe(members.doc_id)).select(members["*"], "text").drop("doc_id")
+    texts = docs.select("doc", "text").join(members, "doc").select(*(c for c in members.columns if c != "doc"), "text")
     full = texts.mapInArrow(_full_sets(width), "same long, root long, blocks int, copies long, block int, grams array<long>")
     pairs = full.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     pairs = pairs.select("root", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "same", "block", "copies", "grams")
@@ -246,11 +239,34 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     classes = distinct.join(groups, "same", "left").join(counts, "same", "left").select("same", "copies", "links", F.coalesce("root", "same").alias("root"), "doc_id")
     smallest = classes.groupBy("root").agg(F.min("doc_id").alias("component_id"))
     named = classes.join(smallest, "root").select("same", "component_id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
-    return sets.select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("same")).alias("same")).join(named, "same", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"), F.coalesce("n_links", F.lit(0)).alias("n_links")
+    return sets.select("doc", "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("same")).alias("same")).join(named, "same", "left").select(
+        "doc", "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"), F.coalesce("n_links", F.lit(0)).alias("n_links")
     )
 
 
+def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+    """Per row of ``docs``: its number of distinct n-grams, its group, and how many documents it is linked with.
+
+    Two documents link when their sets of ``width``-word n-grams have a Jaccard similarity of
+    at least ``percent`` / 100. A group holds all documents that links connect;
+    ``component_id`` is its smallest ``doc_id``. ``n_links`` counts linked rows, equal ones
+    included. Texts of fewer words are one n-gram. Texts without words, and nulls, link with
+    nothing and are their own group. Repeated rows and ids count row by row. Only the columns
+    ``doc_id`` and ``text`` are read; an empty table gives an empty result.
+    """
+    return _grouped(docs, width, percent).drop("doc")
+
+
+def keep_one_per_group(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+    """Of each group of ``similar_documents``, the row with the smallest ``doc_id``, with all its columns.
+
+    Documents without a similar one stay, as do those without words. Exact repeats of a row's id and text go.
+    """
+    groups = _grouped(docs, width, percent)
+    kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc").alias("_doc")).distinct()
+    return docs.withColumn("_doc", F.xxhash64("doc_id", "text")).join(kept, "_doc", "left_semi").dropDuplicates(["_doc"]).drop("_doc")
+
+
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share at least 90 % of their three-word shingles."""
     return similar_documents(load(spark, folder, "documents"), width=3, percent=90)
