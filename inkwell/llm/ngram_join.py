@@ -9,8 +9,9 @@ The join indexes combinations of n-grams taken from extended prefixes:
 3. The remaining n-grams are taken from rare to frequent until a partner must share some of
    them. Rare ones are indexed alone, frequent ones in pairs within small groups, so that one
    passage that very many documents share does not bring them all together.
-4. Sets with a common index entry form candidate groups. Within a group, in blocks of at
-   most a few hundred sets, similarities are computed exactly from the full sets.
+4. Similar sets have similar sizes, so each size class is a task of its own, with the sets
+   one class below. There, sets that index entries connect form candidate groups. Within a
+   group, in blocks of a few hundred sets, similarities are computed exactly from whole texts.
 
 No link is lost: every bound follows from the number of n-grams that one of two similar sets
 may have beside the other.
@@ -83,70 +84,60 @@ def _index_entries(percent: int):
     """Index entries of each set from its shared n-grams, ``seen``: (number of sets, n-gram)."""
     step = math.log(100 / percent * 1.02)  # similar sets are at most one size class apart
 
-    def entries(n: int, looked: int, need: int, sets: np.ndarray, grams: np.ndarray) -> np.ndarray:
+    def entries(n: int, looked: int, need: int, sets: np.ndarray, grams: np.ndarray) -> list[tuple[int, np.ndarray]]:
         order = np.lexsort((grams, sets))
         sets, grams = sets[order], grams[order].view(np.uint64)
         missing = looked - need + 1 - (looked - len(grams))  # to take beyond the n-grams that no other set has
-        rare = int((sets <= RARE).sum())
-        if missing <= rare:
-            return mixed(grams[:missing])
-        out = [mixed(grams[:rare])]
+        rare = min(missing, int((sets <= RARE).sum()))
         frequent = grams[rare:]
-        size = int(math.log(n) / step)
-        with np.errstate(over="ignore"):
-            for cls in (size, size + 1):
-                smallest = max(1, math.floor(math.exp((cls - 1) * step)))
-                spare = _shared_least(_ceil_share(smallest, percent), percent) - 1
-                groups = max(1, min(spare, smallest * (100 - percent) // 400))
-                group = (mixed(frequent ^ np.uint64(cls)) % np.uint64(groups)).astype(np.int64)
-                taken = np.zeros(groups, np.int64)
-                covered, upto = 0, 0
-                while upto < len(frequent) and covered < missing - rare:  # a group's first n-gram makes no pair
-                    covered += taken[group[upto]] > 0
-                    taken[group[upto]] += 1
-                    upto += 1
-                for g in np.flatnonzero(taken > 1):
-                    x = np.sort(frequent[:upto][group[:upto] == g])
-                    i, j = np.triu_indices(len(x), 1)
-                    out.append(mixed(x[i] * np.uint64(0x9E3779B97F4A7C15) + x[j] + np.uint64(cls)))
-        return np.concatenate(out)
+        size, out = int(math.log(n) / step), []
+        for cls in (size, size + 1):
+            salt = np.uint64(cls)
+            out.append((cls, mixed(grams[:rare] + salt)))
+            if missing == rare:
+                continue
+            smallest = max(1, math.floor(math.exp((cls - 1) * step)))
+            spare = _shared_least(_ceil_share(smallest, percent), percent) - 1
+            groups = max(1, min(spare, smallest * (100 - percent) // 400))
+            group = (mixed(frequent ^ salt) % np.uint64(groups)).astype(np.int64)
+            taken = np.zeros(groups, np.int64)
+            covered, upto = 0, 0
+            while upto < len(frequent) and covered < missing - rare:  # a group's first n-gram makes no pair
+                covered += taken[group[upto]] > 0
+                taken[group[upto]] += 1
+                upto += 1
+            for g in np.flatnonzero(taken > 1):
+                x = np.sort(frequent[:upto][group[:upto] == g])
+                i, j = np.triu_indices(len(x), 1)
+                out.append((cls, mixed(x[i] * np.uint64(0x9E3779B97F4A7C15) + x[j] + salt)))
+        return out
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             seen = batch.column("seen")
             offsets = np.asarray(seen.offsets)
             sets, grams = (np.asarray(seen.values.field(k)) for k in ("sets", "gram"))
-            same, found = np.asarray(batch.column("same")), []
-            for k, (n, looked, need) in enumerate(zip(*(batch.column(c).to_pylist() for c in ("n_shingles", "looked", "need")))):
-                a, b = offsets[k], offsets[k + 1]
-                found.append(entries(n, looked, need, sets[a:b], grams[a:b]))
+            found, classes, upper, owner = [], [], [], []
+            with np.errstate(over="ignore"):
+                for k, (same, n, looked, need) in enumerate(zip(*(batch.column(c).to_pylist() for c in ("same", "n_shingles", "looked", "need")))):
+                    a, b = offsets[k], offsets[k + 1]
+                    for cls, keys in entries(n, looked, need, sets[a:b], grams[a:b]):
+                        found.append(keys)
+                        classes.append(cls)
+                        upper.append(cls == int(math.log(n) / step))
+                        owner.append(same)
             if found:
+                n = [len(f) for f in found]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate(found).view(np.int64)), pa.array(np.repeat(same, [len(f) for f in found]))], ["entry", "same"]
+                    [pa.array(np.concatenate(found).view(np.int64)), pa.array(np.repeat(owner, n)), pa.array(np.repeat(np.array(classes, np.int32), n)), pa.array(np.repeat(upper, n))], ["entry", "same", "class", "upper"]
                 )
 
     return index
 
 
-def _full_sets(width: int):
-    def full(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, batch.num_rows, 256):
-                part = batch.slice(at, 256)
-                sets = shingle_sets(part.column("text"), width)
-                keep = [c for c in part.schema.names if c != "text"]
-                out = pa.RecordBatch.from_arrays([*(part.column(c) for c in keep), lists([s.view(np.int64) for s in sets], pa.int64())], [*keep, "grams"])
-                # An id may also stand on other texts; only the one that the set came from counts.
-                yield out.filter(pa.array(np.array([_identity(s) for s in sets]) == np.asarray(part.column("same"))))
-
-    return full
-
-
-def _overlaps(grams: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+def _overlaps(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """Set sizes, and the number of common elements of any two sets."""
-    offsets = np.asarray(grams.offsets)
-    values = np.asarray(grams.values)[offsets[0] : offsets[-1]]
-    sizes = np.diff(offsets)
+    values, sizes = np.concatenate(sets), np.array([len(s) for s in sets])
     owner = np.repeat(np.arange(len(sizes)), sizes)
     order = np.argsort(values, kind="stable")
     values, owner = values[order], owner[order]
@@ -165,8 +156,11 @@ def _overlaps(grams: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
     return sizes, shared.astype(np.int64)
 
 
-def _verify(percent: int):
-    """Links within one block or between two: per set its number of linked documents and a set it hangs on."""
+def _verify(width: int, percent: int):
+    """Links within one block or between two: per set its number of linked documents and a set it hangs on.
+
+    Links between two sets of the lower size class are left to that class.
+    """
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in by_key(batches, ["root", "low", "high"]):
@@ -175,8 +169,10 @@ def _verify(percent: int):
             if group.num_rows < 2:
                 continue
             same, block, copies = (np.asarray(group.column(c)) for c in ("same", "block", "copies"))
-            sizes, shared = _overlaps(group.column("grams").combine_chunks())
+            upper = np.asarray(group.column("upper").to_pylist(), bool)
+            sizes, shared = _overlaps(shingle_sets(group.column("text"), width))
             linked = 100 * shared >= percent * (sizes[:, None] + sizes[None, :] - shared)
+            linked &= upper[:, None] | upper[None, :]
             np.fill_diagonal(linked, False)
             if group.column("low")[0].as_py() != group.column("high")[0].as_py():
                 linked &= block[:, None] != block[None, :]
@@ -215,23 +211,23 @@ def _grouped(docs: DataFrame, width: int, percent: int) -> DataFrame:
         .where("size(seen) >= of.need")
         .select("same", "of.*", "seen")
     )
-    entries = saved(shared.mapInArrow(_index_entries(percent), "entry long, same long"), "ngram-index")
-    hubs = entries.groupBy("entry").agg(F.min("same").alias("hub"), F.max("same").alias("other")).where("hub != other")
-    near = connected_components(entries.join(hubs, "entry").select(F.col("same").alias("u"), F.col("hub").alias("v")))
+    entries = saved(shared.mapInArrow(_index_entries(percent), "entry long, same long, class int, upper boolean"), "ngram-index")
+    entries = entries.withColumn("node", F.xxhash64("same", "class"))
+    hubs = entries.groupBy("entry").agg(F.min("node").alias("hub"), F.max("node").alias("other"), F.max("upper").alias("any")).where("hub != other and any")
+    near = connected_components(entries.join(hubs, "entry").select(F.col("node").alias("u"), F.col("hub").alias("v")))
     near = near.union(near.select(F.col("root").alias("node"), "root").distinct())
     blocks = near.groupBy("root").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     members = (
         near.join(blocks, "root")
-        .withColumnRenamed("node", "same")
+        .join(entries.select("node", "same", "upper").distinct(), "node")
         .join(distinct, "same")
-        .select("same", "root", "blocks", "doc", "copies", F.pmod(F.xxhash64("same"), "blocks").cast("int").alias("block"))
+        .select("doc", "same", "copies", F.struct("root", "blocks", "upper", F.pmod(F.xxhash64("same"), "blocks").cast("int").alias("block")).alias("at"))
     )
-    texts = docs.select("doc", "text").join(members, "doc").select(*(c for c in members.columns if c != "doc"), "text")
-    full = texts.mapInArrow(_full_sets(width), "same long, root long, blocks int, copies long, block int, grams array<long>")
-    pairs = full.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    pairs = pairs.select("root", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "same", "block", "copies", "grams")
+    texts = docs.select("doc", "text").join(members, "doc").select("same", "copies", "text", "at.*")
+    pairs = texts.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    pairs = pairs.select("root", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "same", "block", "copies", "upper", "text")
     links = saved(
-        pairs.repartition("root", "low", "high").sortWithinPartitions("root", "low", "high").mapInArrow(_verify(percent), "u long, v long, links long"),
+        pairs.repartition("root", "low", "high").sortWithinPartitions("root", "low", "high").mapInArrow(_verify(width, percent), "u long, v long, links long"),
         "ngram-links",
     )
     groups = connected_components(links.select("u", "v")).withColumnRenamed("node", "same")
