@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from inkwell.llm.storage import saved
+from inkwell.llm.storage import saved, workspace
 
 
 def _nearest(edges: DataFrame) -> DataFrame:
@@ -13,31 +13,29 @@ def _nearest(edges: DataFrame) -> DataFrame:
     return edges.groupBy("u").agg(F.least("u", F.min("v")).alias("m"))
 
 
+def _hung_lower(edges: DataFrame) -> DataFrame:
+    """One round: every node hangs its larger neighbours, then its smaller ones, under the smallest node it sees."""
+    both = edges.union(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
+    large = both.join(_nearest(both), "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v"))
+    large = large.where("u != v").distinct()
+    hung = F.array(F.struct("v", "m"), F.struct(F.col("u").alias("v"), "m"))
+    small = large.join(_nearest(large), "u").select(F.explode(hung).alias("e"))
+    return small.select(F.col("e.v").alias("u"), F.col("e.m").alias("v")).where("u != v").distinct()
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label every node of ``edges`` (BIGINT ``u``, ``v``) with the smallest node it is connected to.
 
-    Alternates two steps until the edges form stars: each node hangs its larger neighbours,
-    then its smaller ones, under the smallest node it sees. Both are grouped minima and
-    joins, so a node with very many neighbours is pre-aggregated and its join can be split.
+    Repeats one round until the edges form stars. A round is made of grouped minima and joins, so a node with very many neighbours is pre-aggregated and its join can be split.
     Rounds grow with the logarithm of the longest path. Self-loops and repeated edges do no
     harm. Returns ``node``, ``root``; nodes without an edge to another node are absent.
     """
-    edges = saved(edges.where("u != v").select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct(), "edges")
-    before = None
-    while True:
-        both = edges.union(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        large = both.join(_nearest(both), "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v"))
-        large = large.where("u != v").distinct()
-        least = _nearest(large)
-        small = (
-            large.join(least, "u")
-            .select(F.explode(F.array(F.struct("v", "m"), F.struct(F.col("u").alias("v"), "m"))).alias("e"))
-            .select(F.col("e.v").alias("u"), F.col("e.m").alias("v"))
-            .where("u != v")
-            .distinct()
-        )
-        edges = saved(small, "edges")
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
-        if now == before:
-            return edges.select(F.col("u").alias("node"), F.col("v").alias("root"))
-        before = now
+    with workspace(edges.sparkSession, "components") as save:
+        edges = save(edges.where("u != v").select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct())
+        before = None
+        while True:
+            edges = save(_hung_lower(edges))
+            now = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
+            if now == before:
+                return saved(edges.select(F.col("u").alias("node"), F.col("v").alias("root")), "components")
+            before = now

@@ -20,7 +20,7 @@ may have beside the other.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inkwell.llm.components import connected_components
-from inkwell.llm.storage import by_key, saved
+from inkwell.llm.storage import by_key, saved, workspace
 from inkwell.llm.words import lists, mixed, shingle_sets
 from inkwell.session import ship_package
 from inkwell.tables import load
@@ -43,7 +43,7 @@ def _ceil_share(n: int, percent: int) -> int:
 
 def _shared_least(n: int, percent: int) -> int:
     """How many n-grams of its first ones a set of ``n`` keeps in common with any similar set of ``n`` or more."""
-    return min(_ceil_share(n, percent), max(_ceil_share(n, (100 - percent) // 2), 8))
+    return min(_ceil_share(n, percent), max(-(-n // 20), 8))
 
 
 def _plan(n: int, percent: int) -> tuple[int, int]:
@@ -189,55 +189,52 @@ def _verify(width: int, percent: int):
     return verify
 
 
-def _grouped(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """``similar_documents`` with a key ``doc`` of each id and its text."""
-    ship_package(docs.sparkSession)
-    docs = docs.select(F.xxhash64("doc_id", "text").alias("doc"), F.col("doc_id").cast("long"), "text")
-    sets = saved(docs.mapInArrow(_read_sets(width, percent), "doc long, doc_id long, n_shingles long, same long, first array<long>, need int"), "ngram-sets")
-    distinct = (
-        sets.where("n_shingles > 0")
-        .groupBy("same")
-        .agg(F.min(F.struct("doc_id", "doc")).alias("least"), F.count("*").alias("copies"))
-        .select("same", "least.*", "copies")
-    )
-    # One row of each group of equal sets carries the n-grams on; equal rows have equal ones.
-    looked = sets.where("size(first) > 0").groupBy("same").agg(F.first("n_shingles").alias("n_shingles"), F.first("need").alias("need"), F.first("first").alias("first"))
-    grams = looked.select("same", F.struct("n_shingles", "need", F.size("first").alias("looked")).alias("of"), F.explode("first").alias("gram"))
+def _candidates(sets: DataFrame, percent: int, save: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Sets that index entries connect: same, root of the group, upper, and the group's number of blocks."""
+    # Of equal sets, one row carries the n-grams on.
+    grams = sets.where("size(first) > 0").groupBy("same").agg(F.first("first").alias("first")).select("same", F.explode("first").alias("gram"))
     frequent = grams.groupBy("gram").agg(F.count("*").alias("sets")).where("sets > 1")
-    shared = (
-        grams.join(frequent, "gram")
-        .groupBy("same")
-        .agg(F.first("of").alias("of"), F.collect_list(F.struct("sets", "gram")).alias("seen"))
-        .where("size(seen) >= of.need")
-        .select("same", "of.*", "seen")
-    )
-    entries = saved(shared.mapInArrow(_index_entries(percent), "entry long, same long, class int, upper boolean"), "ngram-index")
-    entries = entries.withColumn("node", F.xxhash64("same", "class"))
+    seen = grams.join(frequent, "gram").groupBy("same").agg(F.collect_list(F.struct("sets", "gram")).alias("seen"))
+    plans = sets.where("size(first) > 0").select("same", "n_shingles", F.size("first").alias("looked"), "need").distinct()
+    shared = seen.join(plans, "same").where("size(seen) >= need").select("same", "n_shingles", "looked", "need", "seen")
+    entries = save(shared.mapInArrow(_index_entries(percent), "entry long, same long, class int, upper boolean")).withColumn("node", F.xxhash64("same", "class"))
     hubs = entries.groupBy("entry").agg(F.min("node").alias("hub"), F.max("node").alias("other"), F.max("upper").alias("any")).where("hub != other and any")
     near = connected_components(entries.join(hubs, "entry").select(F.col("node").alias("u"), F.col("hub").alias("v")))
     near = near.union(near.select(F.col("root").alias("node"), "root").distinct())
     blocks = near.groupBy("root").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    members = (
-        near.join(blocks, "root")
-        .join(entries.select("node", "same", "upper").distinct(), "node")
-        .join(distinct, "same")
-        .select("doc", "same", "copies", F.struct("root", "blocks", "upper", F.pmod(F.xxhash64("same"), "blocks").cast("int").alias("block")).alias("at"))
-    )
-    texts = docs.select("doc", "text").join(members, "doc").select("same", "copies", "text", "at.*")
-    pairs = texts.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    pairs = pairs.select("root", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "same", "block", "copies", "upper", "text")
-    links = saved(
-        pairs.repartition("root", "low", "high").sortWithinPartitions("root", "low", "high").mapInArrow(_verify(width, percent), "u long, v long, links long"),
-        "ngram-links",
-    )
-    groups = connected_components(links.select("u", "v")).withColumnRenamed("node", "same")
-    counts = links.groupBy("u").agg(F.sum("links").alias("links")).withColumnRenamed("u", "same")
-    classes = distinct.join(groups, "same", "left").join(counts, "same", "left").select("same", "copies", "links", F.coalesce("root", "same").alias("root"), "doc_id")
-    smallest = classes.groupBy("root").agg(F.min("doc_id").alias("component_id"))
-    named = classes.join(smallest, "root").select("same", "component_id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
-    return sets.select("doc", "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("same")).alias("same")).join(named, "same", "left").select(
-        "doc", "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"), F.coalesce("n_links", F.lit(0)).alias("n_links")
-    )
+    return near.join(blocks, "root").join(entries.select("node", "same", "upper").distinct(), "node").select("same", "root", "blocks", "upper")
+
+
+def _grouped(docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """``similar_documents`` with a key ``doc`` of each id and its text."""
+    ship_package(docs.sparkSession)
+    docs = docs.select(F.xxhash64("doc_id", "text").alias("doc"), F.col("doc_id").cast("long"), "text")
+    with workspace(docs.sparkSession, "ngram-join") as save:
+        sets = save(docs.mapInArrow(_read_sets(width, percent), "doc long, doc_id long, n_shingles long, same long, first array<long>, need int"))
+        distinct = (
+            sets.where("n_shingles > 0")
+            .groupBy("same")
+            .agg(F.min(F.struct("doc_id", "doc")).alias("least"), F.count("*").alias("copies"))
+            .select("same", "least.*", "copies")
+        )
+        members = (
+            _candidates(sets, percent, save)
+            .join(distinct, "same")
+            .select("doc", "same", "copies", F.struct("root", "blocks", "upper", F.pmod(F.xxhash64("same"), "blocks").cast("int").alias("block")).alias("at"))
+        )
+        texts = docs.select("doc", "text").join(members, "doc").select("same", "copies", "text", "at.*")
+        pairs = texts.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        pairs = pairs.select("root", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "same", "block", "copies", "upper", "text")
+        dealt = pairs.repartition("root", "low", "high").sortWithinPartitions("root", "low", "high")
+        links = save(dealt.mapInArrow(_verify(width, percent), "u long, v long, links long"))
+        groups = connected_components(links.select("u", "v")).withColumnRenamed("node", "same")
+        counts = links.groupBy("u").agg(F.sum("links").alias("links")).withColumnRenamed("u", "same")
+        classes = distinct.join(groups, "same", "left").join(counts, "same", "left").select("same", "copies", "links", F.coalesce("root", "same").alias("root"), "doc_id")
+        smallest = classes.groupBy("root").agg(F.min("doc_id").alias("component_id"))
+        named = classes.join(smallest, "root").select("same", "component_id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
+        rows = sets.select("doc", "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("same")).alias("same")).join(named, "same", "left")
+        result = rows.select("doc", "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"), F.coalesce("n_links", F.lit(0)).alias("n_links"))
+        return saved(result, "ngram-groups")
 
 
 def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:

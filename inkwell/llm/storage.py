@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from inkwell.session import job_folder
 
@@ -22,6 +23,28 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(folder)
 
 
+@contextmanager
+def workspace(spark: SparkSession, name: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Gives a function that saves tables like ``saved``; they are deleted when the block ends.
+
+    Whatever outlives the block must have been written by then.
+    """
+    folder = job_folder(spark, name)
+    made = 0
+
+    def save(df: DataFrame) -> DataFrame:
+        nonlocal made
+        made += 1
+        df.write.parquet(f"{folder}/{made}")
+        return spark.read.schema(df.schema).parquet(f"{folder}/{made}")
+
+    try:
+        yield save
+    finally:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def by_key(batches: Iterable[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:
     """Cut a stream of batches that is sorted by ``keys`` into one table per key.
 
