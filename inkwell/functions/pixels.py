@@ -35,7 +35,7 @@ def reject_reason(
         F.when(px.isNull(), F.lit("null_pixels"))
         .when(lab.isNull(), F.lit("null_label"))
         .when((lab < 0) | (lab > N_CLASSES - 1), F.lit("label_range"))
-        .when(F.size(px) != h * w, F.lit("length_mismatch"))
+        .when(F.size(px) != h.cast("bigint") * w.cast("bigint"), F.lit("length_mismatch"))
         .when(~F.forall(px, _in_byte_range), F.lit("pixel_range"))
         .when((h != IMAGE_HEIGHT) | (w != IMAGE_WIDTH), F.lit("shape"))
     )

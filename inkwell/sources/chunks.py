@@ -68,7 +68,7 @@ def npz_only(files: DataFrame) -> DataFrame:
 def _decode_batches(iterator):
     import pyarrow as pa
 
-    from inkwell.sources.npz import decode_chunk
+    from inkwell.sources.npz import decode_chunk, malformed_images, whole_labels
 
     schema = pa.schema(
         [
@@ -97,9 +97,13 @@ def _decode_batches(iterator):
                 continue
             n, h, w = images.shape
             flat = images.reshape(n, h * w).astype(np.int16)
-            pixels = pa.ListArray.from_arrays(
-                pa.array(np.arange(0, n * h * w + 1, h * w, dtype=np.int32)), pa.array(flat.ravel())
-            )
+            starts = pa.array(np.arange(n + 1, dtype=np.int32) * np.int32(h * w))
+            malformed = malformed_images(contents[i].as_py())
+            if malformed is not None and len(malformed) == n:
+                pixels = pa.ListArray.from_arrays(starts, pa.array(flat.ravel()), mask=pa.array(malformed))
+            else:
+                pixels = pa.ListArray.from_arrays(starts, pa.array(flat.ravel()))
+            whole, unfit = whole_labels(labels)
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array([path] * n, pa.string()),
@@ -107,8 +111,7 @@ def _decode_batches(iterator):
                     pa.array(np.full(n, h, dtype=np.int32)),
                     pa.array(np.full(n, w, dtype=np.int32)),
                     pixels,
-                    pa.array(np.trunc(labels).astype(np.int64).astype(np.int32) if labels.dtype.kind == "f"
-                             else labels.astype(np.int64).astype(np.int32)),
+                    pa.array(whole, mask=unfit),
                     pa.array(ids.astype(np.int64)) if ids is not None else pa.nulls(n, pa.int64()),
                     pa.nulls(n, pa.string()),
                 ],
@@ -224,7 +227,8 @@ def write_npz_chunks_by_folder(rows: DataFrame, full_size: int | None, seconds:
     A group is one chunk, whose row count the caller bounds. Each file is written
     under a temporary name and renamed when complete, so readers never see a partial
     chunk, and a retried task writes the same name again. Images that are not
-    28 x 28 byte values are stored as zeros, flagged false in a ``shape_ok`` array.
+    28 x 28 byte values are stored as zeros, flagged false in a ``shape_ok`` array, and
+    come back without pixels.
     """
     ship_package(rows.sparkSession)
     seconds = int(time.time()) if seconds is None else int(seconds)

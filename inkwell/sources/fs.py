@@ -16,6 +16,11 @@ def exists(spark: SparkSession, folder: str) -> bool:
     return bool(fs.exists(path))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, at = _fs_path(spark, path)
+    return bool(fs.exists(at)) and bool(fs.getFileStatus(at).isDirectory())
+
+
 def batch_ids(spark: SparkSession, folder: str) -> list[int]:
     """Ids of the ``batch_id=N`` sub-folders of ``folder``, ascending; empty when it is absent.
 

@@ -11,6 +11,7 @@ inflated whole, one task per file.
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -38,7 +39,7 @@ def _int32(content: str, offset: int) -> Column:
     c = F.col(content)
     return F.when(
         F.length(c) >= offset + 4,
-        F.conv(F.hex(F.substring(c, offset + 1, 4)), 16, 10).cast("bigint"),
+        F.pmod(F.conv(F.hex(F.substring(c, offset + 1, 4)), 16, 10).cast("bigint") + 2**31, F.lit(2**32)) - 2**31,
     )
 
 
@@ -113,6 +114,9 @@ def headers(files: DataFrame) -> DataFrame:
 
 
 def _paired(h: DataFrame) -> DataFrame:
+    """Image and label file of each set; of several files for one part, a sound one, then a plain one."""
+    choice = W.partitionBy("set", "kind").orderBy(F.desc("self_ok"), "gz", "path")
+    h = h.where(F.col("set").isNotNull()).withColumn("choice", F.row_number().over(choice)).where("choice = 1")
     img = h.filter(F.col("kind") == "images").select(
         "set", F.col("path").alias("img_path"), F.col("self_ok").alias("img_ok"),
         F.col("declared_count").alias("img_count"), "rows", "cols", F.col("content").alias("img"),

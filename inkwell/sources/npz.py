@@ -65,6 +65,22 @@ def decode_chunk(content: bytes | None):
     return images, labels, ids, None
 
 
+def malformed_images(content: bytes) -> np.ndarray | None:
+    """Which images the writer marked as stand-ins for malformed ones; None if it marked none."""
+    with np.load(io.BytesIO(content), allow_pickle=False) as arrays:
+        if "shape_ok" not in arrays.files:
+            return None
+        marks = arrays["shape_ok"]
+    return ~marks if marks.dtype == bool and marks.ndim == 1 and not marks.all() else None
+
+
+def whole_labels(labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Labels as 32-bit integers, fractions cut off, and which of them do not fit."""
+    with np.errstate(invalid="ignore"):
+        bad = ~((labels > -(2**31) - 1) & (labels < 2**31))
+    return np.where(bad, 0, labels).astype(np.int64).astype(np.int32), bad
+
+
 def encode_chunk(
     images: np.ndarray, labels: np.ndarray, ids: np.ndarray | None = None, shape_ok: np.ndarray | None = None
 ) -> bytes:
