@@ -67,7 +67,7 @@ def codewords(languages: int) -> np.ndarray:
     """Codewords of -1 and 1: every split of up to five languages, else the farthest apart of random codes."""
     if languages <= 5:
         bits = [b for b in itertools.product((-1, 1), repeat=languages) if b[:1] == (1,) and -1 in b]
-        return np.array(bits).reshape(-1, languages).T
+        return np.array(bits).reshape(len(bits), languages).T
     rng = np.random.default_rng(7)
     half = np.where(np.arange(languages) % 2, 1, -1)
     width = 10 * int(np.ceil(np.log2(languages)))
