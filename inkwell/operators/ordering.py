@@ -1,10 +1,8 @@
 """Order-based operators without a global sort: prefixes, ranks, batches and shards.
 
 A window with no partition key, or a large ``limit``, runs in one task. Ranks here are
-computed instead by cutting the key range into buckets at approximate quantiles,
-counting each bucket, and adding the bucket's offset to a rank taken inside it.
-Only the bucket boundaries and counts, whose size is the bucket count, reach the
-driver or get broadcast.
+computed instead by range-partitioning the rows, counting each range, and adding the
+range's offset to a rank taken inside it.
 """
 
 from __future__ import annotations
@@ -14,38 +12,34 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from inkwell.operators.samples import drop_invalid_samples
+from inkwell.session import job_folder
 
 
-def _bucket_of(value: Column, bounds: list) -> Column:
-    if not bounds:
-        return F.lit(0)
-    arr = F.array(*[F.lit(b) for b in bounds])
-    return F.size(F.filter(arr, lambda b: b < value))
+def in_ranges(rows: DataFrame, order: tuple[str, ...], n: int | None = None, folder: str | None = None) -> DataFrame:
+    """``rows`` cut into consecutive ranges of ``order``, with the range's number as ``_bucket``.
 
-
-def default_buckets(df: DataFrame) -> int:
-    return max(1, 4 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    Spark draws the bounds from a sample of the rows, so a value that many rows hold gets
+    ranges in proportion. The result is written once, to ``folder`` or a new one: counting
+    and ranking then see the same ranges, also after an executor is lost.
+    """
+    spark = rows.sparkSession
+    folder = folder or job_folder(spark, "ranges")
+    split = rows.repartitionByRange(*([n] if n else []), *order).withColumn("_bucket", F.spark_partition_id())
+    split.write.parquet(folder)
+    return spark.read.schema(split.schema).parquet(folder)
 
 
 def dense_ordinal(keys: DataFrame, key: str, n_buckets: int | None = None, name: str = "rank") -> DataFrame:
     """0-based rank of each distinct ``key`` value in ascending order.
 
-    ``keys`` may repeat a value; each distinct value gets one row. Work is spread over
-    ``n_buckets`` range buckets, each ranked by its own task.
+    ``keys`` may repeat a value; each distinct value gets one row. Every range of values
+    is ranked by its own task.
     """
-    n_buckets = n_buckets or default_buckets(keys)
-    ids = keys.select(key).filter(F.col(key).isNotNull())
-    probs = [i / n_buckets for i in range(1, n_buckets)]
-    bounds = sorted(set(ids.approxQuantile(key, probs, 0.001))) if probs else []
-    bounds = [int(b) if isinstance(b, float) and b.is_integer() else b for b in bounds]
-    distinct = ids.select(_bucket_of(F.col(key), bounds).alias("_bucket"), key).distinct()
+    distinct = in_ranges(keys.select(key).filter(F.col(key).isNotNull()).distinct(), (key,), n_buckets)
     counts = distinct.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    # One row per bucket: the offset is a running total over a table of n_buckets rows,
-    # small enough to broadcast whatever the data size.
-    offsets = counts.select(
-        "_bucket",
-        (F.sum("_n").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1))).alias("_offset"),
-    ).fillna(0, subset=["_offset"])
+    # One row per shuffle partition, small enough for one window and a broadcast.
+    before = F.sum("_n").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1))
+    offsets = counts.select("_bucket", F.coalesce(before, F.lit(0)).alias("_offset"))
     local = F.row_number().over(Window.partitionBy("_bucket").orderBy(key)) - 1
     return (
         distinct.withColumn("_local", local)
@@ -132,27 +126,18 @@ def positions_in_group(
     key: str,
     order: tuple[str, ...],
     start: DataFrame | None = None,
-    n_buckets: int = 32,
+    n_buckets: int | None = None,
+    folder: str | None = None,
 ) -> DataFrame:
     """``rows`` with ``position``: the 0-based place of each row in its ``key`` group, sorted by ``order``.
 
-    ``order[0]`` must be a timestamp or a number. Each group's range of it is cut at
-    approximate quantiles into up to ``n_buckets`` buckets, so a group holding a third
-    of all rows is ranked by many tasks; ties on ``order[0]`` always share a bucket.
-    Bucket offsets are running totals over a table with one row per (group, bucket).
-    ``start`` (``key``, ``seen``) shifts each group's positions, to continue a count.
+    Rows are cut into ranges of (key, order), so a group holding a third of all rows is
+    ranked by a third of the tasks. A range's offset is the running total of its group's
+    earlier ranges. ``start`` (``key``, ``seen``) shifts each group's positions, to
+    continue a count. ``folder`` names where the ranges are written (see ``in_ranges``).
     """
-    first = order[0]
-    value = F.unix_micros(F.col(first)) if isinstance(rows.schema[first].dataType, T.TimestampType) else F.col(first)
-    probs = [i / n_buckets for i in range(1, n_buckets)]
-    with_v = rows.withColumn("_v", value.cast("bigint"))
-    bounds = with_v.groupBy(key).agg(
-        F.array_sort(F.array_distinct(F.percentile_approx("_v", probs, 10000))).alias("_bounds")
-    )
-    bucketed = with_v.join(bounds, key).withColumn(
-        "_bucket", F.size(F.filter("_bounds", lambda b: b < F.col("_v")))
-    ).drop("_bounds")
-    counts = bucketed.groupBy(key, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    ranged = in_ranges(rows, (key, *order), n_buckets, folder)
+    counts = ranged.groupBy(key, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
     running = Window.partitionBy(key).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(key, "_bucket", F.coalesce(F.sum("_n").over(running), F.lit(0)).alias("_offset"))
     if start is not None:
@@ -161,19 +146,42 @@ def positions_in_group(
         )
     local = F.row_number().over(Window.partitionBy(key, "_bucket").orderBy(*order)) - 1
     return (
-        bucketed.withColumn("_local", local)
+        ranged.withColumn("_local", local)
         .join(offsets, [key, "_bucket"])
         .withColumn("position", (F.col("_offset") + F.col("_local")).cast("bigint"))
-        .drop("_v", "_bucket", "_local", "_offset")
+        .drop("_bucket", "_local", "_offset")
+    )
+
+
+def shard_balance(rows: DataFrame, runs: DataFrame) -> DataFrame:
+    """Rows of each run's shards ``sample_id mod n_shards``, empty ones included, and their spread.
+
+    The rows are read once: each is counted under every shard count that some run has.
+    """
+    runs = runs.filter("n_shards >= 1").select("run_id", "n_shards").distinct()
+    settings = runs.select("n_shards").distinct()
+    ks = F.array(*[F.lit(r[0]) for r in settings.collect()]).cast("array<int>")
+    counts = (
+        rows.select("sample_id", F.explode(ks).alias("n_shards"))
+        .groupBy("n_shards", F.pmod("sample_id", "n_shards").cast("int").alias("shard"))
+        .agg(F.count(F.lit(1)).alias("n_rows"))
+    )
+    every = settings.select("n_shards", F.explode(F.sequence(F.lit(0), F.col("n_shards") - 1)).alias("shard"))
+    one = Window.partitionBy("n_shards")
+    sizes = every.join(counts, ["n_shards", "shard"], "left").fillna(0, subset=["n_rows"]).select(
+        "*", F.min("n_rows").over(one).alias("smallest"), F.max("n_rows").over(one).alias("largest")
+    )
+    return runs.join(sizes, "n_shards").select(
+        "run_id", "shard", "n_rows", "smallest", "largest", (F.col("largest") - F.col("smallest")).alias("spread")
     )
 
 
 def count_windows(
     rows: DataFrame, n: int, key: str = "source_id", order: tuple[str, ...] = ("received_at", "sample_id"),
-    start: DataFrame | None = None,
+    start: DataFrame | None = None, folder: str | None = None,
 ) -> DataFrame:
     """``rows`` with ``chunk_no`` and ``row_in_chunk``: consecutive windows of ``n`` per key, in order."""
-    placed = positions_in_group(rows, key, order, start)
+    placed = positions_in_group(rows, key, order, start, folder=folder)
     return placed.withColumn("chunk_no", (F.col("position") / n).cast("int")).withColumn(
         "row_in_chunk", (F.col("position") % n).cast("int")
     ).drop("position")

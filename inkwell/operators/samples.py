@@ -137,14 +137,19 @@ def _whole():
 
 
 def pixel_moments(samples: DataFrame) -> DataFrame:
-    """Mean and population deviation of scaled pixel values over valid distinct samples."""
-    per_sample = valid_distinct_samples(samples, ["sample_id", "pixels"]).select(
+    """Mean and population deviation of scaled pixel values over valid distinct samples.
+
+    Each image is reduced to its sums before repeats are removed, so no pixels are shuffled.
+    """
+    sums = drop_invalid_samples(samples).select(
+        "sample_id",
         F.size("pixels").cast("bigint").alias("n"),
         F.aggregate("pixels", F.lit(0.0), lambda acc, p: acc + p / F.lit(255.0)).alias("s1"),
         F.aggregate("pixels", F.lit(0.0), lambda acc, p: acc + (p / F.lit(255.0)) * (p / F.lit(255.0))).alias(
             "s2"
         ),
     )
+    per_sample = one_per_sample(sums, sums.columns)
     agg = per_sample.agg(
         F.count(F.lit(1)).alias("n_samples"),
         F.coalesce(F.sum("n"), F.lit(0).cast("bigint")).alias("n_pixels"),
@@ -164,12 +169,13 @@ def pixel_moments(samples: DataFrame) -> DataFrame:
 def duplicate_images(samples: DataFrame) -> DataFrame:
     """Groups of two or more valid samples whose pictures are equal value for value.
 
-    The grouping key leads with a 64-bit hash of the picture so the shuffle spreads
-    groups evenly; the picture itself stays in the key, so equality is exact.
+    Pictures are compared by the SHA-256 digest of their values, so no pixels are shuffled.
     """
-    distinct = valid_distinct_samples(samples, ["sample_id", "pixels", "label"])
+    digest = F.sha2(F.array_join("pixels", ",").cast("binary"), 256)
+    pictures = drop_invalid_samples(samples).select("sample_id", digest.alias("picture"), "label")
     return (
-        distinct.groupBy(F.xxhash64("pixels").alias("fingerprint"), "pixels")
+        one_per_sample(pictures, pictures.columns)
+        .groupBy("picture")
         .agg(
             F.count(F.lit(1)).alias("n_samples"),
             F.min("sample_id").alias("group_id"),
@@ -203,9 +209,9 @@ def approx_distinct_images(samples: DataFrame, rsd: float = 0.01) -> DataFrame:
 def approx_ink_quantiles(samples: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Approximate 10th, 50th and 90th percentiles of total ink per class."""
     q = F.percentile_approx("ink", [0.1, 0.5, 0.9], accuracy)
+    inks = drop_invalid_samples(samples).select("sample_id", "label", ink("pixels").alias("ink"))
     return (
-        valid_distinct_samples(samples, ["sample_id", "pixels", "label"])
-        .select("label", ink("pixels").alias("ink"))
+        one_per_sample(inks, inks.columns)
         .groupBy("label")
         .agg(F.count(F.lit(1)).alias("n_samples"), q.alias("q"))
         .select(

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from inkwell.operators import scoring as S
 from inkwell.operators import weights as W
+from inkwell.operators.samples import drop_invalid_samples
 from inkwell.session import job_folder
 from inkwell.tables import load
 
@@ -151,6 +152,29 @@ def evaluate_saved_model(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(metrics_path)
 
 
+def stored_final_model(spark: SparkSession, folder: str, run_id: int) -> S.LoadedModel | None:
+    """A run's final model, or None when its weights do not fit its spec."""
+    _, weights, runs, specs = _inputs(spark, folder)
+    blocks = W.final_models(weights.filter(F.col("run_id") == run_id)).select("run_id", "round", "name", "block", "values")
+    groups = S.gather_models(blocks, S.checked_models(blocks, runs, specs), S.load_specs(specs))
+    return groups[0][0] if groups and groups[0] else None
+
+
+def classify_unlabelled(spark: SparkSession, folder: str) -> DataFrame:
+    """Classes for sound images that came without a usable label, by the most accurate stored model.
+
+    Copies of one arrival count once; a later resend keeps its own row.
+    """
+    best = evaluate_saved_model(spark, folder).filter("loss is not null").orderBy(F.desc("accuracy"), F.desc("run_id")).first()
+    if best is None:
+        return spark.createDataFrame([], "sample_id bigint, received_at timestamp, run_id bigint, logits array<float>, prediction int")
+    unlabelled = load(spark, folder, "image_samples").filter("label is null or label not between 0 and 9")
+    sound = drop_invalid_samples(unlabelled.withColumn("label", F.lit(0)))
+    images = sound.select("sample_id", "received_at", "pixels").dropDuplicates(["sample_id", "received_at"])
+    scored = S.with_prediction(S.append_logits(images, stored_final_model(spark, folder, best["run_id"])))
+    return scored.select("sample_id", "received_at", F.lit(best["run_id"]).cast("bigint").alias("run_id"), "logits", "prediction")
+
+
 def _round_history(spark: SparkSession, folder: str) -> DataFrame:
     images, weights, runs, specs = _inputs(spark, folder)
     models = W.round_models(weights).persist()

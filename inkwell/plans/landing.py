@@ -127,6 +127,14 @@ def write_chunks(spark: SparkSession, folder: str) -> DataFrame:
     ).select(F.col("chunk_id").cast("int").alias("chunk_id"), "n_rows", "first_sample_id", "last_sample_id", "label_sum", "pixel_sum")
 
 
+# SQL statement of the Parquet chunks of the evaluation images.
+HOLDOUT_CHUNKS_SQL = """
+WITH r AS (SELECT *, dense_rank() OVER (ORDER BY sample_id) - 1 AS k FROM holdout_images)
+SELECT CAST(k // 500 AS INTEGER) AS chunk_id, count(*) AS n_rows, min(sample_id) AS first_sample_id,
+  max(sample_id) AS last_sample_id, sum(label) AS label_sum, sum(list_sum(pixels)) AS pixel_sum
+FROM r GROUP BY 1
+"""
+
 # SQL statement of the counter gaps, over the chunk_files table as a view.
 CHUNK_COUNTER_GAPS_SQL = r"""
 WITH f AS (

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from inkwell.operators import ordering, samples
+from inkwell.session import job_folder
 from inkwell.tables import load
 
 SHARDS = 12  # shard count of the reference training run
@@ -32,8 +33,10 @@ def validation_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def prepare_samples(spark: SparkSession, folder: str) -> DataFrame:
-    """The training table: every valid row with pixels scaled to [0, 1] and standardised into float features."""
-    return samples.prepare_samples(_samples(spark, folder))
+    """Write the training table and read it back: every valid row with standardised float features."""
+    target = job_folder(spark, "prepared")
+    samples.prepare_samples(_samples(spark, folder)).write.parquet(target)
+    return spark.read.parquet(target)
 
 
 def scale_pixels(spark: SparkSession, folder: str) -> DataFrame:
@@ -107,6 +110,11 @@ def shard_sizes(spark: SparkSession, folder: str) -> DataFrame:
     return ordering.shard_sizes(valid.select(ordering.shard_of("sample_id", SHARDS).alias("shard")), SHARDS)
 
 
+def shard_balance_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid rows per shard of every training run, and how far the largest and smallest shard are apart."""
+    valid = samples.drop_invalid_samples(_samples(spark, folder))
+    return ordering.shard_balance(valid, load(spark, folder, "training_runs"))
+
 
 def sender_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Per sender and day: rows, reject share per reason, and the share that arrived late."""
@@ -228,6 +236,19 @@ SELECT CAST(s.range AS INTEGER) AS shard, count(v.shard) AS n_rows, (SELECT coun
 FROM range(12) s LEFT JOIN v ON v.shard = s.range GROUP BY s.range
 """
 
+SHARD_BALANCE_SQL = f"""
+WITH v AS (SELECT sample_id FROM image_samples WHERE ({REJECT_REASON_SQL}) IS NULL),
+r AS (SELECT DISTINCT run_id, n_shards FROM training_runs WHERE n_shards >= 1),
+g AS (SELECT run_id, n_shards, CAST(unnest(range(n_shards)) AS INTEGER) AS shard FROM r),
+c AS (
+  SELECT k.n_shards, ((sample_id % k.n_shards) + k.n_shards) % k.n_shards AS shard, count(*) AS n
+  FROM v, (SELECT DISTINCT n_shards FROM r) k GROUP BY ALL
+), s AS (SELECT g.run_id, g.shard, coalesce(c.n, 0) AS n_rows FROM g LEFT JOIN c ON c.n_shards = g.n_shards AND c.shard = g.shard)
+SELECT run_id, shard, n_rows, min(n_rows) OVER w AS smallest, max(n_rows) OVER w AS largest,
+  max(n_rows) OVER w - min(n_rows) OVER w AS spread
+FROM s WINDOW w AS (PARTITION BY run_id)
+"""
+
 SENDER_QUALITY_SQL = f"""
 SELECT source_id, CAST(received_at AS DATE) AS day, count(*) AS n_rows,
   avg(CASE WHEN epoch_us(received_at) - epoch_us(sent_at) > 3600000000 THEN 1 ELSE 0 END) AS late_share,

@@ -13,9 +13,10 @@ from inkwell.functions.network import ModelSpec, zero_params
 from inkwell.operators import samples as S
 from inkwell.operators import training as TR
 from inkwell.operators import weights as W
-from inkwell.operators.scoring import LoadedModel, load_specs, run_metrics, score_with
+from inkwell.operators.scoring import LoadedModel, append_logits, load_specs, run_metrics, score_with, with_prediction
 from inkwell.session import job_folder
 from inkwell.sources import chunks as C
+from inkwell.sources.fs import batch_ids, exists
 from inkwell.tables import load
 
 LEARNING_RATE = 0.0005
@@ -56,11 +57,24 @@ def _params_frame(spark: SparkSession, models: dict, keys: list[str], key_types:
 
 
 def save_trained_model(spark: SparkSession, params: dict, spec: ModelSpec, specs: DataFrame, target: str) -> None:
-    """Write a model as a weights table, with its spec beside it."""
-    spark.createDataFrame(TR.weights_rows(params, spec), TR.WEIGHTS_SCHEMA).write.mode("overwrite").parquet(
-        f"{target}/weights"
-    )
-    specs.filter(F.col("spec_id") == spec.spec_id).write.mode("overwrite").parquet(f"{target}/spec")
+    """Write a model's weights table and spec as the newest version under ``target``.
+
+    Earlier versions stay. The spec is written last, so a version that has one is whole.
+    """
+    at = f"{target}/version={max(batch_ids(spark, target, 'version='), default=0) + 1}"
+    spark.createDataFrame(TR.weights_rows(params, spec), TR.WEIGHTS_SCHEMA).write.parquet(f"{at}/weights")
+    specs.filter(F.col("spec_id") == spec.spec_id).limit(1).write.parquet(f"{at}/spec")
+
+
+def load_trained_model(spark: SparkSession, target: str) -> LoadedModel:
+    """The newest whole model saved under ``target``, ready for scoring."""
+    for version in reversed(batch_ids(spark, target, "version=")):
+        at = f"{target}/version={version}"
+        if exists(spark, f"{at}/spec/_SUCCESS"):
+            spec = ModelSpec.from_row(spark.read.parquet(f"{at}/spec").first())
+            params = _blocks_to_params(spark.read.parquet(f"{at}/weights").collect(), spec)
+            return LoadedModel(0, 0, spec, {n: v.astype(np.float32) for n, v in params.items()})
+    raise FileNotFoundError(f"no saved model under {target}")
 
 
 def _history_frame(spark: SparkSession, history) -> DataFrame:
@@ -98,18 +112,43 @@ def train_dense_rounds(spark: SparkSession, folder: str) -> DataFrame:
     return _params_frame(spark, models, ["round"], "round int")
 
 
-def fit(spark: SparkSession, folder: str) -> DataFrame:
-    """Train the default classifier for five rounds on four shards; report holdout loss and accuracy."""
+def _fit_default(spark: SparkSession, folder: str, target: str, holdout: DataFrame | None = None):
+    """Train the default classifier and save it under ``target``; returns its spec, weights and history."""
     specs = load(spark, folder, "model_specs")
     spec = spec_named(specs, "default")
     rows = TR.shard_rows(valid_rows(spark, folder), FIT_SHARDS)
-    holdout = load(spark, folder, "holdout_images")
     try:
         w, history = TR.fit(rows, spec, FIT_SHARDS, FIT_ROUNDS, 1, LEARNING_RATE, SEED, eval_images=holdout)
     finally:
         rows.unpersist()
-    save_trained_model(spark, w, spec, specs, job_folder(spark, "fit-model"))
-    return _history_frame(spark, history)
+    save_trained_model(spark, w, spec, specs, target)
+    return spec, w, history
+
+
+def fit(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Train the default classifier for five rounds on four shards; report holdout loss and accuracy.
+
+    The last round's model is saved under ``target``, from where ``load_trained_model`` reads it.
+    """
+    target = target or job_folder(spark, "fit-model")
+    return _history_frame(spark, _fit_default(spark, folder, target, load(spark, folder, "holdout_images"))[2])
+
+
+def train_save_load_score(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Train and save the default classifier, load it from its path and classify the evaluation images.
+
+    ``max_difference`` compares the logits with those of the model as it was before saving.
+    """
+    target = target or job_folder(spark, "trained-model")
+    spec, w, _ = _fit_default(spark, folder, target)
+    trained = LoadedModel(0, 0, spec, {n: v.astype(np.float32) for n, v in w.items()})
+    images = load(spark, folder, "holdout_images").select("sample_id", F.col("label").cast("int").alias("label"), "pixels")
+    before = append_logits(images, trained).withColumnRenamed("logits", "_before")
+    both = append_logits(before, load_trained_model(spark, target))
+    apart = F.array_max(F.zip_with("logits", "_before", lambda a, b: F.abs(a.cast("double") - b.cast("double"))))
+    return with_prediction(both.withColumn("max_difference", apart)).select(
+        "sample_id", "label", "logits", "prediction", "max_difference"
+    )
 
 
 def training_rows_from_landing(files: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from inkwell.session import ship_package
+from inkwell.sources.fs import exists, qualified
 
 CHUNK_NAME = r"^chunk_(\d+)_(final_)?(\d+)\.npz$"
 
@@ -46,8 +47,6 @@ def landing_files(spark: SparkSession, folder: str, recursive: bool = True) -> D
 
     A missing folder reads as no files.
     """
-    from inkwell.sources.fs import exists
-
     schema = "path string, modification_time timestamp, length bigint, content binary"
     if not exists(spark, folder):
         return spark.createDataFrame([], schema)
@@ -206,6 +205,15 @@ def _chunk_name(counter: int, final: bool, seconds: int) -> str:
     return f"chunk_{counter:04d}_{'final_' if final else ''}{seconds}.npz"
 
 
+def _file_system(uri: str):
+    """The Arrow file system of a qualified path, and the path inside it."""
+    import pyarrow.fs as pafs
+
+    if uri.startswith("file:"):
+        return pafs.LocalFileSystem(), "/" + uri[5:].lstrip("/")
+    return pafs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+
+
 def write_npz_chunks(
     samples: DataFrame, target: str, chunk_col: str = "chunk_no", seconds: int | None = None, short_final: int | None = None
 ) -> DataFrame:
@@ -216,7 +224,7 @@ def write_npz_chunks(
     last one) is named final. Returns one row per written file.
     """
     keyed = samples.select(
-        F.lit(target).alias("folder"), F.col(chunk_col).alias("chunk_no"), "pos", "sample_id", "pixels", "label"
+        F.lit(qualified(samples.sparkSession, target)).alias("folder"), F.col(chunk_col).alias("chunk_no"), "pos", "sample_id", "pixels", "label"
     )
     return write_npz_chunks_by_folder(keyed, short_final, seconds)
 
@@ -224,6 +232,7 @@ def write_npz_chunks(
 def write_npz_chunks_by_folder(rows: DataFrame, full_size: int | None, seconds: int | None = None) -> DataFrame:
     """Write each (folder, chunk_no) group of rows as one chunk file in that folder.
 
+    Folders are qualified paths, so that tasks write where Spark reads.
     A group is one chunk, whose row count the caller bounds. Each file is written
     under a temporary name and renamed when complete, so readers never see a partial
     chunk, and a retried task writes the same name again. Images that are not
@@ -234,41 +243,43 @@ def write_npz_chunks_by_folder(rows: DataFrame, full_size: int | None, seconds:
     seconds = int(time.time()) if seconds is None else int(seconds)
     out_schema = "folder string, counter int, path string, n_rows int"
 
-    def write_group(key, pdf):
+    def write_group(key, rows):
         import uuid
 
-        import pandas as pd
-        import pyarrow.fs as pafs
+        import pyarrow as pa
+        import pyarrow.compute as pc
 
         from inkwell.sources.npz import encode_chunk
 
-        folder, counter = str(key[0]), int(key[1])
-        pdf = pdf.sort_values("pos")
-        n = len(pdf)
+        folder, counter = key[0].as_py(), key[1].as_py()
+        rows = rows.sort_by("pos")
+        n = rows.num_rows
+        pixels = rows.column("pixels").combine_chunks()
+        length = pc.fill_null(pc.list_value_length(pixels), 0).to_numpy(zero_copy_only=False)
+        flat = pc.fill_null(pixels.flatten(), -1).to_numpy(zero_copy_only=False)
+        whole = np.flatnonzero(length == 784)
+        values = flat[(np.cumsum(length) - length)[whole, None] + np.arange(784)]
+        sound = ((values >= 0) & (values <= 255)).all(axis=1)
         images = np.zeros((n, 28, 28), dtype=np.uint8)
+        images[whole[sound]] = values[sound].reshape(-1, 28, 28)
         ok = np.zeros(n, dtype=bool)
-        for i, p in enumerate(pdf["pixels"]):
-            a = np.asarray(p if p is not None else [], dtype=np.int64)
-            if a.size == 784 and a.min() >= 0 and a.max() <= 255:
-                images[i] = a.reshape(28, 28)
-                ok[i] = True
-        final = full_size is not None and n < full_size
-        name = _chunk_name(counter, final, seconds)
-        if "://" in folder:
-            fs, base = pafs.FileSystem.from_uri(folder)
-        else:
-            fs, base = pafs.LocalFileSystem(), folder
+        ok[whole[sound]] = True
+        labels = pc.fill_null(rows.column("label"), -1).to_numpy()
+        name = _chunk_name(counter, full_size is not None and n < full_size, seconds)
+        fs, base = _file_system(folder)
         fs.create_dir(base, recursive=True)
         tmp = f"{base}/.{name}.{uuid.uuid4().hex}.tmp"
         with fs.open_output_stream(tmp) as f:
-            f.write(encode_chunk(images, pdf["label"].fillna(-1).to_numpy(), pdf["sample_id"].to_numpy(), ok))
+            f.write(encode_chunk(images, labels, rows.column("sample_id").to_numpy(), ok))
         fs.move(tmp, f"{base}/{name}")
-        return pd.DataFrame({"folder": [folder], "counter": [counter], "path": [f"{folder}/{name}"], "n_rows": [n]})
+        return pa.table(
+            {"folder": [folder], "counter": pa.array([counter], pa.int32()), "path": [f"{folder}/{name}"], "n_rows": pa.array([n], pa.int32())}
+        )
 
     return (
         rows.select("folder", F.col("chunk_no").cast("int").alias("chunk_no"), "pos", "sample_id", "pixels", "label")
         .groupBy("folder", "chunk_no")
-        .applyInPandas(write_group, out_schema)
+        .applyInArrow(write_group, out_schema)
     )
 
 

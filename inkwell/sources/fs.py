@@ -21,8 +21,20 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(at)) and bool(fs.getFileStatus(at).isDirectory())
 
 
-def batch_ids(spark: SparkSession, folder: str) -> list[int]:
-    """Ids of the ``batch_id=N`` sub-folders of ``folder``, ascending; empty when it is absent.
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with the scheme and host of the file system in which Spark looks for it."""
+    fs, at = _fs_path(spark, path)
+    return fs.makeQualified(at).toString()
+
+
+def delete_own(spark: SparkSession, folder: str) -> None:
+    """Delete a folder that the calling job made itself in this run."""
+    fs, at = _fs_path(spark, folder)
+    fs.delete(at, True)
+
+
+def batch_ids(spark: SparkSession, folder: str, prefix: str = "batch_id=") -> list[int]:
+    """Numbers of the sub-folders ``<prefix>N`` of ``folder``, ascending; empty when it is absent.
 
     Only the folder listing is read, so finding the newest batch costs the same however
     many batches were written.
@@ -33,9 +45,9 @@ def batch_ids(spark: SparkSession, folder: str) -> list[int]:
     out = []
     for status in fs.listStatus(path):
         name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("batch_id="):
+        if status.isDirectory() and name.startswith(prefix):
             try:
-                out.append(int(name.split("=", 1)[1]))
+                out.append(int(name[len(prefix):]))
             except ValueError:
                 continue
     return sorted(out)

@@ -2,7 +2,7 @@
 
 Count windows keep one counter per sender in a small table written under each
 micro-batch's id, and rank a batch's rows with JVM window functions over
-(sender, time bucket), so a sender with a third of the rows is still split over many
+(sender, arrival range), so a sender with a third of the rows is still split over many
 tasks. Exactly-once delivery keeps the delivered ids in Spark's deduplication state
 and live counters in its aggregation state, both checkpointed, so a restart resumes
 them instead of starting over.
@@ -16,13 +16,14 @@ from pyspark.sql import functions as F
 
 from inkwell.functions.pixels import reject_reason
 from inkwell.operators import ordering as O
+from inkwell.session import job_folder
 from inkwell.sources import chunks as C
+from inkwell.sources.fs import batch_ids, delete_own, exists, qualified
 from inkwell.streaming.ingest import batch_path, run_until_done
 
 WINDOW = 1000
 
 
-
 def count_window_batches(stream: DataFrame, out: str, checkpoint: str, n: int = WINDOW, key: str = "source_id") -> str:
     """Tag every arriving row with its per-``key`` window of ``n`` and position, batch by batch.
 
@@ -39,10 +40,12 @@ def count_window_batches(stream: DataFrame, out: str, checkpoint: str, n: int =
         before = _counters_before(spark, counters, batch_id, key)
         # The ranking reads the batch three times; keep it rather than recompute it.
         kept = batch.persist()
+        ranges = job_folder(spark, "ranges")
         try:
-            O.count_windows(kept, n, key, start=before).write.mode("overwrite").parquet(batch_path(rows_dir, batch_id))
+            O.count_windows(kept, n, key, start=before, folder=ranges).write.mode("overwrite").parquet(batch_path(rows_dir, batch_id))
         finally:
             kept.unpersist()
+            delete_own(spark, ranges)
         _write_counters_after(spark, before, batch_path(rows_dir, batch_id), batch_path(counters, batch_id), key, batch_id, n)
 
     run_until_done(stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint))
@@ -139,8 +142,6 @@ def _latest_counters(spark, counters: str, below: int | None = None, key: str =
     One row per key: ``seen``, the rows counted so far, and ``open_since``, the batch in
     which the key's unfinished window began (null when its last window is full).
     """
-    from inkwell.sources.fs import batch_ids
-
     empty = spark.createDataFrame([], f"{key} string, seen bigint, open_since bigint")
     ids = [i for i in batch_ids(spark, counters) if below is None or i < below]
     if not ids:
@@ -196,14 +197,14 @@ def receive_to_chunk_files(stream: DataFrame, target: str, staging: str, checkpo
         spark = batch.sparkSession
         before = _counters_before(spark, counters, batch_id)
         rows = batch.select("sample_id", "source_id", "received_at", "pixels", "label").persist()
-        tagged = None
+        tagged, ranges = None, job_folder(spark, "ranges")
         try:
             added = rows.groupBy("source_id").agg(F.count(F.lit(1)).alias("added"))
             _write_counters(before, added, batch_path(counters, batch_id), "source_id", batch_id, n)
             after = spark.read.parquet(batch_path(counters, batch_id)).select("source_id", F.col("seen").alias("_seen"))
             done = (F.col("chunk_no") + 1) * n <= F.col("_seen")
             tagged = (
-                O.count_windows(rows, n, start=before)
+                O.count_windows(rows, n, start=before, folder=ranges)
                 .join(after, "source_id")
                 .withColumn("_done", done)
                 .drop("_seen")
@@ -233,6 +234,7 @@ def receive_to_chunk_files(stream: DataFrame, target: str, staging: str, checkpo
             if tagged is not None:
                 tagged.unpersist()
             rows.unpersist()
+            delete_own(spark, ranges)
 
     run_until_done(stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint))
 
@@ -255,7 +257,7 @@ def _staged_rows(spark, rows_dir: str) -> DataFrame:
 def write_windows(rows: DataFrame, target: str, n: int) -> None:
     """Write each (sender, window) as a chunk file under a folder named for the sender."""
     keyed = rows.select(
-        F.concat_ws("/", F.lit(target), sender_folder(F.col("source_id"))).alias("folder"),
+        F.concat_ws("/", F.lit(qualified(rows.sparkSession, target)), sender_folder(F.col("source_id"))).alias("folder"),
         "chunk_no",
         F.col("row_in_chunk").alias("pos"),
         "sample_id",
@@ -265,6 +267,18 @@ def write_windows(rows: DataFrame, target: str, n: int) -> None:
     C.write_npz_chunks_by_folder(keyed, n, seconds=0).count()
 
 
+def receiver_files(spark, target: str) -> DataFrame:
+    """The receiver's chunk files as they stand.
+
+    When more rows arrive after a flush, a window that was flushed short may fill up. Its
+    full chunk then replaces the short one, which stays in the folder but is left out here.
+    """
+    files = C.landing_files(spark, target)
+    tail = F.col("path").contains("_final_")
+    full = files.filter(~tail).select(F.col("path").alias("_full"))
+    return files.join(full, F.when(tail, F.regexp_replace("path", r"_final_(\d+\.npz)$", "_$1")) == F.col("_full"), "left_anti")
+
+
 def receiver_senders(spark, staging: str) -> DataFrame:
     """Every sender the receiver has counted, with its rows so far, from the newest counters."""
     return _latest_counters(spark, f"{staging}/_counters").select("source_id", "seen")
@@ -272,8 +286,6 @@ def receiver_senders(spark, staging: str) -> DataFrame:
 
 def flush_tails(spark, target: str, staging: str, n: int) -> None:
     """At end of input, write every sender's last window that never filled."""
-    from inkwell.sources.fs import exists
-
     if not exists(spark, f"{staging}/rows"):
         return
     # The unfinished windows are known from the newest counters: the window after the

@@ -28,8 +28,10 @@ CASES = {
     "model_completeness": (models.model_completeness, models.MODEL_COMPLETENESS_SQL),
     "round_weight_change": (models.round_weight_change, models.ROUND_WEIGHT_CHANGE_SQL),
     "shard_divergence": (models.shard_divergence, models.SHARD_DIVERGENCE_SQL),
+    "write_chunks": (landing.write_chunks, landing.HOLDOUT_CHUNKS_SQL),
     "chunk_counter_gaps": (landing.chunk_counter_gaps, landing.CHUNK_COUNTER_GAPS_SQL),
     "train_shards": (training.train_shards, training.FIRST_DENSE_STEP_SQL),
+    "shard_balance_report": (profiling.shard_balance_report, profiling.SHARD_BALANCE_SQL),
     "sender_quality": (profiling.sender_quality, profiling.SENDER_QUALITY_SQL),
     "daily_label_share": (profiling.daily_label_share, profiling.DAILY_LABEL_SHARE_SQL),
 }

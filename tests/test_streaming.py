@@ -219,6 +219,29 @@ def test_receiver_windows_spanning_many_batches_match_brute_force(spark):
     assert got == sorted(want)
 
 
+def test_receiver_resumes_after_a_flush_without_repeating_rows(spark):
+    from inkwell.sources import chunks as C
+
+    src = tempfile.mkdtemp(prefix="arrivals-")
+    out = tempfile.mkdtemp(prefix="receiver-")
+    base = dt.datetime(2026, 3, 1)
+    # Made-up arrivals; two of the images are malformed on purpose.
+    rows = [[i, "only", base, base + dt.timedelta(seconds=i), 28, 28, [i] * 784, i % 10] for i in range(9)]
+    rows[1][6], rows[6][6] = None, [5] * 1024
+
+    def receive(part, new):
+        _land(spark, src, part, [tuple(r) for r in new])
+        ST.receive_to_chunk_files(_stream(spark, src), f"{out}/chunks", f"{out}/staging", f"{out}/ck", n=6)
+        ST.flush_tails(spark, f"{out}/chunks", f"{out}/staging", 6)
+        back = C.decode_chunks(ST.receiver_files(spark, f"{out}/chunks")).collect()
+        return sorted((r["sample_id"], r["label"], r["pixels"] and r["pixels"][0]) for r in back)
+
+    want = [(r[0], r[7], None if r[0] in (1, 6) else r[0]) for r in rows]
+    assert receive(0, rows[:2]) == want[:2]
+    assert receive(1, rows[2:4]) == want[:4]  # the short chunk grows
+    assert receive(2, rows[4:]) == want  # and gives way to a full one
+
+
 def test_fit_stream_runs_each_round_once_across_a_restart(spark):
     import numpy as np
 
