@@ -4,11 +4,12 @@ Models are small and bounded by their spec (421,642 values for the default one),
 each is broadcast to the executors; images never leave them. Every Arrow batch of
 images is scored by every model in the broadcast, and only metric rows come back.
 When the models together exceed ``MAX_BROADCAST_VALUES``, they are split into groups
-that fit and each group scans the images once.
+that fit and each group scans the images once. Only one group at a time is on the driver.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,10 +25,15 @@ from inkwell.session import ship_package
 # Upper bound on model values held in one broadcast (256 MB as float32).
 MAX_BROADCAST_VALUES = 64 * 1024 * 1024
 
+# Shard number of a model that is not one shard's own but the whole run's.
+WHOLE_RUN = -1
+MODEL_KEY = ["run_id", "round", "shard"]
+
 SCORED_SCHEMA = T.StructType(
     [
         T.StructField("run_id", T.LongType()),
         T.StructField("round", T.IntegerType()),
+        T.StructField("shard", T.IntegerType()),
         T.StructField("sample_id", T.LongType()),
         T.StructField("label", T.IntegerType()),
         T.StructField("logits", T.ArrayType(T.FloatType())),
@@ -41,6 +47,7 @@ class LoadedModel:
     round: int
     spec: ModelSpec
     params: dict
+    shard: int = WHOLE_RUN
 
 
 def load_specs(specs: DataFrame) -> dict[int, ModelSpec]:
@@ -82,49 +89,38 @@ def checked_models(model_blocks: DataFrame, runs: DataFrame, specs: DataFrame) -
     ).fillna(False, subset=["ok"])
 
 
-def gather_models(model_blocks: DataFrame, checks: DataFrame, specs: dict[int, ModelSpec]) -> list[list[LoadedModel]]:
-    """Usable models, collected to the driver in groups of at most MAX_BROADCAST_VALUES values.
+def gather_models(model_blocks: DataFrame, checks: DataFrame, specs: dict[int, ModelSpec]) -> Iterator[list[LoadedModel]]:
+    """Usable models, brought to the driver in groups of about MAX_BROADCAST_VALUES values.
 
-    The value counts are summed in Spark first, so the size is known before any
-    weights are collected.
+    Both tables hold ``run_id, round`` and, for models of single shards, ``shard``. The value
+    counts come first, so a group's size is known before any of its weights are collected.
     """
-    ok = checks.filter("ok").select("run_id", "round", "spec_id", "n_values").collect()
-    groups: list[list[tuple[int, int, int]]] = []
-    current: list[tuple[int, int, int]] = []
-    used = 0
-    for r in sorted(ok, key=lambda r: (r["run_id"], r["round"])):
-        n = int(r["n_values"])
-        if n > MAX_BROADCAST_VALUES:
-            raise ValueError(f"model of run {r['run_id']} has {n} values, above the broadcast limit")
-        if current and used + n > MAX_BROADCAST_VALUES:
-            groups.append(current)
-            current, used = [], 0
-        current.append((int(r["run_id"]), int(r["round"]), int(r["spec_id"])))
-        used += n
-    if current:
-        groups.append(current)
-
-    out = []
+    if "shard" not in model_blocks.columns:
+        model_blocks, checks = (t.withColumn("shard", F.lit(WHOLE_RUN)) for t in (model_blocks, checks))
+    groups: list[list] = []
+    used = MAX_BROADCAST_VALUES
+    for r in sorted(checks.filter("ok").select(*MODEL_KEY, "spec_id", "n_values").collect()):
+        if used + r.n_values > MAX_BROADCAST_VALUES:
+            groups.append([])
+            used = 0
+        groups[-1].append(r)
+        used += r.n_values
+
     spark = model_blocks.sparkSession
     for group in groups:
-        keys = spark.createDataFrame([(a, b) for a, b, _ in group], "run_id bigint, round int")
-        tensors = W.tensors_from_blocks(model_blocks.join(keys, ["run_id", "round"], "left_semi"), ["run_id", "round"])
-        by_model: dict[tuple[int, int], dict] = {}
-        table = tensors.select("run_id", "round", "name", "values").toArrow()
-        values = table.column("values").combine_chunks()
-        flat = values.flatten().to_numpy(zero_copy_only=False)
-        offsets = values.offsets.to_numpy()
-        keys = zip(table.column("run_id").to_pylist(), table.column("round").to_pylist(), table.column("name").to_pylist())
-        for i, (run_id, rnd, name) in enumerate(keys):
-            by_model.setdefault((int(run_id), int(rnd)), {})[name] = flat[offsets[i] : offsets[i + 1]].astype(np.float32)
+        keys = spark.createDataFrame([r[:3] for r in group], "run_id bigint, round int, shard int")
+        tensors = W.tensors_from_blocks(model_blocks.join(keys, MODEL_KEY, "left_semi"), MODEL_KEY)
+        by_model: dict[tuple, dict] = {}
+        for batch in tensors.select(*MODEL_KEY, "name", "values").toArrow().to_batches():
+            for i, (*key, name) in enumerate(zip(*(batch.column(c).to_pylist() for c in (*MODEL_KEY, "name")))):
+                values = batch.column("values")[i].values.to_numpy(zero_copy_only=False)
+                by_model.setdefault(tuple(key), {})[name] = values.astype(np.float32)
         loaded = []
-        for run_id, rnd, spec_id in group:
-            spec = specs[spec_id]
-            flat = by_model[(run_id, rnd)]
+        for r in group:
+            spec, flat = specs[r.spec_id], by_model.pop((r.run_id, r.round, r.shard))
             params = {name: flat[name].reshape(shape) for name, shape in spec.tensors()}
-            loaded.append(LoadedModel(run_id, rnd, spec, params))
-        out.append(loaded)
-    return out
+            loaded.append(LoadedModel(r.run_id, r.round, spec, params, r.shard))
+        yield loaded
 
 
 def _image_matrix(batch, spec: ModelSpec) -> tuple[np.ndarray, np.ndarray]:
@@ -151,8 +147,12 @@ def score_batches(iterator, models: list[LoadedModel]):
             continue
         ids = batch.column(batch.schema.get_field_index("sample_id")).to_numpy(zero_copy_only=False)
         labels = batch.column(batch.schema.get_field_index("label"))
+        prepared = {}
         for m in models:
-            x, keep = _image_matrix(batch, m.spec)
+            size = m.spec.input_height * m.spec.input_width
+            if size not in prepared:
+                prepared[size] = _image_matrix(batch, m.spec)
+            x, keep = prepared[size]
             z = logits(m.params, m.spec, x).astype(np.float32)
             n = z.shape[0]
             lab = pc.filter(labels, pa.array(keep)) if not keep.all() else labels
@@ -160,6 +160,7 @@ def score_batches(iterator, models: list[LoadedModel]):
                 [
                     pa.array(np.full(n, m.run_id, dtype=np.int64)),
                     pa.array(np.full(n, m.round, dtype=np.int32)),
+                    pa.array(np.full(n, m.shard, dtype=np.int32)),
                     pa.array(ids[keep].astype(np.int64)),
                     lab.cast(pa.int32()),
                     pa.FixedSizeListArray.from_arrays(pa.array(z.ravel()), z.shape[1]).cast(
@@ -170,6 +171,7 @@ def score_batches(iterator, models: list[LoadedModel]):
                     [
                         ("run_id", pa.int64()),
                         ("round", pa.int32()),
+                        ("shard", pa.int32()),
                         ("sample_id", pa.int64()),
                         ("label", pa.int32()),
                         ("logits", pa.list_(pa.float32())),
@@ -178,8 +180,8 @@ def score_batches(iterator, models: list[LoadedModel]):
             )
 
 
-def score_with(images: DataFrame, groups: list[list[LoadedModel]]) -> DataFrame:
-    """Logits of every image under every model: ``run_id, round, sample_id, label, logits``.
+def score_with(images: DataFrame, groups: Iterable[list[LoadedModel]]) -> DataFrame:
+    """Logits of every image under every model: ``run_id, round, shard, sample_id, label, logits``.
 
     ``images`` needs ``sample_id, pixels, label``; images whose pixel count does not
     fit a model's input are not scored by it.
@@ -246,10 +248,40 @@ def score_final_models(images: DataFrame, weights: DataFrame, runs: DataFrame, s
     """Every image scored by every run's final model."""
     blocks = final_model_blocks(weights).persist()
     try:
-        groups = gather_models(blocks, checked_models(blocks, runs, specs), load_specs(specs))
+        return score_with(images, gather_models(blocks, checked_models(blocks, runs, specs), load_specs(specs)))
+    finally:
+        blocks.unpersist()
+
+
+def averaging_gain(images: DataFrame, weights: DataFrame, runs: DataFrame, specs: DataFrame) -> DataFrame:
+    """Accuracy of each round's averaged model beside that of the shard models it was made from.
+
+    The accuracies are null for rounds without a known run or with an incomplete model.
+    """
+    trained = W.dedupe_weights(weights.filter("round >= 1"))
+    models = W.model_completeness(trained, runs, specs)
+    rounds = models.groupBy("run_id", "round").agg(
+        F.count(F.lit(1)).cast("int").alias("n_shards"), F.bool_and("complete").alias("ok"), F.max("n_values").alias("n_values")
+    )
+    shards = models.select(MODEL_KEY).unionByName(rounds.select("run_id", "round", F.lit(WHOLE_RUN).alias("shard")))
+    checks = shards.join(rounds, ["run_id", "round"]).join(runs.select("run_id", "spec_id"), "run_id")
+    columns = [*MODEL_KEY, "name", "block", "values"]
+    averaged = W.average_models(trained).withColumn("shard", F.lit(WHOLE_RUN))
+    blocks = trained.select(columns).unionByName(averaged.select(columns)).persist()
+    try:
+        scored = score_with(images, gather_models(blocks, checks, load_specs(specs)))
     finally:
         blocks.unpersist()
-    return score_with(images, groups)
+    # Without images every model that could be scored has accuracy 0.
+    measured = checks.filter("ok").select(MODEL_KEY).join(run_metrics(scored, MODEL_KEY), MODEL_KEY, "left").fillna(0.0, ["accuracy"])
+    own = F.when(F.col("shard") != WHOLE_RUN, F.col("accuracy"))
+    gain = measured.groupBy("run_id", "round").agg(
+        F.max(F.when(F.col("shard") == WHOLE_RUN, F.col("accuracy"))).alias("averaged_accuracy"),
+        F.avg(own).alias("mean_shard_accuracy"),
+        F.max(own).alias("best_shard_accuracy"),
+        F.min(own).alias("worst_shard_accuracy"),
+    )
+    return rounds.select("run_id", "round", "n_shards").join(gain, ["run_id", "round"], "left")
 
 
 def with_prediction(scored: DataFrame) -> DataFrame:

@@ -157,7 +157,7 @@ def stored_final_model(spark: SparkSession, folder: str, run_id: int) -> S.Loade
     _, weights, runs, specs = _inputs(spark, folder)
     blocks = W.final_models(weights.filter(F.col("run_id") == run_id)).select("run_id", "round", "name", "block", "values")
     groups = S.gather_models(blocks, S.checked_models(blocks, runs, specs), S.load_specs(specs))
-    return groups[0][0] if groups and groups[0] else None
+    return next(groups, [None])[0]
 
 
 def classify_unlabelled(spark: SparkSession, folder: str) -> DataFrame:
@@ -180,12 +180,12 @@ def _round_history(spark: SparkSession, folder: str) -> DataFrame:
     models = W.round_models(weights).persist()
     try:
         blocks = models.select("run_id", "round", "name", "block", "values")
-        groups = S.gather_models(blocks, S.checked_models(blocks, runs, specs), S.load_specs(specs))
+        scored = S.score_with(images, S.gather_models(blocks, S.checked_models(blocks, runs, specs), S.load_specs(specs)))
     finally:
         models.unpersist()
     # Shards written per round; round 0 has no shard, so it counts 0.
     n_shards = weights.groupBy("run_id", "round").agg(F.countDistinct("shard").alias("n_shards"))
-    metrics = S.run_metrics(S.score_with(images, groups), ["run_id", "round"])
+    metrics = S.run_metrics(scored, ["run_id", "round"])
     return n_shards.join(metrics, ["run_id", "round"], "left").select(
         "run_id",
         "round",
@@ -201,6 +201,11 @@ def replay_run_history(spark: SparkSession, folder: str) -> DataFrame:
     return _round_history(spark, folder)
 
 
+def averaging_gain(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether averaging pays: each round's averaged model against its shard models, on the evaluation images."""
+    return S.averaging_gain(*_inputs(spark, folder))
+
+
 def select_best_round(spark: SparkSession, folder: str) -> DataFrame:
     """Per run, the stored round (>= 1) with the best accuracy, beside the last round."""
     h = _round_history(spark, folder).filter(F.col("round") >= 1)

@@ -63,10 +63,11 @@ def ranked_rows(rows: DataFrame, group: str, order: str, name: str = "k") -> Dat
     )
 
 
-def idx_to_landing_batch(spark: SparkSession, folder: str) -> DataFrame:
-    """Take the first 20,000 IDX images in (set, record) order and land them as chunks of 1,000."""
-    images = X.read_idx_images(load(spark, folder, "idx_files"))
-    ranked = ranked_rows(images, "set", "record").filter(F.col("k") < IDX_TAKE)
+def land_images(images: DataFrame, target: str, first: int | None = None) -> None:
+    """Write images, or the ``first`` ones, in (set, record) order as landing chunks of 1,000 rows under ``target``."""
+    ranked = ranked_rows(images, "set", "record")
+    if first is not None:
+        ranked = ranked.filter(F.col("k") < first)
     rows = ranked.select(
         (F.col("k") / LANDING_CHUNK).cast("int").alias("chunk_no"),
         (F.col("k") % LANDING_CHUNK).cast("int").alias("pos"),
@@ -74,8 +75,13 @@ def idx_to_landing_batch(spark: SparkSession, folder: str) -> DataFrame:
         "pixels",
         "label",
     )
-    target = job_folder(spark, "landing")
     C.write_npz_chunks(rows, target, "chunk_no", short_final=LANDING_CHUNK).count()
+
+
+def idx_to_landing_batch(spark: SparkSession, folder: str) -> DataFrame:
+    """Take the first 20,000 IDX images in (set, record) order and land them as chunks of 1,000."""
+    target = job_folder(spark, "landing")
+    land_images(X.read_idx_images(load(spark, folder, "idx_files")), target, IDX_TAKE)
     back = C.landing_files(spark, target)
     summary = C.exported_chunk_summary(back)
     return summary.select(

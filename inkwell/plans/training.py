@@ -2,21 +2,22 @@
 
 from __future__ import annotations
 
-import datetime as dt
+from functools import reduce
 
 import numpy as np
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from inkwell.functions.network import ModelSpec, zero_params
+from inkwell.functions.network import ModelSpec, init_params, zero_params
 from inkwell.operators import samples as S
 from inkwell.operators import training as TR
 from inkwell.operators import weights as W
 from inkwell.operators.scoring import LoadedModel, append_logits, load_specs, run_metrics, score_with, with_prediction
+from inkwell.plans.landing import land_images
 from inkwell.session import job_folder
 from inkwell.sources import chunks as C
 from inkwell.sources.fs import batch_ids, exists
+from inkwell.sources.idx import read_idx_images
 from inkwell.tables import load
 
 LEARNING_RATE = 0.0005
@@ -27,6 +28,7 @@ CHECK_SHARDS = 4
 DENSE_ROUNDS = 3
 SEED = 7
 SHARD_COUNTS = (1, 2, 4, 8, 12)
+CANDIDATES = ((0.0005, 1), (0.0005, 3), (0.001, 1), (0.001, 3))  # learning rate and local steps
 
 HISTORY_SCHEMA = "round int, n_samples bigint, n_shards int, loss double, accuracy double"
 
@@ -43,17 +45,10 @@ def valid_rows(spark: SparkSession, folder: str) -> DataFrame:
     return S.drop_invalid_samples(load(spark, folder, "image_samples")).select("sample_id", "pixels", "label")
 
 
-def _params_frame(spark: SparkSession, models: dict, keys: list[str], key_types: str) -> DataFrame:
-    """Long table ``keys..., name, idx, value`` of models given on the driver."""
-    data = []
-    for key, params in models.items():
-        key = key if isinstance(key, tuple) else (key,)
-        for name, v in params.items():
-            data.append((*key, name, np.asarray(v, dtype=np.float64).ravel().tolist()))
-    frame = spark.createDataFrame(data, f"{key_types}, name string, values array<double>")
-    return frame.select(*keys, "name", F.posexplode("values").alias("idx", "value")).withColumn(
-        "idx", F.col("idx").cast("int")
-    )
+def _by_value(blocks: DataFrame, key: str) -> DataFrame:
+    """Blocks of models as one row per value: ``key, name, idx, value``."""
+    each = blocks.select(key, "name", "block", F.posexplode("values").alias("_at", "value"))
+    return each.select(key, "name", (F.col("block") * TR.GRAD_BLOCK + F.col("_at")).cast("int").alias("idx"), "value")
 
 
 def save_trained_model(spark: SparkSession, params: dict, spec: ModelSpec, specs: DataFrame, target: str) -> None:
@@ -62,7 +57,7 @@ def save_trained_model(spark: SparkSession, params: dict, spec: ModelSpec, specs
     Earlier versions stay. The spec is written last, so a version that has one is whole.
     """
     at = f"{target}/version={max(batch_ids(spark, target, 'version='), default=0) + 1}"
-    spark.createDataFrame(TR.weights_rows(params, spec), TR.WEIGHTS_SCHEMA).write.parquet(f"{at}/weights")
+    TR.model_blocks(spark, params, spec).write.parquet(f"{at}/weights")
     specs.filter(F.col("spec_id") == spec.spec_id).limit(1).write.parquet(f"{at}/spec")
 
 
@@ -87,29 +82,33 @@ def train_shards(spark: SparkSession, folder: str) -> DataFrame:
     """One local phase of a dense model from zero weights on shards ``sample_id mod 4``."""
     spec = spec_named(load(spark, folder, "model_specs"), "dense")
     rows = TR.shard_rows(valid_rows(spark, folder), CHECK_SHARDS)
+    target = job_folder(spark, "local-phase")
     try:
-        _, shard_models, _, _, _ = TR.train_round(
-            rows, spec, zero_params(spec), CHECK_SHARDS, 1, LEARNING_RATE, np.float64
+        TR.train_round(
+            rows, spec, zero_params(spec), CHECK_SHARDS, 1, LEARNING_RATE, np.float64,
+            on_shards=lambda models: models.write.parquet(target),
         )
     finally:
         rows.unpersist()
-    return _params_frame(spark, shard_models, ["shard"], "shard int")
+    return _by_value(spark.read.parquet(target), "shard")
 
 
 def train_dense_rounds(spark: SparkSession, folder: str) -> DataFrame:
     """Three averaging rounds of a dense model from zero weights; global weights after each."""
     spec = spec_named(load(spark, folder, "model_specs"), "dense")
     rows = TR.shard_rows(valid_rows(spark, folder), CHECK_SHARDS)
-    models = {}
+    models = []
 
     def keep(res, w):
-        models[res.round] = w
+        models.append(TR.model_blocks(spark, w, spec, "double").withColumn("round", F.lit(res.round)))
 
     try:
         TR.fit(rows, spec, CHECK_SHARDS, DENSE_ROUNDS, 1, LEARNING_RATE, start=zero_params(spec), dtype=np.float64, on_round=keep)
     finally:
         rows.unpersist()
-    return _params_frame(spark, models, ["round"], "round int")
+    if not models:
+        return spark.createDataFrame([], "round int, name string, idx int, value double")
+    return _by_value(reduce(DataFrame.unionByName, models), "round")
 
 
 def _fit_default(spark: SparkSession, folder: str, target: str, holdout: DataFrame | None = None):
@@ -163,16 +162,13 @@ def training_rows_from_landing(files: DataFrame) -> DataFrame:
     ).select("path", "row_in_file", "pixels", "label")
 
 
-def train_from_landing(spark: SparkSession, folder: str) -> DataFrame:
-    """Decode the landing chunk files, train five rounds on twelve shards, measured on the training rows."""
-    specs = load(spark, folder, "model_specs")
+def _fit_landed(spark: SparkSession, files: DataFrame, specs: DataFrame, target: str) -> DataFrame:
+    """Train on the images of chunk files; rejected files and the model go under ``target``."""
     spec = spec_named(specs, "default")
-    files = load(spark, folder, "chunk_files")
-    target = job_folder(spark, "landing-training")
-    C.chunk_rejects(files).write.mode("overwrite").parquet(f"{target}/rejects")
+    C.chunk_rejects(files).write.parquet(f"{target}/rejects")
     rows = training_rows_from_landing(files)
     shard = F.pmod(F.xxhash64("path", "row_in_file"), F.lit(LANDING_SHARDS)).cast("int")
-    sharded = TR.shard_rows(rows.withColumn("sample_id", F.lit(0).cast("bigint")), LANDING_SHARDS, shard)
+    sharded = TR.shard_rows(rows, LANDING_SHARDS, shard)
     try:
         w, history = TR.fit(sharded, spec, LANDING_SHARDS, FIT_ROUNDS, 1, LEARNING_RATE, SEED, measure_on_rows=True)
     finally:
@@ -181,6 +177,87 @@ def train_from_landing(spark: SparkSession, folder: str) -> DataFrame:
     return _history_frame(spark, history)
 
 
+def train_from_landing(spark: SparkSession, folder: str) -> DataFrame:
+    """Decode the landing chunk files, train five rounds on twelve shards, measured on the training rows."""
+    files, specs = load(spark, folder, "chunk_files"), load(spark, folder, "model_specs")
+    return _fit_landed(spark, files, specs, job_folder(spark, "landing-training"))
+
+
+def ingest_and_train(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Land the IDX image sets as chunk files, train on what landed, report each round and save the model.
+
+    Chunk files, rejected files and the model go to folders under ``target``, by default a new one.
+    """
+    target = target or job_folder(spark, "ingest-and-train")
+    images = read_idx_images(load(spark, folder, "idx_files")).filter("height = 28 and width = 28")
+    land_images(images, f"{target}/landed")
+    files = C.landing_files(spark, f"{target}/landed")
+    history = _fit_landed(spark, files, load(spark, folder, "model_specs"), target)
+    n_files = files.select("path").count()
+    return history.select("round", F.lit(n_files).cast("bigint").alias("n_files"), "n_samples", "n_shards", "loss", "accuracy")
+
+
+def backtest_daily_training(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Per arrival day, how well the model of the days before classifies images it has not seen.
+
+    Each day's round then trains on all rows up to that day. Its first gradient pass runs
+    the earlier model anyway, so the unseen rows are scored in the same pass. The last
+    day's model is saved under ``target``.
+    """
+    specs = load(spark, folder, "model_specs")
+    spec = spec_named(specs, "default")
+    day = F.date_from_unix_date(F.floor(F.unix_micros("received_at") / F.lit(86_400_000_000)).cast("int"))
+    valid = S.drop_invalid_samples(load(spark, folder, "image_samples")).select("sample_id", "pixels", "label", day.alias("day"))
+    first = valid.groupBy("sample_id").agg(F.min("day").alias("_first"))
+    marked = valid.join(first, "sample_id").withColumn("unseen", F.col("day") == F.col("_first")).drop("_first")
+    rows = TR.shard_rows(marked, FIT_SHARDS, keep=("day", "unseen"))
+    w = init_params(spec, SEED, np.float64)
+    report, n_train = [], 0
+    try:
+        # One row per day.
+        days = rows.groupBy("day").agg(F.count(F.lit(1)).alias("n_new"), F.count_if("unseen").alias("n_scored")).orderBy("day").collect()
+        for d in days:
+            n_train += d.n_new
+            known = rows.filter(F.col("day") <= F.lit(d.day)).select("shard", "pixels", "label")
+            unseen = rows.filter((F.col("day") == F.lit(d.day)) & F.col("unseen"))
+            both = known.unionByName(unseen.select(F.lit(TR.EVAL_SHARD).alias("shard"), "pixels", "label"))
+            w, _, measured = TR.train_round(both, spec, w, FIT_SHARDS, 1, LEARNING_RATE)
+            loss, accuracy = TR.mean_measures(measured)
+            report.append((d.day, d.n_new, d.n_scored, n_train, loss, accuracy if d.n_scored else None))
+    finally:
+        rows.unpersist()
+    save_trained_model(spark, w, spec, specs, target or job_folder(spark, "daily-model"))
+    return spark.createDataFrame(report, "day date, n_new bigint, n_scored bigint, n_train bigint, loss double, accuracy double")
+
+
+def tune_training(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Compare learning rates and local steps by accuracy on held-back samples; save the best model under ``target``.
+
+    A hash of the sample's id holds back a fifth, so all copies of a sample are on one side.
+    """
+    specs = load(spark, folder, "model_specs")
+    spec = spec_named(specs, "default")
+    validates = F.pmod(F.xxhash64("sample_id"), F.lit(5)) == 0
+    rows = TR.shard_rows(valid_rows(spark, folder).withColumn("validates", validates), FIT_SHARDS, keep=("validates",))
+    training, validation = rows.filter("not validates").drop("validates"), rows.filter("validates")
+    report, models = [], []
+    try:
+        n_train, n_validation = training.count(), validation.count()
+        for lr, steps in CANDIDATES if n_train + n_validation else ():
+            w, _ = TR.fit(training, spec, FIT_SHARDS, FIT_ROUNDS, steps, lr, SEED)
+            models.append(w)
+            report.append((lr, steps, n_train, n_validation, *TR.mean_measures(TR.measure(validation, spec, w))))
+    finally:
+        rows.unpersist()
+    best = max(range(len(report)), key=lambda i: report[i][-1], default=None)
+    if best is not None:
+        save_trained_model(spark, models[best], spec, specs, target or job_folder(spark, "tuned-model"))
+    return spark.createDataFrame(
+        [(*r, i == best) for i, r in enumerate(report)],
+        "learning_rate double, local_steps int, n_train bigint, n_validation bigint, loss double, accuracy double, chosen boolean",
+    )
+
+
 def compare_shard_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Train the dense model from the same seed with 1, 2, 4, 8 and 12 shards; compare holdout quality.
 
@@ -192,11 +269,7 @@ def compare_shard_counts(spark: SparkSession, folder: str) -> DataFrame:
     holdout = load(spark, folder, "holdout_images")
     # The rows are read, validated and persisted once; every round of every shard
     # count is then one shared gradient pass over them.
-    base = valid_rows(spark, folder).select("sample_id", "pixels", F.col("label").cast("int").alias("label"))
-    cores = spark.sparkContext.defaultParallelism
-    if base.rdd.getNumPartitions() < cores:
-        base = base.repartition(cores)
-    base = base.persist(StorageLevel.MEMORY_AND_DISK)
+    base = TR.shard_rows(valid_rows(spark, folder), 1, keep=("sample_id",))
     try:
         n_rows = base.count()
         if n_rows == 0:
@@ -241,28 +314,30 @@ def resume_fit(spark: SparkSession, folder: str) -> DataFrame:
     holdout = load(spark, folder, "holdout_images")
     base = valid_rows(spark, folder)
     target = job_folder(spark, "resumed")
-    history_rows, weight_rows = [], []
+    history_rows = []
     for p in sorted(plan, key=lambda r: r["run_id"]):
         spec = spec_by_id[int(p["spec_id"])]
         start_rows = models.filter((F.col("run_id") == p["run_id"]) & (F.col("round") == p["restart"])).collect()
         start = _blocks_to_params(start_rows, spec)
         k = int(p["n_shards"])
         rows = TR.shard_rows(base, k)
+
+        def keep(number: int, models: DataFrame, run_id=int(p["run_id"])) -> None:
+            models.select(
+                F.lit(run_id).cast("bigint").alias("run_id"), F.lit(number).alias("round"), "shard", "name", "shape", "block",
+                F.col("values").cast("array<float>").alias("values"), F.current_timestamp().alias("written_at"),
+            ).write.mode("append").parquet(f"{target}/new_rounds")
+
         try:
             _, history = TR.fit(
                 rows, spec, k, int(p["rounds"]) - int(p["restart"]), int(p["local_steps"]), float(p["learning_rate"]),
-                start=start, first_round=int(p["restart"]) + 1, eval_images=holdout,
+                start=start, first_round=int(p["restart"]) + 1, eval_images=holdout, on_shards=keep,
             )
         finally:
             rows.unpersist()
-        now = dt.datetime.now(dt.timezone.utc)
-        for h in history:
-            history_rows.append((int(p["run_id"]), h.round, h.n_samples, h.n_shards, h.loss, h.accuracy))
-            for s, params in h.shard_models.items():
-                for name, shape, block, values in TR.weights_rows(params, spec):
-                    weight_rows.append((int(p["run_id"]), h.round, s, name, shape, block, values, now))
+        history_rows += [(int(p["run_id"]), h.round, h.n_samples, h.n_shards, h.loss, h.accuracy) for h in history]
     schema = "run_id bigint, round int, shard int, name string, shape array<int>, block int, values array<float>, written_at timestamp"
-    new_weights = spark.createDataFrame(weight_rows, schema)
+    new_weights = spark.read.parquet(f"{target}/new_rounds") if history_rows else spark.createDataFrame([], schema)
     resumed_rounds = new_weights.select("run_id", "round").distinct()
     kept = weights.join(resumed_rounds, ["run_id", "round"], "left_anti")
     kept.unionByName(new_weights).write.mode("overwrite").parquet(f"{target}/shard_weights")

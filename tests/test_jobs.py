@@ -5,8 +5,9 @@ from collections import defaultdict
 
 import numpy as np
 
-from inkwell.functions.network import zero_params
-from inkwell.operators.scoring import append_logits, with_prediction
+from inkwell.functions.network import logits, zero_params
+from inkwell.operators import scoring
+from inkwell.operators.scoring import append_logits, load_specs, with_prediction
 from inkwell.plans import evaluation, landing, profiling, streams, training
 from inkwell.tables import load
 from tests.conftest import data_dir, duck, normalized_rows
@@ -103,3 +104,79 @@ def test_landed_image_sets_hold_every_image_once(spark):
     assert [(c["chunk_no"], c["n_rows"], c["is_final"]) for c in chunks] == [(i, len(p), len(p) < 1000) for i, p in enumerate(parts)]
     assert [c["label_sum"] for c in chunks] == [sum(r["label"] for r in p) for p in parts]
     assert [c["pixel_sum"] for c in chunks] == [sum(sum(r["pixels"]) for r in p) for p in parts]
+
+
+def test_averaging_gain_equals_scoring_each_shard_model(spark):
+    folder = data_dir("sf0.01")
+    got = {(r["run_id"], r["round"]): r for r in evaluation.averaging_gain(spark, folder).collect()}
+    con = duck(folder)
+    assert set(got) == set(con.sql("SELECT DISTINCT run_id, round FROM shard_weights WHERE round >= 1").fetchall())
+    replayed = {(r["run_id"], r["round"]): r["accuracy"] for r in evaluation.replay_run_history(spark, folder).collect()}
+    specs = load_specs(load(spark, folder, "model_specs"))
+    run_spec = dict(con.sql("SELECT run_id, spec_id FROM training_runs").fetchall())
+    pixels, labels = zip(*con.sql("SELECT pixels, label FROM holdout_images").fetchall())
+    x = ((np.asarray(pixels) / 255.0 - 0.1307) / 0.3081).astype(np.float32)
+    models = defaultdict(lambda: defaultdict(dict))
+    for run, rnd, shard, name, block, values in con.sql("SELECT run_id, round, shard, name, block, values FROM shard_weights WHERE round >= 1").fetchall():
+        models[run, rnd, shard][name][block] = values
+    shares = defaultdict(list)
+    for (run, rnd, _), tensors in models.items():
+        spec = specs[run_spec[run]]
+        flat = {n: np.concatenate([b for _, b in sorted(blocks.items())]) for n, blocks in tensors.items()}
+        z = logits({n: flat[n].reshape(shape).astype(np.float32) for n, shape in spec.tensors()}, spec, x)
+        shares[run, rnd].append(np.mean((z.argmax(axis=1) == labels) & ~np.isnan(z).any(axis=1)))
+    for key, row in got.items():
+        want = [len(shares[key]), replayed[key], np.mean(shares[key]), max(shares[key]), min(shares[key])]
+        # One image may flip where its two largest logits are all but equal.
+        np.testing.assert_allclose(row[2:], want, atol=1.01 / len(labels))
+
+
+def test_models_in_several_groups_score_alike(spark, monkeypatch):
+    folder = data_dir("sf0.001")
+    whole = normalized_rows(evaluation.accuracy(spark, folder).collect())
+    monkeypatch.setattr(scoring, "MAX_BROADCAST_VALUES", 1)
+    assert normalized_rows(evaluation.accuracy(spark, folder).collect()) == whole
+
+
+def test_ingest_and_train_lands_every_image_and_saves_the_model(spark):
+    folder, target = data_dir("sf0.01"), tempfile.mkdtemp(prefix="ingest-")
+    rows = training.ingest_and_train(spark, folder, target).orderBy("round").collect()
+    images = landing.read_idx_images(spark, folder).where("height = 28 and width = 28")
+    n, usable = images.count(), images.where("label between 0 and 9").count()
+    assert [(r["round"], r["n_files"], r["n_samples"], r["n_shards"]) for r in rows] == [(i, -(-n // 1000), usable, 12) for i in range(1, 6)]
+    assert rows[-1]["loss"] < rows[0]["loss"]
+    assert training.load_trained_model(spark, f"{target}/model").spec.spec_name == "default"
+
+
+def test_daily_backtest_counts_new_unseen_and_known_rows(spark):
+    folder = data_dir("odd")
+    rows = training.backtest_daily_training(spark, folder, tempfile.mkdtemp(prefix="daily-")).orderBy("day").collect()
+    first, new, unseen = {}, defaultdict(int), defaultdict(int)
+    valid = profiling.drop_invalid_samples(spark, folder).select("sample_id").distinct()
+    arrivals = duck(folder).sql(
+        """SELECT sample_id, CAST(received_at AS DATE) FROM image_samples
+        WHERE label BETWEEN 0 AND 9 AND height = 28 AND width = 28 AND len(pixels) = 784
+          AND list_bool_and(list_transform(pixels, lambda p: coalesce(p BETWEEN 0 AND 255, false)))"""
+    ).fetchall()
+    assert {i for i, _ in arrivals} == {r["sample_id"] for r in valid.collect()}
+    for i, day in sorted(arrivals, key=lambda a: a[1]):
+        new[day] += 1
+        unseen[day] += first.setdefault(i, day) == day
+    assert {r["day"]: (r["n_new"], r["n_scored"]) for r in rows} == {d: (new[d], unseen[d]) for d in new}
+    assert [r["n_train"] for r in rows] == list(np.cumsum([r["n_new"] for r in rows]))
+    assert all((r["accuracy"] is None) == (r["n_scored"] == 0) for r in rows)
+
+
+def test_tuning_keeps_the_most_accurate_candidate(spark):
+    folder, target = data_dir("sf0.001"), tempfile.mkdtemp(prefix="tuned-")
+    rows = training.tune_training(spark, folder, target).collect()
+    assert {(r["learning_rate"], r["local_steps"]) for r in rows} == set(training.CANDIDATES)
+    assert {r["n_train"] + r["n_validation"] for r in rows} == {training.valid_rows(spark, folder).count()}
+    (chosen,) = (r for r in rows if r["chosen"])
+    assert chosen["accuracy"] == max(r["accuracy"] for r in rows)
+    assert training.load_trained_model(spark, target).spec.spec_name == "default"
+
+
+def test_fit_reaches_thirty_percent_on_five_thousand_rows(spark):
+    history = training.fit(spark, data_dir("sf0.1")).orderBy("round").collect()
+    assert history[0]["n_samples"] >= 5000 and history[-1]["accuracy"] >= 0.30

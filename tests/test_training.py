@@ -33,8 +33,14 @@ def _brute_force_round(rows, spec, start, k, steps, lr, shard_of):
             g, _ = N.gradient_sum(w, spec, x, y)
             return {n: v / len(y) for n, v in g.items()}
 
-        shard_models.append(N.adam_steps(start, grad, steps, lr))
-    return N.average(shard_models)
+        w = start
+        state = {n: (v, np.zeros_like(v), np.zeros_like(v)) for n, v in start.items()}
+        for t in range(1, steps + 1):
+            g = grad(w, t)
+            state = {n: N.adam_step(*state[n], g[n], t, lr) for n in start}
+            w = {n: v[0] for n, v in state.items()}
+        shard_models.append(w)
+    return {n: sum(m[n] for m in shard_models) / k for n in start}
 
 
 @pytest.mark.parametrize("spec, steps", [(DENSE, 1), (SMALL, 2)])
@@ -45,13 +51,23 @@ def test_round_matches_single_process(spark, spec, steps):
     df = spark.createDataFrame(rows, "sample_id bigint, pixels array<smallint>, label int")
     start = N.init_params(spec, 3, np.float64)
     sharded = TR.shard_rows(df, 4)
+    blocks = []
     try:
-        w, shard_models, counts, _, _ = TR.train_round(sharded, spec, start, 4, steps, 0.001, np.float64)
+        w, measured, _ = TR.train_round(
+            sharded, spec, start, 4, steps, 0.001, np.float64, on_shards=lambda models: blocks.extend(models.collect())
+        )
     finally:
         sharded.unpersist()
-    assert sorted(counts) == [0, 1, 2]
+    assert measured[0] == len(rows)
+    shard_models = [{n: np.zeros(v.size) for n, v in start.items()} for _ in range(4)]
+    for b in blocks:
+        assert tuple(b["shape"]) == start[b["name"]].shape
+        at = b["block"] * TR.GRAD_BLOCK
+        shard_models[b["shard"]][b["name"]][at : at + len(b["values"])] = b["values"]
     for name in start:
-        np.testing.assert_allclose(shard_models[3][name], start[name])
+        np.testing.assert_array_equal(shard_models[3][name], start[name].ravel())
+        assert all((m[name] != start[name].ravel()).any() for m in shard_models[:3])
+        np.testing.assert_allclose(np.mean([m[name] for m in shard_models], axis=0), w[name].ravel(), rtol=1e-9, atol=1e-12)
     ref = _brute_force_round(rows, spec, start, 4, steps, 0.001, lambda i: i % 4)
     for name in start:
         np.testing.assert_allclose(w[name], ref[name], rtol=1e-6, atol=1e-9)
@@ -205,8 +221,8 @@ def test_grouped_rows_hold_one_shard_per_task_and_train_alike(spark):
     df = spark.createDataFrame(rows, "sample_id bigint, pixels array<smallint>, label int")
     # Shard 0 takes ids below 60 as well as its share of the rest: 80 of 120 rows.
     shard = F.when(F.col("sample_id") < 60, F.lit(0)).otherwise(F.pmod("sample_id", F.lit(3))).cast("int")
-    grouped = TR.shard_rows(df, 3, shard, group=True)
-    spread = TR.shard_rows(df, 3, shard, group=False)
+    grouped = TR.shard_rows(df, 3, shard)
+    spread = df.select(shard.alias("shard"), "pixels", "label").repartition(5).persist()
     try:
         placed = grouped.select(F.spark_partition_id().alias("p"), "shard").distinct()
         assert max(r["count"] for r in placed.groupBy("p").count().collect()) == 1
