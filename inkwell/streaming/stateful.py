@@ -96,17 +96,29 @@ def _earliest_per_id(iterator):
         yield from _keep_earliest(held + fresh).to_batches()
 
 
+def _drop_nearby_copies(iterator):
+    """Keep each sample_id's earliest row among every ``_REDUCE_EVERY`` rows, and hold no more than those."""
+    fresh, n = [], 0
+    for batch in iterator:
+        fresh.append(batch)
+        n += batch.num_rows
+        if n >= _REDUCE_EVERY:
+            yield from _keep_earliest(fresh).to_batches()
+            fresh, n = [], 0
+    if n:
+        yield from _keep_earliest(fresh).to_batches()
+
+
 def first_arrivals(stream: DataFrame, partitions: int | None = None) -> DataFrame:
     """Each sample_id once: its earliest row of the first micro-batch that holds it.
 
-    Every partition first keeps only the earliest copy of each id it holds, so a
-    sample replayed many times crosses the shuffle at most once per partition. Copies
-    then meet in one partition by id, where the same vectorised pass keeps the earliest;
+    Tasks first drop later copies among the rows they read together, so few copies of
+    a sample replayed many times cross the shuffle. Copies then meet in one partition by id, where the same vectorised pass keeps the earliest;
     Spark's deduplication state, which stores only the keys, finally drops ids delivered
     by earlier micro-batches, however late a copy arrives.
     """
     n = partitions or int(stream.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    local = stream.mapInArrow(_earliest_per_id, stream.schema)
+    local = stream.mapInArrow(_drop_nearby_copies, stream.schema)
     earliest = local.repartition(n, "sample_id").mapInArrow(_earliest_per_id, stream.schema)
     return earliest.dropDuplicates(["sample_id"])
 
