@@ -180,3 +180,8 @@ def test_tuning_keeps_the_most_accurate_candidate(spark):
 def test_fit_reaches_thirty_percent_on_five_thousand_rows(spark):
     history = training.fit(spark, data_dir("sf0.1")).orderBy("round").collect()
     assert history[0]["n_samples"] >= 5000 and history[-1]["accuracy"] >= 0.30
+
+
+def test_training_from_landing_reaches_thirty_percent_on_five_thousand_rows(spark):
+    history = training.train_from_landing(spark, data_dir("sf0.1")).orderBy("round").collect()
+    assert history[0]["n_samples"] >= 5000 and history[-1]["accuracy"] >= 0.30
