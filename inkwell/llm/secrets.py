@@ -5,6 +5,8 @@ Everything is a built-in column expression: no row leaves the JVM and nothing is
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,26 +19,29 @@ STRONG = (
     ("hex", r"[0-9a-f]{24,}", 0, 24),
 )
 # A name that a secret belongs to, a mixed string that may be a key, and a place that a key opens.
+# A key must also match each of the last patterns; its base64 padding belongs to it.
 WEAK = (
-    ("identifier", r"""\b(?i:user|user_?name|login|account|client_?id|access_?key_?id)["']?\x20*[:=]\x20*["']?[^\s"']+""", 0, 1),
-    ("key", r"(?<![A-Za-z0-9+/_=-])(?=[^0-9\s]{0,63}[0-9])(?=[^a-z\s]{0,63}[a-z])(?=[^A-Z\s]{0,63}[A-Z])[A-Za-z0-9+/_-]{20,64}(?![A-Za-z0-9+/_-])", 0, 20),
+    ("identifier", r"""\b(?i:user|user_?name|login|account(?:_?name)?|client_?id|access_?key_?id)["']?\x20*[:=]\x20*["']?[^\s"';&]+""", 0, 1),
+    ("key", r"(?<![A-Za-z0-9+/_-])([A-Za-z0-9+/_-]{20,}+)(?:={1,2}(?![A-Za-z0-9+/_=-]))?", 1, 20, ("[0-9]", "[a-z]", "[A-Z]")),
     ("endpoint", r"""\b[A-Za-z][A-Za-z0-9+.-]{1,15}://[^\s"'<>]+""", 0, 1),
 )
 KINDS = [k for k, *_ in STRONG + WEAK]
 SPANS = "array<struct<start:int,rank:int,end:int>>"
 
 
-def _spans(text: Column, kind: str, pattern: str, group: int, least: int) -> Column:
+def _spans(text: Column, kind: str, pattern: str, group: int, least: int, needs: tuple[str, ...] = ()) -> Column:
     """Leftmost, non-overlapping matches as (start, rank of the kind, end) in characters.
 
-    The gaps between matches and the matches themselves, added up, give the positions.
+    The gaps between matches and the matches themselves, added up, give the positions. A match
+    whose group is too short or lacks one of ``needs`` is passed over as a whole.
     """
     gaps = F.split(text, pattern, -1)
     whole = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     sized = F.regexp_extract_all(text, F.lit(pattern), F.lit(group))
+    counts = lambda x: reduce(lambda n, need: F.when(x.rlike(need), n).otherwise(0), needs, F.length(x))
     lengths = F.transform(
         F.arrays_zip(gaps.alias("gap"), whole.alias("whole"), sized.alias("sized")),
-        lambda x: F.struct(F.length(x["gap"]).alias("gap"), F.length(x["whole"]).alias("size"), F.length(x["sized"]).alias("counts")),
+        lambda x: F.struct(F.length(x["gap"]).alias("gap"), F.length(x["whole"]).alias("size"), counts(x["sized"]).alias("counts")),
     )
     none = F.array().cast(SPANS)
 
