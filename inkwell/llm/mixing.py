@@ -3,18 +3,21 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import ExitStack
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from inkwell.llm.storage import saved, workspace
 from inkwell.llm.words import buffers, word_hashes
 from inkwell.session import ship_package
 from inkwell.tables import load
 
 TOPICS = 8
-REST = "(rest)"  # stands for nulls and for values without a target
+ROUNDS = 500  # of fitting at most
+CLOSE = 1e-9  # fitting ends when no cell changes by more than this part of the sample
 
 
 def with_vocabulary_topic(docs: DataFrame) -> DataFrame:
@@ -40,74 +43,86 @@ def with_vocabulary_topic(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(describe, docs.withColumns({"n_tokens": F.lit(0).cast("long"), "topic": F.lit("")}).schema)
 
 
-def rake(tokens: np.ndarray, targets: list[np.ndarray], total: float, rounds: int = 500) -> np.ndarray:
+def rake(tokens: np.ndarray, targets: list[np.ndarray], total: float, places: list[np.ndarray] | None = None) -> np.ndarray:
     """Token weights of all cells that meet the target shares of every dimension, by proportional fitting.
 
-    ``tokens`` has one axis per dimension. Weights begin in proportion to it and are scaled to
-    each dimension's targets in turn. No cell gets more than it has, so where targets ask for
-    too much the result is the nearest that fitting reaches.
+    ``tokens`` has one axis per dimension, or one entry per cell if ``places`` gives each cell's
+    index in every dimension. Weights begin in proportion to it and are scaled to each dimension's
+    targets in turn. No cell gets more than it has, so where targets ask for too much the result is
+    the nearest that fitting reaches.
     """
-    weights = tokens * (total / max(tokens.sum(), 1))
-    for _ in range(rounds):
+    places = [p.ravel() for p in np.indices(tokens.shape)] if places is None else places
+    most = tokens.ravel()
+    weights = most * (total / max(most.sum(), 1))
+    wanted = [np.where(np.bincount(p, most, len(t)) > 0, t, 0) for p, t in zip(places, targets)]
+    for _ in range(ROUNDS):
         before = weights
-        for axis, target in enumerate(targets):
-            others = tuple(a for a in range(tokens.ndim) if a != axis)
-            there = tokens.sum(axis=others) > 0
-            wanted = np.where(there, target, 0)
-            have = weights.sum(axis=others)
-            factor = np.divide(wanted * total / max(wanted.sum(), 1e-300), have, out=np.zeros_like(have), where=have > 0)
-            weights = np.minimum(weights * factor.reshape([-1 if a == axis else 1 for a in range(tokens.ndim)]), tokens)
-        if np.abs(weights - before).max(initial=0) <= 1e-9 * max(total, 1):
+        for place, want in zip(places, wanted):
+            have = np.bincount(place, weights, len(want))
+            factor = np.divide(want * total / max(want.sum(), 1e-300), have, out=np.zeros(len(want)), where=have > 0)
+            weights = np.minimum(weights * factor[place], most)
+        if np.abs(weights - before).max(initial=0) <= CLOSE * max(total, 1):
             break
-    return weights
-
-
-def tempered_shares(cells: DataFrame, column: str, power: float, most: int = 200) -> dict[str, float]:
-    """Shares of the values of ``column`` in proportion to a power of their tokens.
-
-    A power below 1 raises small values. The ``most`` largest values get a share of their own;
-    all others share one as ``REST``, so the result is bounded however many there are.
-    """
-    rows = cells.groupBy(column).agg(F.sum("n_tokens").alias("n")).orderBy(F.desc("n"), column).limit(most).collect()
-    rest = (cells.agg(F.sum("n_tokens")).first()[0] or 0) - sum(r.n for r in rows)
-    sizes = {r[column]: float(r.n) ** power for r in rows}
-    if rest > 0:
-        sizes[REST] = sizes.get(REST, 0) + float(rest) ** power
-    whole = sum(sizes.values()) or 1
-    return {k: v / whole for k, v in sizes.items()}
-
-
-def _value(column: str) -> Column:
-    return F.coalesce(F.col(column).cast("string"), F.lit(REST))
-
-
-def sample_to_targets(docs: DataFrame, powers: dict[str, float], share: float = 0.5, seed: int = 1) -> DataFrame:
+    return weights.reshape(tokens.shape)
+
+
+def _raked_on_driver(cells: DataFrame, powers: dict[str, float], share: float) -> DataFrame:
+    table = cells.toArrow()
+    tokens = np.asarray(table["_n"], float)
+    places = [np.asarray(table[c].combine_chunks().dictionary_encode().indices) for c in powers]
+    sizes = [np.bincount(p, tokens) ** power for p, power in zip(places, powers.values())]
+    weights = rake(tokens, [s / max(s.sum(), 1e-300) for s in sizes], share * tokens.sum(), places)
+    kept = table.drop_columns("_n").append_column("_keep", pa.array(weights / tokens, pa.float64()))
+    return F.broadcast(cells.sparkSession.createDataFrame(kept, cells.withColumn("_keep", F.lit(0.0)).drop("_n").schema))
+
+
+def _raked_in_spark(cells: DataFrame, powers: dict[str, float], share: float) -> DataFrame:
+    """The same fitting with grouped sums and joins, for more cells than the driver should hold."""
+    spark = cells.sparkSession
+    total = share * cells.agg(F.sum("_n")).first()[0]
+    now = cells.withColumn("_w", F.col("_n") * share)
+    for c, power in powers.items():
+        sizes = cells.groupBy(c).agg(F.pow(F.sum("_n"), F.lit(power)).alias(f"_want{c}"))
+        whole = sizes.agg(F.sum(f"_want{c}")).first()[0]
+        now = now.join(sizes.withColumn(f"_want{c}", F.col(f"_want{c}") * (total / whole)), c)
+    with ExitStack() as last:
+        now = last.enter_context(workspace(spark, "raking"))(now)
+        for _ in range(ROUNDS):
+            after = now.withColumn("_before", F.col("_w"))
+            for c in powers:
+                after = after.join(after.groupBy(c).agg(F.sum("_w").alias("_have")), c)
+                after = after.withColumn("_w", F.when(F.col("_have") > 0, F.least(F.col("_w") * F.col(f"_want{c}") / F.col("_have"), "_n")).otherwise(0.0)).drop("_have")
+            with ExitStack() as fresh:
+                now = fresh.enter_context(workspace(spark, "raking"))(after.withColumn("_change", F.abs(F.col("_w") - F.col("_before"))).drop("_before"))
+                change = now.agg(F.max("_change")).first()[0]
+                now = now.drop("_change")
+                last.close()
+                last.push(fresh.pop_all())
+            if change <= CLOSE * max(total, 1):
+                break
+        return saved(now.select(*powers, (F.col("_w") / F.col("_n")).alias("_keep")), "raked-cells")
+
+
+def sample_to_targets(docs: DataFrame, powers: dict[str, float], share: float = 0.5, seed: int = 1, driver_cells: int = 100_000) -> DataFrame:
     """Add ``probability`` and ``sampled`` to ``docs``, so that the sample meets target marginals.
 
     ``docs`` has ``n_tokens`` and the columns named in ``powers``; the target share of each of a
-    column's values follows its tokens to that power. The sample has about ``share`` of all tokens.
-    Every combination of values is a cell. Cells are raked to all marginals at once, and a document's
-    probability is what its cell keeps. The draw hangs on ``doc_id``, the text's length and ``seed``
-    alone, so a repeated task draws alike. Documents without tokens have probability ``share``.
+    column's values, null being one of them, follows its tokens to that power. A power below 1
+    raises small values. The sample has about ``share`` of all tokens. Every combination of values
+    is a cell. Cells are raked to all marginals at once, and a document's probability is what its
+    cell keeps. Up to ``driver_cells`` cells are raked on the driver, more of them in Spark, with
+    the same result. The draw hangs on ``doc_id``, the text's length and ``seed`` alone, so a
+    repeated task draws alike. Documents without tokens have probability ``share``.
     """
-    spark, names = docs.sparkSession, list(powers)
-    cells = docs.groupBy(*(_value(c).alias(c) for c in names)).agg(F.sum("n_tokens").alias("n_tokens")).persist()
-    targets = {c: tempered_shares(cells, c, p) for c, p in powers.items()}
-    listed = {c: [*(v for v in t if v != REST), REST] for c, t in targets.items()}
-    pooled = lambda c: F.when(_value(c).isin(listed[c]), _value(c)).otherwise(REST)
-    place = {c: {v: i for i, v in enumerate(vs)} for c, vs in listed.items()}
-    tokens = np.zeros([len(listed[c]) for c in names])
-    for r in cells.groupBy(*(pooled(c).alias(c) for c in names)).agg(F.sum("n_tokens").alias("n")).toLocalIterator():
-        tokens[tuple(place[c][r[c]] for c in names)] = r.n or 0
-    cells.unpersist()
-    weights = rake(tokens, [np.array([targets[c].get(v, 0.0) for v in listed[c]]) for c in names], share * tokens.sum())
-    kept = [(*(listed[c][i] for c, i in zip(names, at)), float(weights[at] / tokens[at])) for at in map(tuple, np.argwhere(tokens > 0).tolist())]
-    schema = ", ".join(f"_{i} string" for i in range(len(names))) + ", _keep double"
-    table = F.broadcast(spark.createDataFrame(kept, schema))  # at most one row per combination of listed values
-    joined = docs.drop("probability", "sampled").withColumns({f"_{i}": pooled(c) for i, c in enumerate(names)}).join(table, [f"_{i}" for i in range(len(names))], "left")
+    keys = {f"_{i}": F.coalesce(F.concat(F.lit("="), F.col(f"`{c}`").cast("string")), F.lit("")) for i, c in enumerate(powers)}
+    by_key = dict(zip(keys, powers.values()))
+    with workspace(docs.sparkSession, "mixture-cells") as save:
+        cells = save(docs.where("n_tokens > 0").groupBy(*(v.alias(k) for k, v in keys.items())).agg(F.sum("n_tokens").cast("double").alias("_n")))
+        table = (_raked_on_driver if cells.count() <= driver_cells else _raked_in_spark)(cells, by_key, share)
+    joined = docs.drop("probability", "sampled").withColumns(keys).join(table, list(keys), "left")
     draw = F.pmod(F.xxhash64("doc_id", "n_tokens", F.lit(seed)), F.lit(1 << 40)) / float(1 << 40)
     chance = F.when(F.col("n_tokens") > 0, F.coalesce("_keep", F.lit(0.0))).otherwise(F.lit(share))
-    return joined.withColumn("probability", chance).withColumn("sampled", draw < F.col("probability")).drop("_keep", *(f"_{i}" for i in range(len(names))))
+    return joined.withColumn("probability", chance).withColumn("sampled", draw < F.col("probability")).drop("_keep", *keys)
 
 
 # Small sources and languages get more than their share; topics get nearly equal parts.
