@@ -51,8 +51,8 @@ class LanguageModel:
     offset: np.ndarray  # bits
     trust: np.ndarray  # bits: weight of a wrong bit in decoding
 
-    def predict(self, shares: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Per row of ``shares``: the nearest codeword's index, its probability, and the lead over the next one."""
+    def predict(self, shares: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Per row of ``shares``: the nearest codeword's index, its probability, the lead over the next one, and its distance."""
         margin = shares @ self.weights + self.offset
         loss = np.logaddexp(0, -margin[:, None, :] * self.code[None]) @ self.trust
         p = np.exp(loss.min(axis=1, keepdims=True) - loss)
@@ -60,7 +60,7 @@ class LanguageModel:
         best = p.argmax(axis=1)
         ranked = np.sort(p, axis=1)
         lead = ranked[:, -1] - ranked[:, -2] if p.shape[1] > 1 else ranked[:, -1]
-        return best, ranked[:, -1], lead
+        return best, ranked[:, -1], lead, loss.min(axis=1)
 
 
 def codewords(languages: int) -> np.ndarray:
@@ -118,14 +118,15 @@ def fit_language_model(docs: DataFrame) -> LanguageModel:
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, lead: float = 0.2) -> DataFrame:
-    """Add ``lang_pred``, ``lang_score`` (0 to 1) and ``lang_ambiguous`` to ``docs``; all rows stay.
+    """Add ``lang_pred``, ``lang_score`` (0 to 1), ``lang_ambiguous`` and ``lang_distance`` to ``docs``; all rows stay.
 
     Texts that are null or have no letter are ``und`` with score 0. ``lang_ambiguous`` marks
     texts whose two nearest codewords have probabilities within ``lead`` of each other, and
-    ``und``. Only ``text`` is read; columns of these three names are replaced.
+    ``und``. ``lang_distance`` is that to the nearest codeword, infinite for ``und``; text in none of
+    the learned languages is far from all. Only ``text`` is read; columns of these names are replaced.
     """
     ship_package(docs.sparkSession)
-    new = ("lang_pred", "lang_score", "lang_ambiguous")
+    new = ("lang_pred", "lang_score", "lang_ambiguous", "lang_distance")
     docs = docs.drop(*new)
     held = docs.sparkSession.sparkContext.broadcast(model)  # a few numbers per language
 
@@ -135,15 +136,15 @@ def identify_languages(docs: DataFrame, model: LanguageModel, lead: float = 0.2)
                 part = batch.slice(at, 256)
                 letters = np.asarray(part.column("_letters").to_pylist(), bool)
                 names = np.array([*held.value.languages, UNKNOWN], object)
-                best, score, ahead = np.full(part.num_rows, -1), np.zeros(part.num_rows), np.zeros(part.num_rows)
+                best, score, ahead, far = np.full(part.num_rows, -1), np.zeros(part.num_rows), np.zeros(part.num_rows), np.full(part.num_rows, np.inf)
                 if held.value.languages and letters.any():
                     rows = np.flatnonzero(letters)
-                    best[rows], score[rows], ahead[rows] = held.value.predict(gram_shares(part.column("text").take(pa.array(rows))))
+                    best[rows], score[rows], ahead[rows], far[rows] = held.value.predict(gram_shares(part.column("text").take(pa.array(rows))))
                 keep = [c for c in part.schema.names if c != "_letters"]
-                yield pa.RecordBatch.from_arrays([*(part.column(c) for c in keep), pa.array(names[best].tolist(), pa.string()), pa.array(score), pa.array(ahead < lead)], [*keep, *new])
+                yield pa.RecordBatch.from_arrays([*(part.column(c) for c in keep), pa.array(names[best].tolist(), pa.string()), pa.array(score), pa.array(ahead < lead), pa.array(far)], [*keep, *new])
 
     with_letters = docs.withColumn("_letters", F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)))
-    return with_letters.mapInArrow(predict, docs.withColumns({new[0]: F.lit(""), new[1]: F.lit(0.0), new[2]: F.lit(True)}).schema)
+    return with_letters.mapInArrow(predict, docs.withColumns({new[0]: F.lit(""), new[1]: F.lit(0.0), new[2]: F.lit(True), new[3]: F.lit(0.0)}).schema)
 
 
 def in_fold(key: str, folds: int, fold: int) -> Column:
