@@ -1,6 +1,7 @@
 """Stages of the corpus pipeline on small tables. All texts but the test tables' are made up."""
 
 import os
+import random
 
 import corpus_pipeline
 from inkwell.tables import load
@@ -17,3 +18,14 @@ def test_only_texts_in_a_learned_language_stay(spark):
 def test_without_any_label_texts_with_letters_stay(spark):
     docs = spark.createDataFrame([(1, "some words", None), (2, "12 34", None), (3, None, None)], "doc_id long, text string, lang string")
     assert [r.doc_id for r in corpus_pipeline.identified(spark, docs, "").collect()] == [1]
+
+
+def test_nothing_remains_of_a_copy_with_several_changed_words_in_a_line(spark):
+    rng = random.Random(4)
+    lines = [[f"w{rng.randrange(10**6)}" for _ in range(40)] for _ in range(5)]
+    text = "\n".join(map(" ".join, lines))
+    for at in (5, 15, 25):
+        lines[2][at] = "changed"
+    docs = spark.createDataFrame([(1, text, 0), (2, "\n".join(map(" ".join, lines)), 0)], "doc_id long, text string, n_chars long")
+    left = corpus_pipeline.without_near_duplicates(spark, corpus_pipeline.without_repeated_lines(spark, docs, ""), "")
+    assert [(r.doc_id, r.text) for r in left.collect()] == [(1, text)]
