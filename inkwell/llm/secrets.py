@@ -5,6 +5,7 @@ Everything is a built-in column expression: no row leaves the JVM and nothing is
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,10 +30,22 @@ KINDS = [k for k, *_ in STRONG + WEAK]
 SPANS = "array<struct<start:int,rank:int,end:int>>"
 
 
+def _running(items: Column, join: Callable[[Column, Column], Column]) -> Column:
+    """Each item joined with all items before it, in as many passes as the length has binary digits.
+
+    After a pass over distance p, an item covers itself and the 2p - 1 items before it.
+    """
+
+    def reach(done: Column, p: Column) -> Column:
+        return F.when(p < F.size(done), F.transform(done, lambda x, i: F.when(i >= p, join(F.get(done, i - p), x)).otherwise(x))).otherwise(done)
+
+    return F.aggregate(F.array(*(F.lit(1 << k) for k in range(31))), items, reach)
+
+
 def _spans(text: Column, kind: str, pattern: str, group: int, least: int, needs: tuple[str, ...] = ()) -> Column:
     """Leftmost, non-overlapping matches as (start, rank of the kind, end) in characters.
 
-    The gaps between matches and the matches themselves, added up, give the positions. A match
+    The lengths of the gaps between matches and of the matches, added up, give the positions. A match
     whose group is too short or lacks one of ``needs`` is passed over as a whole.
     """
     gaps = F.split(text, pattern, -1)
@@ -41,31 +54,32 @@ def _spans(text: Column, kind: str, pattern: str, group: int, least: int, needs:
     counts = lambda x: reduce(lambda n, need: F.when(x.rlike(need), n).otherwise(0), needs, F.length(x))
     lengths = F.transform(
         F.arrays_zip(gaps.alias("gap"), whole.alias("whole"), sized.alias("sized")),
-        lambda x: F.struct(F.length(x["gap"]).alias("gap"), F.length(x["whole"]).alias("size"), counts(x["sized"]).alias("counts")),
+        lambda x: F.struct((F.length(x["gap"]) + F.length(x["whole"])).alias("end"), F.length(x["whole"]).alias("size"), counts(x["sized"]).alias("counts")),
     )
-    none = F.array().cast(SPANS)
-
-    def step(done: Column, x: Column) -> Column:
-        start = done["at"] + x["gap"]
-        span = F.array(F.struct(start.alias("start"), F.lit(KINDS.index(kind)).alias("rank"), (start + x["size"]).alias("end")))
-        return F.struct(
-            F.coalesce(start + x["size"], start).alias("at"),
-            F.when(x["counts"] >= least, F.concat(done["found"], span)).otherwise(done["found"]).alias("found"),
-        )
-
-    found = F.aggregate(lengths, F.struct(F.lit(0).alias("at"), none.alias("found")), step, lambda done: done["found"])
-    return F.when(text.rlike(pattern), found).otherwise(none)
+    placed = _running(lengths, lambda before, x: F.struct((before["end"] + x["end"]).alias("end"), x["size"].alias("size"), x["counts"].alias("counts")))
+    span = lambda x: F.struct((x["end"] - x["size"]).alias("start"), F.lit(KINDS.index(kind)).alias("rank"), x["end"].alias("end"))
+    found = F.transform(F.filter(placed, lambda x: x["counts"] >= least), span)
+    return F.when(text.rlike(pattern), found).otherwise(F.array()).cast(SPANS)
 
 
 def _beside(spans: Column, others: Column, reach: int) -> Column:
-    """The spans that have one of ``others`` at most ``reach`` characters before or after them, itself excepted."""
-    return F.filter(
-        spans,
-        lambda s: F.exists(
-            others,
-            lambda o: (o["start"] < s["end"] + reach) & (o["end"] > s["start"] - reach) & ((o["end"] <= s["start"]) | (o["start"] >= s["end"])),
-        ),
-    )
+    """The spans that have one of ``others`` less than ``reach`` characters before or after them, itself excepted.
+
+    All borders are sorted once per direction. The last border of another span before each
+    span is the nearest, so no pairs are formed.
+    """
+    event = "array<struct<at:int,asks:boolean,last:int,span:struct<start:int,rank:int,end:int>,near:boolean>>"
+    asked = F.transform(spans, lambda s: F.struct(s.alias("span"), F.lit(False).alias("near")))
+    for other, own in ((lambda s: s["end"], lambda s: s["start"]), (lambda s: -s["start"], lambda s: -s["end"])):
+        borders = F.transform(others, lambda o: F.struct(other(o).alias("at"), F.lit(False), other(o), F.lit(None), F.lit(None))).cast(event)
+        places = F.transform(asked, lambda s: F.struct(own(s["span"]).alias("at"), F.lit(True), F.lit(None), s["span"], s["near"])).cast(event)
+        last = _running(
+            F.array_sort(F.concat(borders, places)),
+            lambda before, x: F.struct(x["at"].alias("at"), x["asks"].alias("asks"), F.greatest(before["last"], x["last"]).alias("last"), x["span"].alias("span"), x["near"].alias("near")),
+        )
+        close = lambda x: x["near"] | F.coalesce(x["at"] - x["last"] < reach, F.lit(False))
+        asked = F.transform(F.filter(last, lambda x: x["asks"]), lambda x: F.struct(x["span"].alias("span"), close(x).alias("near")))
+    return F.when(F.size(spans) > 0, F.transform(F.filter(asked, lambda s: s["near"]), lambda s: s["span"])).otherwise(F.array()).cast(SPANS)
 
 
 def find_secrets(docs: DataFrame, reach: int = 200) -> DataFrame:
@@ -76,7 +90,7 @@ def find_secrets(docs: DataFrame, reach: int = 200) -> DataFrame:
     is within ``reach`` characters: a name or a mixed-case key needs the other or a strong
     secret, and an endpoint needs a secret beside it that is itself linked to a name. The
     intervals of one text are joined within its row. Positions are characters, the end exclusive.
-    A null text has none. The scan is linear in the text; linking takes weak times other spans.
+    A null text has none. The work grows with the length of a text and, up to a logarithm, with its matches.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     columns = [F.col(f"`{c}`") for c in docs.columns if c != "secrets"]
