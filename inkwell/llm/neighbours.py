@@ -32,6 +32,12 @@ def _strings(x: np.ndarray) -> np.ndarray:
     return np.stack([((x @ rng.normal(size=(x.shape[1], BITS)) > 0) * place).sum(axis=1, dtype=np.uint64) for _ in range(TREES)])
 
 
+def _scaled(x: np.ndarray, axis: int | None) -> np.ndarray:
+    """Vectors divided by the largest length (``axis`` None) or each by its own (1), however large their values."""
+    x = x / np.abs(x).max(axis=axis, keepdims=True)
+    return x / np.linalg.norm(x, axis=1, keepdims=True).max(axis=axis, keepdims=True)
+
+
 class PrefixForest:
     """Sorted hash strings of some vectors, one array per tree."""
 
@@ -103,18 +109,19 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, effo
             if asks.all() or not asks.any():
                 continue
             base, base_ids, asked, asked_ids = x[~asks], ids[~asks], x[asks], ids[asks]
-            scaled = base / np.linalg.norm(base, axis=1).max()
+            base_unit, asked_unit = _scaled(base, None), _scaled(asked, 1)
             # One more dimension gives all vectors the same length, so that angles rank as inner products do.
-            lifted = np.column_stack([scaled, np.sqrt(np.maximum(0, 1 - (scaled**2).sum(axis=1)))])
+            lifted = np.column_stack([base_unit, np.sqrt(np.maximum(0, 1 - (base_unit**2).sum(axis=1)))])
             forest = PrefixForest(lifted)
-            single = base.astype(np.float32)
+            single, asked_single = base_unit.astype(np.float32), asked_unit.astype(np.float32)
+            # Between vectors of at most length 1, single precision is off by no more than this.
+            off = (base.shape[1] + 4) * 2.0**-23
             rows = []
-            for i, found in enumerate(forest.candidates(np.column_stack([asked, np.zeros(len(asked))]), int(effort * len(base)) + k)):
+            for i, found in enumerate(forest.candidates(np.column_stack([asked_unit, np.zeros(len(asked))]), int(effort * len(base)) + k)):
                 found = found[base_ids[found] != asked_ids[i]]
                 if len(found) > k:  # keep what may be among the k largest once it is computed exactly
-                    near = single[found] @ asked[i].astype(np.float32)
-                    least = np.partition(near, -k)[-k]
-                    found = found[near >= least - 1e-5 * max(1, np.abs(near).max())]
+                    near = single[found] @ asked_single[i]
+                    found = found[near >= np.partition(near, -k)[-k] - 2 * off]
                 score = (base[found] * asked[i]).sum(axis=1)
                 best = np.lexsort((base_ids[found], -score))[:k]
                 rows.append((np.full(len(best), asked_ids[i]), base_ids[found][best], score[best]))
