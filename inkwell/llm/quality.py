@@ -158,7 +158,11 @@ def score_quality(vectors: DataFrame, labelled: DataFrame, max_labelled: int = 2
     At most ``max_labelled`` labelled rows are fitted on, taken by the hash of their vector;
     labels other than 0 and 1 are left out. Every row is scored, texts without words too.
     """
-    sample = labelled.where("quality in (0, 1)").orderBy(F.xxhash64("vector", "quality")).limit(max_labelled).select("vector", "quality").toPandas()
+    labelled = labelled.where("quality in (0, 1)").withColumn("place", F.xxhash64("vector", "quality"))
+    # Rows beyond a hash that leaves a few more than needed stay where they are, so the driver's share does not grow.
+    part = min(1.0, (max_labelled + 6 * max_labelled**0.5) / max(1, labelled.count()))
+    near = labelled.where(F.col("place") <= int(part * (2**64 - 2**12)) - 2**63)
+    sample = near.orderBy("place").limit(max_labelled).select("vector", "quality").toPandas()
     x = np.stack(sample.vector.to_numpy()) if len(sample) else np.zeros((0, FEATURES))
     shared = vectors.sparkSession.sparkContext.broadcast(fit_network(x.astype(float), sample.quality.to_numpy()))
 
