@@ -58,15 +58,14 @@ def assign_batches(samples: DataFrame, batch_size: int = 500, n_buckets: int | N
     )
 
 
-def shard_of(sample_id: str, k: int) -> Column:
-    """Shard of a sample: its id modulo K. It depends on the id and K only."""
-    return F.pmod(F.col(sample_id), F.lit(k)).cast("int")
+def assign_shards(samples: DataFrame, k: int = 12, n_buckets: int | None = None) -> DataFrame:
+    """Valid distinct samples dealt out in order of their ids to shards 0..K-1.
 
-
-def assign_shards(samples: DataFrame, k: int = 12) -> DataFrame:
-    """Valid distinct samples with a shard in 0..K-1 that depends only on the id and K."""
-    ids = drop_invalid_samples(samples).select("sample_id").distinct()
-    return ids.select("sample_id", shard_of("sample_id", k).alias("shard"))
+    The shards' sizes differ by one at most, whatever the ids are. A sample's shard depends
+    on K and the set of valid ids, not on the order or number of rows.
+    """
+    ranked = dense_ordinal(drop_invalid_samples(samples), "sample_id", n_buckets, "k")
+    return ranked.select("sample_id", F.pmod("k", F.lit(k)).cast("int").alias("shard"))
 
 
 def shard_sizes(rows: DataFrame, k: int, shard_col: str = "shard") -> DataFrame:

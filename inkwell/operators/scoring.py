@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -240,6 +241,45 @@ def append_logits(images: DataFrame, model: LoadedModel) -> DataFrame:
     return images.mapInArrow(run, schema)
 
 
+def _append_own_logits(iterator, models: dict[int, LoadedModel]):
+    import pyarrow as pa
+
+    for batch in iterator:
+        runs = batch.column("run_id").to_numpy(zero_copy_only=False)
+        for run in np.unique(runs):
+            yield from _append_logits([batch.filter(pa.array(runs == run))], models[int(run)])
+
+
+def score_as_of(samples: DataFrame, weights: DataFrame, runs: DataFrame, specs: DataFrame) -> DataFrame:
+    """Every row of ``samples`` scored by the newest finished model that existed at its ``received_at``.
+
+    A finished run's final model exists from the moment its last round was written whole; of models that
+    appear at the same time the largest ``run_id`` counts. Adds ``run_id`` and ``logits``, null where
+    no model existed yet.
+    """
+    last = W.final_round_weights(weights)
+    finished = runs.where("status = 'finished'").select("run_id", "spec_id")
+    whole = W.model_completeness(last, runs, specs).groupBy("run_id").agg(F.bool_and("complete").alias("ok")).where("ok").select("run_id")
+    since = last.groupBy("run_id").agg(F.max("written_at").alias("since")).join(whole, "run_id").join(finished.select("run_id"), "run_id")
+    # One row per finished run reaches the driver, as when their models are loaded.
+    known = F.lit(None).cast("array<struct<since:timestamp,run_id:bigint>>")
+    if found := since.select(F.unix_micros("since"), "run_id").collect():
+        known = F.array(*(F.struct(F.timestamp_micros(F.lit(at)).alias("since"), F.lit(run).cast("long").alias("run_id")) for at, run in found))
+    newest = F.array_max(F.filter(known, lambda m: m["since"] <= F.col("received_at")))["run_id"]
+    chosen = samples.withColumn("run_id", newest)
+    blocks = final_model_blocks(weights.join(since, "run_id", "left_semi")).persist()
+    scored = [chosen.where("run_id is null").withColumn("logits", F.lit(None).cast("array<float>"))]
+    ship_package(samples.sparkSession)
+    try:
+        for group in gather_models(blocks, checked_models(blocks, runs, specs), load_specs(specs)):
+            models = samples.sparkSession.sparkContext.broadcast({m.run_id: m for m in group})
+            mine = chosen.where(F.col("run_id").isin([m.run_id for m in group]))
+            scored.append(mine.mapInArrow(lambda it, models=models: _append_own_logits(it, models.value), scored[0].schema))
+    finally:
+        blocks.unpersist()
+    return reduce(DataFrame.unionByName, scored)
+
+
 def final_model_blocks(weights: DataFrame) -> DataFrame:
     return W.final_models(weights).select("run_id", "round", "name", "block", "values")
 

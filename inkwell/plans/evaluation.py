@@ -45,6 +45,17 @@ def predict_class(spark: SparkSession, folder: str) -> DataFrame:
     return S.with_prediction(_scored(spark, folder)).select("run_id", "sample_id", "prediction")
 
 
+def score_as_of_arrival(spark: SparkSession, folder: str) -> DataFrame:
+    """Every valid arrival classified by the newest finished model that existed when it arrived.
+
+    Copies of an arrival are dropped once they are scored, when a row is ten numbers and no longer a picture.
+    """
+    _, weights, runs, specs = _inputs(spark, folder)
+    samples = drop_invalid_samples(load(spark, folder, "image_samples")).select("sample_id", "received_at", "label", "pixels")
+    scored = S.with_prediction(S.score_as_of(samples, weights, runs, specs).drop("pixels"))
+    return scored.dropDuplicates(["sample_id", "received_at"]).select("sample_id", "received_at", "label", "run_id", "logits", "prediction")
+
+
 def mean_cross_entropy(spark: SparkSession, folder: str) -> DataFrame:
     """Mean softmax cross-entropy of each run's final model on the evaluation images."""
     m = S.run_metrics(_scored(spark, folder), ["run_id"]).select("run_id", "n_rows", "loss")

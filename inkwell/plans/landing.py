@@ -5,9 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from inkwell.operators.landed import training_rows_from_landing
 from inkwell.operators.ordering import dense_ordinal
+from inkwell.operators.pictures import merge_pictures
+from inkwell.operators.samples import drop_invalid_samples
 from inkwell.sources import chunks as C
 from inkwell.sources import idx as X
+from inkwell.sources.chunk_sink import write_chunk_files
 from inkwell.session import job_folder
 from inkwell.tables import load
 
@@ -47,6 +51,27 @@ def idx_file_check(spark: SparkSession, folder: str) -> DataFrame:
     return X.idx_file_check(load(spark, folder, "idx_files"))
 
 
+def merge_image_sources(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Every picture that arrived, landed as a chunk or came in an IDX set, once, with an undisputed label.
+
+    The table is written under ``target`` as ``pictures``, one folder per status, so disputed pictures and those
+    of the evaluation set are listed beside it; damaged files are listed as ``damaged_chunks`` and ``damaged_sets``.
+    """
+    target = target or job_folder(spark, "merged-pictures")
+    chunks, sets = load(spark, folder, "chunk_files"), load(spark, folder, "idx_files")
+    C.chunk_rejects(chunks).write.parquet(f"{target}/damaged_chunks")
+    X.idx_file_check(sets).where("not ok").write.parquet(f"{target}/damaged_sets")
+    sources = {
+        "samples": drop_invalid_samples(load(spark, folder, "image_samples")),
+        "chunks": training_rows_from_landing(chunks),
+        "idx": X.read_idx_images(sets).where("height = 28 and width = 28 and label between 0 and 9"),
+    }
+    merged = merge_pictures(sources, load(spark, folder, "holdout_images"))
+    merged.write.partitionBy("status").parquet(f"{target}/pictures")
+    usable = spark.read.schema(merged.schema).parquet(f"{target}/pictures").where("status = 'usable'")
+    return usable.select("picture_id", "pixels", "label", "n_samples", "n_chunks", "n_idx")
+
+
 def ranked_rows(rows: DataFrame, group: str, order: str, name: str = "k") -> DataFrame:
     """Global 0-based position of rows ordered by (group, order) where ``order`` counts 0.. within a group.
 
@@ -75,7 +100,7 @@ def land_images(images: DataFrame, target: str, first: int | None = None) -> Non
         "pixels",
         "label",
     )
-    C.write_npz_chunks(rows, target, "chunk_no", short_final=LANDING_CHUNK).count()
+    write_chunk_files(rows, target, LANDING_CHUNK)
 
 
 def idx_to_landing_batch(spark: SparkSession, folder: str) -> DataFrame:
@@ -105,7 +130,7 @@ def write_npz_chunks(spark: SparkSession, folder: str) -> DataFrame:
     """Export the evaluation images as numbered landing chunks of 1,000 and read them back."""
     rows = _holdout_chunks(spark, folder, EXPORT_CHUNK)
     target = job_folder(spark, "export")
-    C.write_npz_chunks(rows, target, "chunk_id", short_final=EXPORT_CHUNK).count()
+    write_chunk_files(rows.withColumnRenamed("chunk_id", "chunk_no"), target, EXPORT_CHUNK)
     return C.exported_chunk_summary(C.landing_files(spark, target))
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from inkwell.operators import ordering, samples
 from inkwell.session import job_folder
@@ -100,14 +101,14 @@ def assign_batches(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def assign_shards(spark: SparkSession, folder: str) -> DataFrame:
-    """Valid distinct samples with a shard in 0..11 that depends only on the id."""
+    """Valid distinct samples dealt out evenly to shards 0..11, in order of their ids."""
     return ordering.assign_shards(_samples(spark, folder), SHARDS)
 
 
 def shard_sizes(spark: SparkSession, folder: str) -> DataFrame:
     """Valid rows (repeats counted) per shard ``sample_id mod 12``, empty shards included."""
     valid = samples.drop_invalid_samples(_samples(spark, folder))
-    return ordering.shard_sizes(valid.select(ordering.shard_of("sample_id", SHARDS).alias("shard")), SHARDS)
+    return ordering.shard_sizes(valid.select(F.pmod("sample_id", F.lit(SHARDS)).cast("int").alias("shard")), SHARDS)
 
 
 def shard_balance_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -226,8 +227,8 @@ FROM (SELECT sample_id, row_number() OVER (ORDER BY sample_id) - 1 AS k FROM (SE
 """
 
 SHARD_ASSIGNMENT_SQL = f"""
-SELECT DISTINCT sample_id, CAST(((sample_id % 12) + 12) % 12 AS INTEGER) AS shard
-FROM image_samples WHERE ({REJECT_REASON_SQL}) IS NULL
+WITH v AS (SELECT DISTINCT sample_id FROM image_samples WHERE ({REJECT_REASON_SQL}) IS NULL)
+SELECT sample_id, CAST((row_number() OVER (ORDER BY sample_id) - 1) % 12 AS INTEGER) AS shard FROM v
 """
 
 SHARD_SIZES_SQL = f"""

@@ -12,6 +12,7 @@ from inkwell.functions.network import ModelSpec, init_params, zero_params
 from inkwell.operators import samples as S
 from inkwell.operators import training as TR
 from inkwell.operators import weights as W
+from inkwell.operators.landed import LandedRows
 from inkwell.operators.scoring import LoadedModel, append_logits, load_specs, run_metrics, score_with, with_prediction
 from inkwell.plans.landing import land_images
 from inkwell.session import job_folder
@@ -150,37 +151,28 @@ def train_save_load_score(spark: SparkSession, folder: str, target: str | None =
     )
 
 
-def training_rows_from_landing(files: DataFrame) -> DataFrame:
-    """Decoded chunk rows that training can use: label 0..9 and a 28 x 28 image of byte values."""
-    rows = C.read_chunks(files)
-    return rows.filter(
-        F.col("label").between(0, 9)
-        & (F.col("height") == 28)
-        & (F.col("width") == 28)
-        & (F.size("pixels") == 784)
-        & F.forall("pixels", lambda p: (p >= 0) & (p <= 255))
-    ).select("path", "row_in_file", "pixels", "label")
+def fit_landed(spark: SparkSession, files: C.FileSource, specs: DataFrame, target: str) -> DataFrame:
+    """Train on chunk files for five rounds on twelve shards; files that landed meanwhile join before each round.
 
-
-def _fit_landed(spark: SparkSession, files: DataFrame, specs: DataFrame, target: str) -> DataFrame:
-    """Train on the images of chunk files; rejected files and the model go under ``target``."""
+    Every round is measured on the rows it was trained on. A round without rows is left out.
+    Rejected files are listed under ``target``, and the last model is saved there.
+    """
     spec = spec_named(specs, "default")
-    C.chunk_rejects(files).write.parquet(f"{target}/rejects")
-    rows = training_rows_from_landing(files)
-    shard = F.pmod(F.xxhash64("path", "row_in_file"), F.lit(LANDING_SHARDS)).cast("int")
-    sharded = TR.shard_rows(rows, LANDING_SHARDS, shard)
+    landed = LandedRows(spark, files, LANDING_SHARDS, target)
     try:
-        w, history = TR.fit(sharded, spec, LANDING_SHARDS, FIT_ROUNDS, 1, LEARNING_RATE, SEED, measure_on_rows=True)
+        w, history = TR.fit(
+            lambda _: landed.take_in(), spec, LANDING_SHARDS, FIT_ROUNDS, 1, LEARNING_RATE, SEED, measure_on_rows=True
+        )
     finally:
-        sharded.unpersist()
+        landed.release()
     save_trained_model(spark, w, spec, specs, f"{target}/model")
     return _history_frame(spark, history)
 
 
 def train_from_landing(spark: SparkSession, folder: str) -> DataFrame:
-    """Decode the landing chunk files, train five rounds on twelve shards, measured on the training rows."""
-    files, specs = load(spark, folder, "chunk_files"), load(spark, folder, "model_specs")
-    return _fit_landed(spark, files, specs, job_folder(spark, "landing-training"))
+    """Train on the landing chunk files for five rounds; files that land meanwhile join before each round."""
+    files = C.table_source(lambda: load(spark, folder, "chunk_files"))
+    return fit_landed(spark, files, load(spark, folder, "model_specs"), job_folder(spark, "landing-training"))
 
 
 def ingest_and_train(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
@@ -192,7 +184,7 @@ def ingest_and_train(spark: SparkSession, folder: str, target: str | None = None
     images = read_idx_images(load(spark, folder, "idx_files")).filter("height = 28 and width = 28")
     land_images(images, f"{target}/landed")
     files = C.landing_files(spark, f"{target}/landed")
-    history = _fit_landed(spark, files, load(spark, folder, "model_specs"), target)
+    history = fit_landed(spark, C.folder_source(spark, f"{target}/landed"), load(spark, folder, "model_specs"), target)
     n_files = files.select("path").count()
     return history.select("round", F.lit(n_files).cast("bigint").alias("n_files"), "n_samples", "n_shards", "loss", "accuracy")
 

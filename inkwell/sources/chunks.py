@@ -9,17 +9,24 @@ expressions, and counting, gap finding and summaries are Spark aggregations.
 from __future__ import annotations
 
 import time
+from collections.abc import Callable
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from inkwell.session import ship_package
-from inkwell.sources.fs import exists, qualified
+from inkwell.sources.chunk_sink import chunk_name
+from inkwell.sources.fs import exists, file_system, literal
+from inkwell.sources.npz import encode_rows
+
+GAP_RUN = 65_536  # missing counters listed from one row
 
 CHUNK_NAME = r"^chunk_(\d+)_(final_)?(\d+)\.npz$"
 
+FILES_SCHEMA = "path string, modification_time timestamp, length bigint, content binary"
+
 DECODED_SCHEMA = T.StructType(
     [
         T.StructField("path", T.StringType()),
@@ -47,18 +54,48 @@ def landing_files(spark: SparkSession, folder: str, recursive: bool = True) -> D
 
     A missing folder reads as no files.
     """
-    schema = "path string, modification_time timestamp, length bigint, content binary"
     if not exists(spark, folder):
-        return spark.createDataFrame([], schema)
+        return spark.createDataFrame([], FILES_SCHEMA)
     return (
         spark.read.format("binaryFile")
         .option("pathGlobFilter", "*.npz")
         .option("recursiveFileLookup", str(recursive).lower())
-        .load(folder)
+        .load(literal(folder))
         .withColumnRenamed("modificationTime", "modification_time")
     )
 
 
+FileSource = Callable[[DataFrame | None], DataFrame]
+
+
+def folder_source(spark: SparkSession, folder: str) -> FileSource:
+    """Chunk files of a landing folder that may still fill up.
+
+    Called with None it lists the folder anew; called with a table of ``path`` it gives those
+    files, so that what is already known is not read again.
+    """
+
+    def read(only: DataFrame | None = None) -> DataFrame:
+        if only is None:
+            return landing_files(spark, folder)
+        # Spark lists input files on the driver in any case.
+        paths = [literal(r.path) for r in only.select("path").collect()]
+        if not paths:
+            return spark.createDataFrame([], FILES_SCHEMA)
+        return spark.read.format("binaryFile").load(paths).withColumnRenamed("modificationTime", "modification_time")
+
+    return read
+
+
+def table_source(read_table: Callable[[], DataFrame]) -> FileSource:
+    """The same for landing folders given as a table of files, which ``read_table`` reads anew."""
+
+    def read(only: DataFrame | None = None) -> DataFrame:
+        return read_table() if only is None else read_table().join(only.select("path"), "path", "left_semi")
+
+    return read
+
+
 def npz_only(files: DataFrame) -> DataFrame:
     """Files whose path ends in '.npz' (case-sensitive); other files are ignored."""
     return files.filter(F.col("path").endswith(".npz"))
@@ -170,11 +207,11 @@ def _name_parts(files: DataFrame) -> DataFrame:
         "length",
     ).select(
         "*",
-        F.when(F.regexp_like("file_name", F.lit(CHUNK_NAME)), F.regexp_extract("file_name", CHUNK_NAME, 1).cast("int")).alias(
+        F.when(F.regexp_like("file_name", F.lit(CHUNK_NAME)), F.regexp_extract("file_name", CHUNK_NAME, 1).try_cast("int")).alias(
             "counter"
         ),
         F.when(
-            F.regexp_like("file_name", F.lit(CHUNK_NAME)), F.regexp_extract("file_name", CHUNK_NAME, 3).cast("bigint")
+            F.regexp_like("file_name", F.lit(CHUNK_NAME)), F.regexp_extract("file_name", CHUNK_NAME, 3).try_cast("bigint")
         ).alias("unix_seconds"),
         F.col("file_name").contains("_final_").alias("is_final"),
     )
@@ -190,43 +227,20 @@ def chunk_inventory(files: DataFrame) -> DataFrame:
 
 
 def chunk_counter_gaps(files: DataFrame) -> DataFrame:
-    """Counters missing between each folder's smallest and largest chunk counter."""
-    parts = _name_parts(npz_only(files)).filter(F.col("counter").isNotNull()).select("folder", "counter")
-    span = parts.groupBy("folder").agg(F.min("counter").alias("lo"), F.max("counter").alias("hi"))
-    every = span.select("folder", F.explode(F.sequence("lo", "hi")).alias("missing_counter"))
-    present = parts.select("folder", F.col("counter").alias("missing_counter")).distinct()
-    return every.join(present, ["folder", "missing_counter"], "left_anti")
-
-
-# ----------------------------------------------------------------------- writing
-
-
-def _chunk_name(counter: int, final: bool, seconds: int) -> str:
-    return f"chunk_{counter:04d}_{'final_' if final else ''}{seconds}.npz"
-
-
-def _file_system(uri: str):
-    """The Arrow file system of a qualified path, and the path inside it."""
-    import pyarrow.fs as pafs
-
-    if uri.startswith("file:"):
-        return pafs.LocalFileSystem(), "/" + uri[5:].lstrip("/")
-    return pafs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+    """Counters missing between each folder's smallest and largest chunk counter.
 
+    Counters beyond 32 bits count as none. A gap is listed in runs of bounded length, so a
+    single odd counter makes many rows but no huge one.
+    """
+    counters = _name_parts(npz_only(files)).select("folder", F.col("counter").cast("long").alias("counter")).where("counter is not null").distinct()
+    after = F.lead("counter").over(Window.partitionBy("folder").orderBy("counter"))
+    gaps = counters.select("folder", (F.col("counter") + 1).alias("lo"), (after - 1).alias("hi")).where("lo <= hi")
+    runs = gaps.select("folder", "hi", F.explode(F.sequence("lo", "hi", F.lit(GAP_RUN).cast("long"))).alias("lo"))
+    every = F.sequence("lo", F.least("hi", F.col("lo") + GAP_RUN - 1))
+    return runs.select("folder", F.explode(every.cast("array<int>")).alias("missing_counter"))
 
-def write_npz_chunks(
-    samples: DataFrame, target: str, chunk_col: str = "chunk_no", seconds: int | None = None, short_final: int | None = None
-) -> DataFrame:
-    """Write each group of ``chunk_col`` as one chunk file under ``target``.
 
-    ``samples`` needs ``sample_id, pixels, label`` and a position column ``pos`` that
-    orders rows within a chunk. A chunk with fewer than ``short_final`` rows (the
-    last one) is named final. Returns one row per written file.
-    """
-    keyed = samples.select(
-        F.lit(qualified(samples.sparkSession, target)).alias("folder"), F.col(chunk_col).alias("chunk_no"), "pos", "sample_id", "pixels", "label"
-    )
-    return write_npz_chunks_by_folder(keyed, short_final, seconds)
+# ----------------------------------------------------------------------- writing
 
 
 def write_npz_chunks_by_folder(rows: DataFrame, full_size: int | None, seconds: int | None = None) -> DataFrame:
@@ -235,9 +249,7 @@ def write_npz_chunks_by_folder(rows: DataFrame, full_size: int | None, seconds:
     Folders are qualified paths, so that tasks write where Spark reads.
     A group is one chunk, whose row count the caller bounds. Each file is written
     under a temporary name and renamed when complete, so readers never see a partial
-    chunk, and a retried task writes the same name again. Images that are not
-    28 x 28 byte values are stored as zeros, flagged false in a ``shape_ok`` array, and
-    come back without pixels.
+    chunk, and a retried task writes the same name again.
     """
     ship_package(rows.sparkSession)
     seconds = int(time.time()) if seconds is None else int(seconds)
@@ -247,30 +259,16 @@ def write_npz_chunks_by_folder(rows: DataFrame, full_size: int | None, seconds:
         import uuid
 
         import pyarrow as pa
-        import pyarrow.compute as pc
-
-        from inkwell.sources.npz import encode_chunk
 
         folder, counter = key[0].as_py(), key[1].as_py()
         rows = rows.sort_by("pos")
         n = rows.num_rows
-        pixels = rows.column("pixels").combine_chunks()
-        length = pc.fill_null(pc.list_value_length(pixels), 0).to_numpy(zero_copy_only=False)
-        flat = pc.fill_null(pixels.flatten(), -1).to_numpy(zero_copy_only=False)
-        whole = np.flatnonzero(length == 784)
-        values = flat[(np.cumsum(length) - length)[whole, None] + np.arange(784)]
-        sound = ((values >= 0) & (values <= 255)).all(axis=1)
-        images = np.zeros((n, 28, 28), dtype=np.uint8)
-        images[whole[sound]] = values[sound].reshape(-1, 28, 28)
-        ok = np.zeros(n, dtype=bool)
-        ok[whole[sound]] = True
-        labels = pc.fill_null(rows.column("label"), -1).to_numpy()
-        name = _chunk_name(counter, full_size is not None and n < full_size, seconds)
-        fs, base = _file_system(folder)
+        name = chunk_name(counter, full_size is not None and n < full_size, seconds)
+        fs, base = file_system(folder)
         fs.create_dir(base, recursive=True)
         tmp = f"{base}/.{name}.{uuid.uuid4().hex}.tmp"
         with fs.open_output_stream(tmp) as f:
-            f.write(encode_chunk(images, labels, rows.column("sample_id").to_numpy(), ok))
+            f.write(encode_rows(rows))
         fs.move(tmp, f"{base}/{name}")
         return pa.table(
             {"folder": [folder], "counter": pa.array([counter], pa.int32()), "path": [f"{folder}/{name}"], "n_rows": pa.array([n], pa.int32())}

@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+import re
+import sys
+from types import ModuleType
+
+from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
 
@@ -11,6 +16,11 @@ def _fs_path(spark: SparkSession, folder: str):
     return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path
 
 
+def literal(path: str) -> str:
+    """``path`` for Spark's readers, which take some characters for patterns."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
 def exists(spark: SparkSession, folder: str) -> bool:
     fs, path = _fs_path(spark, folder)
     return bool(fs.exists(path))
@@ -51,3 +61,27 @@ def batch_ids(spark: SparkSession, folder: str, prefix: str = "batch_id=") -> li
             except ValueError:
                 continue
     return sorted(out)
+
+
+def file_system(uri: str):
+    """The Arrow file system of a qualified path, and the path inside it."""
+    import pyarrow.fs as pafs
+
+    if uri.startswith("file:"):
+        return pafs.LocalFileSystem(), "/" + uri[5:].lstrip("/")
+    return pafs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+
+
+def register_source(spark: SparkSession, source: type, *modules: ModuleType) -> None:
+    """Make a Python data source known to the session.
+
+    Its code, and that of the given modules, travels by value: the processes that plan a read
+    or a write do not get the package that tasks get.
+    """
+    for module in (sys.modules[__name__], *modules):
+        cloudpickle.register_pickle_by_value(module)
+    try:
+        spark.dataSource.register(source)
+    finally:
+        for module in (sys.modules[__name__], *modules):
+            cloudpickle.unregister_pickle_by_value(module)

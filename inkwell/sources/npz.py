@@ -93,3 +93,24 @@ def encode_chunk(
         arrays["shape_ok"] = np.asarray(shape_ok, dtype=bool)
     np.savez_compressed(buf, **arrays)
     return buf.getvalue()
+
+
+def encode_rows(rows) -> bytes:
+    """A chunk file of an Arrow table with ``sample_id, pixels, label``, in its order.
+
+    Images that are not 28 x 28 byte values are stored as zeros, flagged false in a
+    ``shape_ok`` array, and come back without pixels.
+    """
+    import pyarrow.compute as pc
+
+    pixels = rows.column("pixels").combine_chunks()
+    length = pc.fill_null(pc.list_value_length(pixels), 0).to_numpy(zero_copy_only=False)
+    flat = pc.fill_null(pixels.flatten(), -1).to_numpy(zero_copy_only=False)
+    whole = np.flatnonzero(length == 784)
+    values = flat[(np.cumsum(length) - length)[whole, None] + np.arange(784)]
+    sound = ((values >= 0) & (values <= 255)).all(axis=1)
+    images = np.zeros((rows.num_rows, 28, 28), dtype=np.uint8)
+    images[whole[sound]] = values[sound].reshape(-1, 28, 28)
+    ok = np.zeros(rows.num_rows, dtype=bool)
+    ok[whole[sound]] = True
+    return encode_chunk(images, pc.fill_null(rows.column("label"), -1).to_numpy(), rows.column("sample_id").to_numpy(), ok)

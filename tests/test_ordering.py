@@ -1,6 +1,9 @@
 """Ranks, prefixes and shards without a global sort, against brute force."""
 
 import random
+from collections import Counter
+
+import pytest
 
 from inkwell.operators import ordering as O
 
@@ -41,13 +44,14 @@ def test_take_more_than_available(spark):
     assert sorted(r["sample_id"] for r in got) == list(range(7))
 
 
-def test_shards_do_not_depend_on_partitioning(spark):
-    df = spark.createDataFrame([(i * 7 + 1,) for i in range(500)], "sample_id bigint")
-    a = {r[0]: r[1] for r in df.select("sample_id", O.shard_of("sample_id", 12)).collect()}
-    b = {r[0]: r[1] for r in df.repartition(9).select("sample_id", O.shard_of("sample_id", 12)).collect()}
-    assert a == b
-    sizes = {r["shard"]: r["n_rows"] for r in O.shard_sizes(df.select(O.shard_of("sample_id", 12).alias("shard")), 12).collect()}
-    assert len(sizes) == 12 and sum(sizes.values()) == 500
+@pytest.mark.parametrize("stride", [1, 12, 7])
+def test_shards_are_even_for_any_ids_and_any_partitioning(spark, stride):
+    rows = [(i * stride, 28, 28, [0] * 784, i % 10) for i in range(1200)]
+    df = spark.createDataFrame(rows, "sample_id long, height int, width int, pixels array<int>, label int")
+    bad = df.limit(5).selectExpr("-sample_id - 1 as sample_id", "height", "width", "pixels", "99 as label")
+    shards = {r.sample_id: r.shard for r in O.assign_shards(df.union(bad)).collect()}
+    assert shards == {r.sample_id: r.shard for r in O.assign_shards(df.union(df).repartition(9), n_buckets=3).collect()}
+    assert len(shards) == 1200 and Counter(shards.values()) == dict.fromkeys(range(12), 100)
 
 
 def test_shard_sizes_with_no_rows(spark):

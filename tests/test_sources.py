@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from inkwell.sources import chunks as C
 from inkwell.sources import idx as X
+from inkwell.sources.chunk_sink import write_chunk_files
 from inkwell.sources.npz import decode_chunk, encode_chunk
 
 
@@ -95,24 +96,43 @@ def test_scan_of_a_landing_folder(spark):
     assert gaps == [3]
 
 
+def test_odd_counters_neither_stop_nor_hide_gaps(spark):
+    names = ["chunk_0001_1.npz", "chunk_0003_1.npz", "chunk_0003_final_2.npz", "chunk_200000_1.npz", "chunk_99999999999_1.npz", "chunk_5_99999999999999999999.npz"]
+    files = spark.createDataFrame([(f"file:/x/{n}",) for n in names] + [("file:/y/chunk_2147483647_1.npz",)], "path string").selectExpr("*", "0L as length", "cast(null as binary) as content")
+    missing = [r.missing_counter for r in C.chunk_counter_gaps(files).collect()]
+    assert sorted(missing) == [i for i in range(2, 200_000) if i not in (3, 5)]
+    assert C.chunk_inventory(files).where("counter is null").count() == 1
+
+
 def test_missing_landing_folder_reads_as_empty(spark):
     assert C.read_chunks(C.landing_files(spark, "/tmp/inkwell-no-such-folder-for-tests")).count() == 0
 
 
 def test_npz_export_reads_back(spark):
-    target = tempfile.mkdtemp(prefix="export-")
+    target = os.path.join(tempfile.mkdtemp(prefix="export-"), "chunks")
     rows = spark.createDataFrame(
         [(i // 3, i % 3, 500 + i, [i % 256] * 784, i % 10) for i in range(7)],
         "chunk_no int, pos int, sample_id bigint, pixels array<smallint>, label int",
     )
-    written = C.write_npz_chunks(rows, target, "chunk_no", short_final=3).collect()
-    assert len(written) == 3
+    write_chunk_files(rows, target, full_size=3)
     summary = {r["counter"]: r for r in C.exported_chunk_summary(C.landing_files(spark, target)).collect()}
     assert [summary[c]["n_rows"] for c in range(3)] == [3, 3, 1]
     assert [summary[c]["is_final"] for c in range(3)] == [False, False, True]
     assert summary[2]["first_sample_id"] == 506
     assert sum(r["label_sum"] for r in summary.values()) == sum(i % 10 for i in range(7))
-    assert not [n for n in os.listdir(target) if n.endswith(".tmp")]
+    assert len(os.listdir(target)) == 3 and os.listdir(os.path.dirname(target)) == ["chunks"]
+    with pytest.raises(FileExistsError):
+        write_chunk_files(rows, target)
+
+
+def test_a_failed_export_leaves_no_chunk(spark):
+    parent = tempfile.mkdtemp(prefix="export-")
+    rows = spark.range(40, numPartitions=4).selectExpr("id div 10 as chunk_no", "id % 10 as pos", "id as sample_id", "array_repeat(0, 784) as pixels", "if(id = 35, raise_error('made-up failure'), 1) as label")
+    with pytest.raises(Exception, match="made-up failure"):
+        write_chunk_files(rows, f"{parent}/chunks")
+    assert os.listdir(parent) == []
+    write_chunk_files(rows.limit(0), f"{parent}/none")
+    assert os.listdir(f"{parent}/none") == []
 
 
 def _idx_images(n, r=4, c=3, declared=None, magic=2051):
@@ -155,3 +175,26 @@ def test_idx_sets(spark):
     assert [r["record"] for r in a] == [0, 1, 2, 3, 4]
     assert a[1]["pixels"] == list(range(12, 24)) and a[4]["label"] == 4
     assert (a[0]["height"], a[0]["width"]) == (4, 3)
+
+
+def test_idx_files_are_read_by_record_ranges(spark):
+    folder = tempfile.mkdtemp(prefix="idx-")
+    files = {
+        "a-images-idx3-ubyte": _idx_images(50), "a-labels-idx1-ubyte": _idx_labels(50),
+        "b-images-idx3-ubyte.gz": gzip.compress(_idx_images(3)), "b-labels-idx1-ubyte": _idx_labels(3),
+        "c-images-idx3-ubyte": _idx_images(4)[:-13], "c-labels-idx1-ubyte": _idx_labels(4),
+        "d-images-idx3-ubyte": _idx_images(4), "d-labels-idx1-ubyte": _idx_labels(3),
+        "e-images-idx3-ubyte.gz": gzip.compress(_idx_images(9))[:-20], "e-labels-idx1-ubyte": _idx_labels(9),
+        "f-images-idx3-ubyte": _idx_images(4, magic=7), "f-labels-idx1-ubyte": _idx_labels(4),
+        "f-images-idx3-ubyte.gz": gzip.compress(_idx_images(4)), "g-images-idx3-ubyte": b"", "note.txt": b"made-up note",
+        "h-images-idx3-ubyte": _idx_images(0), "h-labels-idx1-ubyte": _idx_labels(0),
+    }
+    for name, data in files.items():
+        with open(os.path.join(folder, name), "wb") as f:
+            f.write(data)
+    found = X.read_idx_folder(spark, folder, records_per_task=7)
+    assert found.rdd.getNumPartitions() == 8 + 1 + 1 + 1  # a, b, e and f
+    rows = found.collect()
+    table = X.read_idx_images(X.idx_folder(spark, folder), records_per_slice=3).collect()
+    assert sorted(rows) == sorted(table) and len(rows) == 50 + 3 + 4
+    assert {os.path.basename(r["set"]) for r in rows} == {"a", "b", "f"}

@@ -151,20 +151,20 @@ def test_evaluation_rows_ride_along_and_match_scoring(spark):
         assert h.accuracy == pytest.approx(acc)
 
 
-def test_shard_groups_beyond_the_broadcast_limit(spark, monkeypatch):
+def test_three_local_steps_keep_shard_models_off_the_driver(spark, monkeypatch):
     rows = _rows(80, seed=8)
     df = spark.createDataFrame(rows, "sample_id bigint, pixels array<smallint>, label int")
     start = N.init_params(SMALL, 5, np.float64)
-    sharded = TR.shard_rows(df, 5)
-    try:
-        whole = TR.train_round(sharded, SMALL, start, 5, 2, 0.01, np.float64)[0]
-        # Allow two shard models per broadcast, so the second step runs in three groups.
-        monkeypatch.setattr(TR, "MAX_BROADCAST_VALUES", 2 * SMALL.n_parameters())
-        grouped = TR.train_round(sharded, SMALL, start, 5, 2, 0.01, np.float64)[0]
-    finally:
-        sharded.unpersist()
+    collected = []
+    collect = TR._arrays_by_key
+    monkeypatch.setattr(TR, "_arrays_by_key", lambda blocks, key: collected.append(key) or collect(blocks, key))
+    # Rows of all nine shards in every task, more than a task keeps at hand.
+    spread = df.selectExpr("cast(sample_id % 9 as int) as shard", "pixels", "label").repartition(3)
+    w = TR.train_round(spread, SMALL, start, 9, 3, 0.01, np.float64)[0]
+    ref = _brute_force_round(rows, SMALL, start, 9, 3, 0.01, lambda i: i % 9)
+    assert collected == ["run"]
     for name in start:
-        np.testing.assert_allclose(whole[name], grouped[name], rtol=1e-9, atol=1e-12)
+        np.testing.assert_allclose(w[name], ref[name], rtol=1e-6, atol=1e-9)
 
 
 def test_estimator_fits_and_transforms(spark):
