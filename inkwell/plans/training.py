@@ -68,7 +68,7 @@ def load_trained_model(spark: SparkSession, target: str) -> LoadedModel:
         at = f"{target}/version={version}"
         if exists(spark, f"{at}/spec/_SUCCESS"):
             spec = ModelSpec.from_row(spark.read.parquet(f"{at}/spec").first())
-            params = _blocks_to_params(spark.read.parquet(f"{at}/weights").collect(), spec)
+            params = TR.params_from_blocks(spark.read.parquet(f"{at}/weights").collect(), spec)
             return LoadedModel(0, 0, spec, {n: v.astype(np.float32) for n, v in params.items()})
     raise FileNotFoundError(f"no saved model under {target}")
 
@@ -279,16 +279,6 @@ def compare_shard_counts(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame(out, "n_shards int, rounds int, n_samples bigint, loss double, accuracy double")
 
 
-def _blocks_to_params(rows, spec: ModelSpec) -> dict:
-    by_name: dict[str, list] = {}
-    for r in rows:
-        by_name.setdefault(r["name"], []).append((int(r["block"]), r["values"]))
-    return {
-        name: np.concatenate([np.asarray(v, dtype=np.float64) for _, v in sorted(by_name[name])]).reshape(shape)
-        for name, shape in spec.tensors()
-    }
-
-
 def resume_fit(spark: SparkSession, folder: str) -> DataFrame:
     """Continue stopped runs from their last finite stored round to their planned round count."""
     runs = load(spark, folder, "training_runs")
@@ -310,7 +300,7 @@ def resume_fit(spark: SparkSession, folder: str) -> DataFrame:
     for p in sorted(plan, key=lambda r: r["run_id"]):
         spec = spec_by_id[int(p["spec_id"])]
         start_rows = models.filter((F.col("run_id") == p["run_id"]) & (F.col("round") == p["restart"])).collect()
-        start = _blocks_to_params(start_rows, spec)
+        start = TR.params_from_blocks(start_rows, spec)
         k = int(p["n_shards"])
         rows = TR.shard_rows(base, k)
 

@@ -237,3 +237,19 @@ def test_grouped_rows_hold_one_shard_per_task_and_train_alike(spark):
     finally:
         grouped.unpersist()
         spread.unpersist()
+
+
+def test_a_saved_pipeline_predicts_alike(spark, tmp_path):
+    from pyspark.ml import Pipeline, PipelineModel
+    from pyspark.ml.feature import SQLTransformer
+
+    from inkwell.operators.estimator import ParameterAveragingClassifier
+
+    df = spark.createDataFrame(_rows(60, seed=10), "sample_id bigint, pixels array<smallint>, label int")
+    stages = [SQLTransformer(statement="select * from __THIS__ where size(pixels) = 784"), ParameterAveragingClassifier(SMALL, numShards=3, rounds=2, learningRate=0.01, seed=1)]
+    fitted = Pipeline(stages=stages).fit(df)
+    fitted.write().overwrite().save(str(tmp_path / "model"))
+    loaded = PipelineModel.load(str(tmp_path / "model"))
+    assert sorted(loaded.transform(df).collect()) == sorted(fitted.transform(df).collect())
+    before, after = fitted.stages[1], loaded.stages[1]
+    assert (after.uid, after.history, after.spec, after.getOrDefault(after.numShards)) == (before.uid, before.history, before.spec, 3)
