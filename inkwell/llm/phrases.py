@@ -31,8 +31,8 @@ SIDE = 10  # a tile spans 2**SIDE numbers each way
 DENSE = 1 << 16  # pairs that make a tile worth counting in place
 FILTER = 1 << 27  # bits that tell frequent hashes apart: 16 MB, whatever the size of the corpus
 SEGMENT = 1 << 15  # bits of one value of bitmap_construct_agg
-HELD = 1 << 22  # pairs held before they are counted
-TEXT = 1 << 24  # bytes of text taken at once
+HELD = 1 << 20  # pairs held before they are counted
+TEXT = 1 << 22  # bytes of text taken at once
 
 # Spaces and tabs end a word (0); punctuation and line ends also end a phrase (2).
 KINDS = np.ones(256, np.uint8)
