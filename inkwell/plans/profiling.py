@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from inkwell.operators import ordering, samples
+from inkwell.operators import labels, ordering, samples
 from inkwell.session import job_folder
 from inkwell.tables import load
 
@@ -105,6 +105,11 @@ def assign_shards(spark: SparkSession, folder: str) -> DataFrame:
     return ordering.assign_shards(_samples(spark, folder), SHARDS)
 
 
+def find_wrong_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Every valid sample classified by a model that never saw its picture, to find labels that are probably wrong."""
+    return labels.find_wrong_labels(samples.drop_invalid_samples(_samples(spark, folder)))
+
+
 def shard_sizes(spark: SparkSession, folder: str) -> DataFrame:
     """Valid rows (repeats counted) per shard ``sample_id mod 12``, empty shards included."""
     valid = samples.drop_invalid_samples(_samples(spark, folder))
