@@ -66,30 +66,59 @@ def rake(tokens: np.ndarray, targets: list[np.ndarray], total: float, places: li
     return weights.reshape(tokens.shape)
 
 
-def _raked_on_driver(cells: DataFrame, powers: dict[str, float], share: float) -> DataFrame:
+# What a column's values should hold: their tokens to a power, or shares by value.
+Target = float | dict[str | None, float]
+
+
+def _wanted(sizes: DataFrame, target: Target) -> DataFrame:
+    """``sizes`` (value, tokens) with the share ``want`` of each value; the shares add up to 1."""
+    if not isinstance(target, dict):
+        want = F.pow("tokens", F.lit(target))
+    else:
+        if min(target.values(), default=0) < 0 or sum(target.values()) > 1 + 1e-9:
+            raise ValueError("target shares are not negative and add up to 1 at most")
+        given = F.lit(None).cast("double")
+        for value, part in target.items():
+            given = F.when(F.col("value") == ("" if value is None else f"={value}"), F.lit(float(part))).otherwise(given)
+        sizes = sizes.withColumn("given", given)
+        others = sizes.where("given is null").agg(F.sum("tokens")).first()[0] or 1.0
+        want = F.coalesce("given", F.col("tokens") * (max(0.0, 1 - sum(target.values())) / others))
+    sizes = sizes.select("value", want.alias("want"))
+    whole = sizes.agg(F.sum("want")).first()[0] or 1.0
+    return sizes.withColumn("want", F.col("want") / whole)
+
+
+def _raked_on_driver(cells: DataFrame, targets: dict[str, Target], share: float) -> DataFrame:
     table = cells.toArrow()
     tokens = np.asarray(table["_n"], float)
-    places = [np.asarray(table[c].combine_chunks().dictionary_encode().indices) for c in powers]
-    sizes = [np.bincount(p, tokens) ** power for p, power in zip(places, powers.values())]
-    weights = rake(tokens, [s / max(s.sum(), 1e-300) for s in sizes], share * tokens.sum(), places)
+    places, wants = [], []
+    for c, target in targets.items():
+        values = table[c].combine_chunks().dictionary_encode()
+        places.append(np.asarray(values.indices))
+        if isinstance(target, dict):
+            by_value = {r.value: r.want for r in _wanted(cells.groupBy(F.col(c).alias("value")).agg(F.sum("_n").alias("tokens")), target).collect()}
+            wants.append(np.array([by_value[v] for v in values.dictionary.to_pylist()]))
+        else:
+            sizes = np.bincount(places[-1], tokens) ** target
+            wants.append(sizes / max(sizes.sum(), 1e-300))
+    weights = rake(tokens, wants, share * tokens.sum(), places)
     kept = table.drop_columns("_n").append_column("_keep", pa.array(weights / tokens, pa.float64()))
     return F.broadcast(cells.sparkSession.createDataFrame(kept, cells.withColumn("_keep", F.lit(0.0)).drop("_n").schema))
 
 
-def _raked_in_spark(cells: DataFrame, powers: dict[str, float], share: float) -> DataFrame:
+def _raked_in_spark(cells: DataFrame, targets: dict[str, Target], share: float) -> DataFrame:
     """The same fitting with grouped sums and joins, for more cells than the driver should hold."""
     spark = cells.sparkSession
     total = share * cells.agg(F.sum("_n")).first()[0]
     now = cells.withColumn("_w", F.col("_n") * share)
-    for c, power in powers.items():
-        sizes = cells.groupBy(c).agg(F.pow(F.sum("_n"), F.lit(power)).alias(f"_want{c}"))
-        whole = sizes.agg(F.sum(f"_want{c}")).first()[0]
-        now = now.join(sizes.withColumn(f"_want{c}", F.col(f"_want{c}") * (total / whole)), c)
+    for c, target in targets.items():
+        want = _wanted(cells.groupBy(F.col(c).alias("value")).agg(F.sum("_n").alias("tokens")), target)
+        now = now.join(want.select(F.col("value").alias(c), (F.col("want") * total).alias(f"_want{c}")), c)
     with ExitStack() as last:
         now = last.enter_context(workspace(spark, "raking"))(now)
         for _ in range(ROUNDS):
             after = now.withColumn("_before", F.col("_w"))
-            for c in powers:
+            for c in targets:
                 after = after.join(after.groupBy(c).agg(F.sum("_w").alias("_have")), c)
                 after = after.withColumn("_w", F.when(F.col("_have") > 0, F.least(F.col("_w") * F.col(f"_want{c}") / F.col("_have"), "_n")).otherwise(0.0)).drop("_have")
             with ExitStack() as fresh:
@@ -100,22 +129,24 @@ def _raked_in_spark(cells: DataFrame, powers: dict[str, float], share: float) ->
                 last.push(fresh.pop_all())
             if change <= CLOSE * max(total, 1):
                 break
-        return saved(now.select(*powers, (F.col("_w") / F.col("_n")).alias("_keep")), "raked-cells")
+        return saved(now.select(*targets, (F.col("_w") / F.col("_n")).alias("_keep")), "raked-cells")
 
 
-def sample_to_targets(docs: DataFrame, powers: dict[str, float], share: float = 0.5, seed: int = 1, driver_cells: int = 100_000) -> DataFrame:
+def sample_to_targets(docs: DataFrame, targets: dict[str, Target], share: float = 0.5, seed: int = 1, driver_cells: int = 100_000) -> DataFrame:
     """Add ``probability`` and ``sampled`` to ``docs``, so that the sample meets target marginals.
 
-    ``docs`` has ``n_tokens`` and the columns named in ``powers``; the target share of each of a
-    column's values, null being one of them, follows its tokens to that power. A power below 1
-    raises small values. The sample has about ``share`` of all tokens. Every combination of values
+    ``docs`` has ``n_tokens`` and the columns named in ``targets``. A column's target is a table of
+    shares by value, such as ``{"en": 0.6, "de": 0.3}``, whose rest goes to the other values by
+    their tokens; or a power, and the share of each value follows its tokens to that power. A power below 1
+    raises small values. Null is a value like any other. Values that do not occur are left out, and a
+    value with fewer tokens than its share asks for gives all it has. The sample has about ``share`` of all tokens. Every combination of values
     is a cell. Cells are raked to all marginals at once, and a document's probability is what its
     cell keeps. Up to ``driver_cells`` cells are raked on the driver, more of them in Spark, with
     the same result. The draw hangs on ``doc_id``, the text's length and ``seed`` alone, so a
     repeated task draws alike. Documents without tokens have probability ``share``.
     """
-    keys = {f"_{i}": F.coalesce(F.concat(F.lit("="), F.col(f"`{c}`").cast("string")), F.lit("")) for i, c in enumerate(powers)}
-    by_key = dict(zip(keys, powers.values()))
+    keys = {f"_{i}": F.coalesce(F.concat(F.lit("="), F.col(f"`{c}`").cast("string")), F.lit("")) for i, c in enumerate(targets)}
+    by_key = dict(zip(keys, targets.values()))
     with workspace(docs.sparkSession, "mixture-cells") as save:
         cells = save(docs.where("n_tokens > 0").groupBy(*(v.alias(k) for k, v in keys.items())).agg(F.sum("n_tokens").cast("double").alias("_n")))
         table = (_raked_on_driver if cells.count() <= driver_cells else _raked_in_spark)(cells, by_key, share)

@@ -77,6 +77,28 @@ def length_quantiles(histogram: DataFrame, shares: list[float]) -> DataFrame:
     return asked.join(histogram, F.col("share_whole") >= F.col("share") - 1e-12).groupBy("share").agg(F.min("context_limit").alias("context_limit"))
 
 
+def kept_at_limits(histogram: DataFrame, limits: list[int]) -> DataFrame:
+    """What any context limits keep: context_limit, longer, total_tokens, kept_tokens, share_whole.
+
+    A limit need not be the length of a document. It is answered from ``length_histogram``: longer
+    documents give as many tokens as the limit, all others their whole length. Without documents
+    a limit keeps nothing of nothing, and ``share_whole`` is null.
+    """
+    limit, n = F.col("context_limit"), F.col("documents")
+    total = lambda x: F.coalesce(F.sum(x), F.lit(0))
+    answers = [
+        F.struct(
+            F.lit(int(m)).cast("long").alias("context_limit"),
+            total(F.when(limit > m, n)).alias("longer"),
+            total(limit * n).alias("total_tokens"),
+            total(F.least(limit, F.lit(int(m))) * n).alias("kept_tokens"),
+            (total(F.when(limit <= m, n)) / F.nullif(total(n), F.lit(0))).alias("share_whole"),
+        )
+        for m in sorted(set(limits))
+    ]
+    return histogram.agg(F.array(*answers).alias("answers")).select(F.inline("answers"))
+
+
 def token_length_report(spark: SparkSession, folder: str, vocabulary: str | None = None) -> DataFrame:
     """Length histogram of all documents; ``vocabulary`` defaults to the 50k BPE ranks in TOKENIZER_DIR."""
     vocabulary = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
