@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from inkwell.llm.storage import summed
+from inkwell.llm.storage import spare, summed
 from inkwell.llm.words import LOWER, buffers
 from inkwell.session import ship_package
 from inkwell.tables import load
@@ -128,22 +128,23 @@ def identify_languages(docs: DataFrame, model: LanguageModel, lead: float = 0.2)
     ship_package(docs.sparkSession)
     new = ("lang_pred", "lang_score", "lang_ambiguous", "lang_distance")
     docs = docs.drop(*new)
+    lettered = spare(docs, "_letters")
     held = docs.sparkSession.sparkContext.broadcast(model)  # a few numbers per language
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 part = batch.slice(at, 256)
-                letters = np.asarray(part.column("_letters").to_pylist(), bool)
+                letters = np.asarray(part.column(lettered).to_pylist(), bool)
                 names = np.array([*held.value.languages, UNKNOWN], object)
                 best, score, ahead, far = np.full(part.num_rows, -1), np.zeros(part.num_rows), np.zeros(part.num_rows), np.full(part.num_rows, np.inf)
                 if held.value.languages and letters.any():
                     rows = np.flatnonzero(letters)
                     best[rows], score[rows], ahead[rows], far[rows] = held.value.predict(gram_shares(part.column("text").take(pa.array(rows))))
-                keep = [c for c in part.schema.names if c != "_letters"]
+                keep = [c for c in part.schema.names if c != lettered]
                 yield pa.RecordBatch.from_arrays([*(part.column(c) for c in keep), pa.array(names[best].tolist(), pa.string()), pa.array(score), pa.array(ahead < lead), pa.array(far)], [*keep, *new])
 
-    with_letters = docs.withColumn("_letters", F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)))
+    with_letters = docs.withColumn(lettered, F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)))
     return with_letters.mapInArrow(predict, docs.withColumns({new[0]: F.lit(""), new[1]: F.lit(0.0), new[2]: F.lit(True), new[3]: F.lit(0.0)}).schema)
 
 

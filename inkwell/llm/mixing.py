@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from inkwell.llm.storage import saved, workspace
+from inkwell.llm.storage import saved, spare, workspace
 from inkwell.llm.words import buffers, word_hashes
 from inkwell.session import ship_package
 from inkwell.tables import load
@@ -145,15 +145,15 @@ def sample_to_targets(docs: DataFrame, targets: dict[str, Target], share: float
     the same result. The draw hangs on ``doc_id``, the text's length and ``seed`` alone, so a
     repeated task draws alike. Documents without tokens have probability ``share``.
     """
-    keys = {f"_{i}": F.coalesce(F.concat(F.lit("="), F.col(f"`{c}`").cast("string")), F.lit("")) for i, c in enumerate(targets)}
-    by_key = dict(zip(keys, targets.values()))
+    keys = {spare(docs, f"_{i}"): F.coalesce(F.concat(F.lit("="), F.col(f"`{c}`").cast("string")), F.lit("")) for i, c in enumerate(targets)}
+    by_key, keep = dict(zip(keys, targets.values())), spare(docs, "_keep")
     with workspace(docs.sparkSession, "mixture-cells") as save:
         cells = save(docs.where("n_tokens > 0").groupBy(*(v.alias(k) for k, v in keys.items())).agg(F.sum("n_tokens").cast("double").alias("_n")))
         table = (_raked_on_driver if cells.count() <= driver_cells else _raked_in_spark)(cells, by_key, share)
-    joined = docs.drop("probability", "sampled").withColumns(keys).join(table, list(keys), "left")
+    joined = docs.drop("probability", "sampled").withColumns(keys).join(table.withColumnRenamed("_keep", keep), list(keys), "left")
     draw = F.pmod(F.xxhash64("doc_id", "n_tokens", F.lit(seed)), F.lit(1 << 40)) / float(1 << 40)
-    chance = F.when(F.col("n_tokens") > 0, F.coalesce("_keep", F.lit(0.0))).otherwise(F.lit(share))
-    return joined.withColumn("probability", chance).withColumn("sampled", draw < F.col("probability")).drop("_keep", *keys)
+    chance = F.when(F.col("n_tokens") > 0, F.coalesce(keep, F.lit(0.0))).otherwise(F.lit(share))
+    return joined.withColumn("probability", chance).withColumn("sampled", draw < F.col("probability")).drop(keep, *keys)
 
 
 # Small sources and languages get more than their share; topics get nearly equal parts.

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inkwell.llm.components import connected_components
-from inkwell.llm.storage import by_key, saved, workspace
+from inkwell.llm.storage import by_key, saved, spare, workspace
 from inkwell.llm.words import lists, mixed, shingle_sets
 from inkwell.session import ship_package
 from inkwell.tables import load
@@ -256,8 +256,9 @@ def keep_one_per_group(docs: DataFrame, width: int = 5, percent: int = 80) -> Da
     Documents without a similar one stay, as do those without words. Exact repeats of a row's id and text go.
     """
     groups = _grouped(docs, width, percent)
-    kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc").alias("_doc")).distinct()
-    return docs.withColumn("_doc", F.xxhash64("doc_id", "text")).join(kept, "_doc", "left_semi").dropDuplicates(["_doc"]).drop("_doc")
+    doc = spare(docs, "_doc")
+    kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc").alias(doc)).distinct()
+    return docs.withColumn(doc, F.xxhash64("doc_id", "text")).join(kept, doc, "left_semi").dropDuplicates([doc]).drop(doc)
 
 
 def drop_later_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:

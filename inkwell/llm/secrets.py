@@ -11,6 +11,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from inkwell.llm.storage import spare
 from inkwell.tables import load
 
 # Kind, pattern, group whose length counts, characters that group needs at least.
@@ -94,8 +95,9 @@ def find_secrets(docs: DataFrame, reach: int = 200) -> DataFrame:
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     columns = [F.col(f"`{c}`") for c in docs.columns if c != "secrets"]
-    found = docs.select(*columns, F.struct(*(_spans(text, *k).alias(k[0]) for k in STRONG + WEAK)).alias("_found"))
-    of = lambda kind: F.col("_found")[kind]
+    spans_of = spare(docs, "_found")
+    found = docs.select(*columns, F.struct(*(_spans(text, *k).alias(k[0]) for k in STRONG + WEAK)).alias(spans_of))
+    of = lambda kind: F.col(spans_of)[kind]
     secret = F.concat(of("assign"), of("hex"), of("key"))
     name = F.concat(of("access"), of("identifier"))
     any_weak = F.size(of("identifier")) + F.size(of("key")) + F.size(of("endpoint")) > 0
@@ -112,7 +114,7 @@ def find_secrets(docs: DataFrame, reach: int = 200) -> DataFrame:
             s["start"].alias("start"), s["end"].alias("end"), F.element_at(F.array(*map(F.lit, KINDS)), s["rank"] + 1).alias("kind"), (s["rank"] < len(STRONG)).alias("strong")
         ),
     )
-    return found.withColumn("secrets", named).drop("_found")
+    return found.withColumn("secrets", named).drop(spans_of)
 
 
 def secret_report(spark: SparkSession, folder: str) -> DataFrame:

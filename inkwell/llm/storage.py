@@ -12,6 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from inkwell.session import job_folder
 
 
+def spare(df: DataFrame, name: str) -> str:
+    """``name``, or a longer one if ``df`` has such a column, whatever its case."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def saved(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a new folder that every executor reaches and read it back.
 

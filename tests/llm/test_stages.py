@@ -4,6 +4,7 @@ import os
 import random
 
 import corpus_pipeline
+from inkwell.llm import language, line_dedup, mixing, ngram_join, personal, secrets
 from inkwell.tables import load
 
 
@@ -20,6 +21,19 @@ def test_without_any_label_texts_with_letters_stay(spark):
     assert [r.doc_id for r in corpus_pipeline.identified(spark, docs, "").collect()] == [1]
 
 
+def test_columns_of_any_name_pass_through(spark):
+    names = ["_doc", "_gone", "_found", "_letters", "_keep", "_0", "_DOC_", "same"]
+    docs = spark.createDataFrame([(1, "one two three\nfour", 3, "x")], "doc_id long, text string, n_tokens long, source string")
+    docs = docs.selectExpr("*", *(f"'{n}' as `{n}`" for n in names))
+    model = language.fit_language_model(docs.withColumn("lang", docs["source"]))
+    for found in (
+        line_dedup.drop_repeated_lines(docs), ngram_join.keep_one_per_group(docs), secrets.find_secrets(docs), personal.find_personal_data(docs),
+        language.identify_languages(docs, model), mixing.sample_to_targets(docs, {"source": 1.0}),
+    ):
+        assert set(docs.columns) <= set(found.columns)
+        assert [found.first()[n] for n in names] == names
+
+
 def test_nothing_remains_of_a_copy_with_several_changed_words_in_a_line(spark):
     rng = random.Random(4)
     lines = [[f"w{rng.randrange(10**6)}" for _ in range(40)] for _ in range(5)]
