@@ -15,7 +15,7 @@ from inkwell.sources.chunk_sink import write_chunk_files
 from inkwell.session import job_folder
 from inkwell.tables import load
 
-LANDING_CHUNK = 1000  # rows per landing chunk of the reference run
+LANDING_CHUNK = 1000  # rows per landing chunk
 EXPORT_CHUNK = 1000
 PARQUET_CHUNK = 500  # rows per chunk of the receiver's default
 IDX_TAKE = 20_000

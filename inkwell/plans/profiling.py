@@ -9,7 +9,7 @@ from inkwell.operators import labels, ordering, samples
 from inkwell.session import job_folder
 from inkwell.tables import load
 
-SHARDS = 12  # shard count of the reference training run
+SHARDS = 12
 SEND_BATCH = 500  # rows per send batch
 TAKE = 20_000  # samples the sender takes
 

@@ -24,7 +24,7 @@ from inkwell.tables import load
 LEARNING_RATE = 0.0005
 FIT_SHARDS = 4
 FIT_ROUNDS = 5
-LANDING_SHARDS = 12  # parallelism of the reference run
+LANDING_SHARDS = 12
 CHECK_SHARDS = 4
 DENSE_ROUNDS = 3
 SEED = 7
@@ -253,7 +253,7 @@ def tune_training(spark: SparkSession, folder: str, target: str | None = None) -
 def compare_shard_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Train the dense model from the same seed with 1, 2, 4, 8 and 12 shards; compare holdout quality.
 
-    The dense model learns within five rounds at the reference learning rate, so the
+    The dense model learns within five rounds at the default learning rate, so the
     spread between shard counts shows how much sign-like averaged steps depend on K.
     """
     specs = load(spark, folder, "model_specs")
