@@ -78,6 +78,42 @@ def test_lines_within_one_word_of_an_earlier_line_go(spark):
     assert drop_repeated_lines(docs.limit(0)).count() == 0
 
 
+def _word_edits(a, b):
+    """Plain edit distance of two lists of words."""
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+    return row[-1]
+
+
+def test_long_lines_go_as_plain_edit_distances_say(spark):
+    rng = random.Random(5)
+    word = lambda: f"w{rng.randrange(5000)}"
+    lines, copies = [], []
+    for n in (12, 19, 20, 21, 45, 65, 65, 240):
+        base = [word() for _ in range(n)]
+        lines.append(base)
+        for changed, added in ((1, 0), (0, 1), (0, -1), (3, 0), (1, 1), (1, -1), (n // 10 + 2, 0), (n // 2, 0)):
+            if n < 45 and changed + abs(added) > 1:  # the parts of shorter lines may all be edited
+                changed = n // 2
+            copy = list(base)
+            for at in rng.sample(range(n), changed):
+                copy[at] = word()
+            at = rng.randrange(n)
+            copy[at : at + (added < 0)] = [word()] * (added > 0)
+            copies.append(copy)
+    lines += rng.sample(copies, len(copies))
+    gone = set()
+    for a, b in itertools.combinations(range(len(lines)), 2):
+        alike = 2 * len(set(lines[a]) & set(lines[b])) > len(lines[a])
+        if alike and _word_edits(lines[a], lines[b]) <= max(len(lines[a]), len(lines[b])) // 10:
+            gone.add(b)
+    docs = spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(lines)], "doc_id long, text string")
+    assert {r.doc_id for r in drop_repeated_lines(docs).where("lines_removed > 0").collect()} == gone
+
+
 def test_passages_are_found_with_their_place_despite_edits(spark):
     item = "The quick brown fox jumps over the lazy dog, while éleven sailors sing about the distant sea."
     edited = item.replace("brown", "brawn").upper().replace("É", "é").replace(" ", "  ")
