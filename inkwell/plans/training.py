@@ -31,6 +31,9 @@ SEED = 7
 SHARD_COUNTS = (1, 2, 4, 8, 12)
 CANDIDATES = ((0.0005, 1), (0.0005, 3), (0.001, 1), (0.001, 3))  # learning rate and local steps
 
+STABLE_RATE, STABLE_DECAY, STABLE_STEPS = 0.001, 0.75, 3  # first round's learning rate, its factor per round, local steps
+PATIENCE = 3  # rounds
+
 HISTORY_SCHEMA = "round int, n_samples bigint, n_shards int, loss double, accuracy double"
 
 
@@ -222,15 +225,49 @@ def backtest_daily_training(spark: SparkSession, folder: str, target: str | None
     return spark.createDataFrame(report, "day date, n_new bigint, n_scored bigint, n_train bigint, loss double, accuracy double")
 
 
-def tune_training(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
-    """Compare learning rates and local steps by accuracy on held-back samples; save the best model under ``target``.
+def _held_back_fifth(spark: SparkSession, folder: str) -> DataFrame:
+    """Sharded training rows; ``validates`` marks a fifth by a hash of the id, so all copies of a sample are on one side."""
+    validates = F.pmod(F.xxhash64("sample_id"), F.lit(5)) == 0
+    return TR.shard_rows(valid_rows(spark, folder).withColumn("validates", validates), FIT_SHARDS, keep=("validates",))
+
+
+def train_until_stable(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Train the default classifier until three rounds in a row bring no better accuracy on held-back samples.
 
-    A hash of the sample's id holds back a fifth, so all copies of a sample are on one side.
+    The learning rate falls from round to round, so that accuracy settles instead of
+    swinging. The best round's model is saved under ``target`` and measured on the evaluation images.
+    Without training or validation rows nothing is trained or saved.
     """
     specs = load(spark, folder, "model_specs")
     spec = spec_named(specs, "default")
-    validates = F.pmod(F.xxhash64("sample_id"), F.lit(5)) == 0
-    rows = TR.shard_rows(valid_rows(spark, folder).withColumn("validates", validates), FIT_SHARDS, keep=("validates",))
+    rows = _held_back_fifth(spark, folder)
+    training, validation = rows.filter("not validates").drop("validates"), rows.filter("validates")
+    w, report, best = init_params(spec, SEED, np.float64), [], 0  # the best round's number
+    try:
+        n_train, n_validation = training.count(), validation.count()
+        while n_train and n_validation and len(report) < max(best, 1) + PATIENCE:
+            w, _, _ = TR.train_round(training, spec, w, FIT_SHARDS, STABLE_STEPS, STABLE_RATE * STABLE_DECAY ** len(report))
+            report.append((len(report) + 1, n_train, n_validation, *TR.mean_measures(TR.measure(validation, spec, w))))
+            if not best or report[-1][-1] > report[best - 1][-1]:
+                best, kept = len(report), w
+    finally:
+        rows.unpersist()
+    accuracy = None
+    if best:
+        save_trained_model(spark, kept, spec, specs, target or job_folder(spark, "stable-model"))
+        images = TR.evaluation_rows(load(spark, folder, "holdout_images"), spec)
+        accuracy = TR.mean_measures(TR.measure(images, spec, kept))[1]
+    return spark.createDataFrame(
+        [(*r, r[0] == best, accuracy if r[0] == best else None) for r in report],
+        "round int, n_train bigint, n_validation bigint, loss double, accuracy double, best boolean, holdout_accuracy double",
+    )
+
+
+def tune_training(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Compare learning rates and local steps by accuracy on held-back samples; save the best model under ``target``."""
+    specs = load(spark, folder, "model_specs")
+    spec = spec_named(specs, "default")
+    rows = _held_back_fifth(spark, folder)
     training, validation = rows.filter("not validates").drop("validates"), rows.filter("validates")
     report, models = [], []
     try:

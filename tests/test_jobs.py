@@ -177,6 +177,25 @@ def test_tuning_keeps_the_most_accurate_candidate(spark):
     assert training.load_trained_model(spark, target).spec.spec_name == "default"
 
 
+def test_training_ends_three_rounds_after_the_best(spark):
+    folder, target = data_dir("sf0.001"), tempfile.mkdtemp(prefix="stable-")
+    rows = training.train_until_stable(spark, folder, target).orderBy("round").collect()
+    assert [r["round"] for r in rows] == list(range(1, len(rows) + 1))
+    assert {r["n_train"] + r["n_validation"] for r in rows} == {training.valid_rows(spark, folder).count()}
+    accuracies = [r["accuracy"] for r in rows]
+    (best,) = (r for r in rows if r["best"])
+    assert best["round"] == accuracies.index(max(accuracies)) + 1 == len(rows) - 3
+    images = with_prediction(append_logits(load(spark, folder, "holdout_images"), training.load_trained_model(spark, target)))
+    assert np.isclose(best["holdout_accuracy"], images.selectExpr("avg(int(prediction = label))").first()[0], atol=0.01)
+    assert all(r["holdout_accuracy"] is None for r in rows if not r["best"])
+
+
+def test_no_rows_leave_nothing_to_train_until_stable(spark, monkeypatch):
+    none = training.valid_rows(spark, data_dir("sf0.001")).limit(0)
+    monkeypatch.setattr(training, "valid_rows", lambda *_: none)
+    assert training.train_until_stable(spark, data_dir("sf0.001"), tempfile.mkdtemp(prefix="stable-")).count() == 0
+
+
 def test_fit_reaches_thirty_percent_on_five_thousand_rows(spark):
     history = training.fit(spark, data_dir("sf0.1")).orderBy("round").collect()
     assert history[0]["n_samples"] >= 5000 and history[-1]["accuracy"] >= 0.30
