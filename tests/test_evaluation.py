@@ -6,6 +6,8 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
+from inkwell.functions.network import ModelSpec, init_params
+from inkwell.operators import scoring
 from inkwell.plans import evaluation, profiling
 from tests.conftest import data_dir
 
@@ -191,3 +193,17 @@ def test_metrics_of_no_rows(spark):
     m = run_metrics(one, ["run_id"]).collect()[0]
     assert m["n_rows"] == 2 and m["n_correct"] == 2
     assert m["loss"] == pytest.approx((0.407606 + (math.log(math.exp(1) + 2 * math.exp(3)) - 3)) / 2, abs=1e-6)
+
+
+def test_images_of_one_file_are_scored_by_several_tasks(spark, monkeypatch):
+    spec = ModelSpec(4, 4, (), 3, 2, None, 10)
+    models = [scoring.LoadedModel(run, 1, spec, init_params(spec, run)) for run in (1, 2)]
+    images = spark.createDataFrame([(i, [i] * 16, i % 10) for i in range(60)], "sample_id long, pixels array<int>, label int").coalesce(1)
+    whole = {(r.run_id, r.sample_id): r.logits for r in scoring.score_with(images, [models]).collect()}
+    monkeypatch.setattr(scoring, "SCORES_PER_TASK", 20)
+    dealt = scoring.score_with(images, [models])
+    assert dealt.rdd.getNumPartitions() == 6
+    found = dealt.collect()
+    assert len(found) == len(whole) == 120
+    for r in found:
+        assert r.logits == pytest.approx(whole[r.run_id, r.sample_id], rel=1e-5, abs=1e-6)
