@@ -261,16 +261,6 @@ def keep_one_per_group(docs: DataFrame, width: int = 5, percent: int = 80) -> Da
     return docs.withColumn(doc, F.xxhash64("doc_id", "text")).join(kept, doc, "left_semi").dropDuplicates([doc]).drop(doc)
 
 
-def drop_later_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """``docs`` without the rows that share a group of ``similar_documents`` with a smaller ``doc_id``.
-
-    The list of these rows is written once, so the result can be read several times at little cost.
-    """
-    later = _grouped(docs, width, percent).where("doc_id != component_id").select(F.col("doc").alias("_copy")).distinct()
-    later = saved(later, "later-copies")
-    return docs.join(later, F.xxhash64(docs["doc_id"], docs["text"]) == later["_copy"], "left_anti")
-
-
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share at least 90 % of their three-word shingles."""
     return similar_documents(load(spark, folder, "documents"), width=3, percent=90)

@@ -43,3 +43,18 @@ def test_nothing_remains_of_a_copy_with_several_changed_words_in_a_line(spark):
     docs = spark.createDataFrame([(1, text, 0), (2, "\n".join(map(" ".join, lines)), 0)], "doc_id long, text string, n_chars long")
     left = corpus_pipeline.without_near_duplicates(spark, corpus_pipeline.without_repeated_lines(spark, docs, ""), "")
     assert [(r.doc_id, r.text) for r in left.collect()] == [(1, text)]
+
+
+def test_near_copies_and_repeated_lines_each_go_in_their_own_stage(spark):
+    rng = random.Random(6)
+    lines = [" ".join(f"w{rng.randrange(10**6)}" for _ in range(40)) for _ in range(6)]
+    text, own = "\n".join(lines[:5]), lines[5]
+    rows = [(1, text, 0), (2, text + " one more", 0), (3, f"{lines[0]}\n{own}", 0)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, n_chars long")
+    left = {}
+    for name, stage in corpus_pipeline.STAGES:
+        if name in ("near duplicates", "repeated lines"):
+            docs = stage(spark, docs, "")
+            left[name] = {r.doc_id: r.text for r in docs.collect()}
+    assert left["near duplicates"] == {1: text, 3: rows[2][1]}
+    assert left["repeated lines"] == {1: text, 3: own}
