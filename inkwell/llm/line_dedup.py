@@ -6,9 +6,10 @@ only lines that share one half with another line get theirs; an edit leaves one
 was, so no pair is lost.
 
 Longer lines may have one word in ten edited. They are cut into parts of ten words, counted
-from the start in the first half and from the end in the second. Each line is compared with
-the earliest line that has the same part in the same place, so the comparisons grow with the
-lines, however many of them share a part. What is found is verified by edit distance.
+from the start in the first half and from the end in the second. Each line is compared by
+edit distance with the earliest line that has the same part in the same place, which settles
+most copies. Those that are left are compared with all earlier lines that share a part with
+them, up to the first one that is near.
 """
 
 from __future__ import annotations
@@ -164,7 +165,7 @@ def drop_repeated_lines(docs: DataFrame, least_words: int = 10) -> DataFrame:
     Lines are ordered by ``doc_id``, then by their place. A line goes when an earlier line has
     the same words, whatever their case and spacing, or, from ``least_words`` words on, when an
     earlier line differs from it by one word changed, added or left out. From 20 words on,
-    one word in ten of the longer line may differ, up to 100 words; compared are the earliest
+    one word in ten of the longer line may differ, up to 100 words; compared are all earlier
     lines with ten words in the same place. An earlier line counts even if it goes itself. Lines without words stay. All rows stay, with an empty text if no
     line is left; null texts stay null. Rows that repeat an id and its text all keep the same
     lines. Other columns pass through; a column ``lines_removed`` is replaced.
@@ -185,8 +186,8 @@ def drop_repeated_lines(docs: DataFrame, least_words: int = 10) -> DataFrame:
         paired = halves.join(common, "half").select(F.col("first.doc").alias("doc"), F.col("first.line").alias("line"))
 
         parts = firsts.select("same", "first.doc_id", "first.line", F.explode("parts").alias("part"))
-        leading = parts.groupBy("part").agg(F.min(F.struct("doc_id", "line", "same")).alias("lead"), F.max("same").alias("a"), F.min("same").alias("b"))
-        leading = leading.where("a != b").select("part", F.col("lead.same").alias("lead"))
+        leading = parts.groupBy("part").agg(F.min(F.struct("doc_id", "line", "same")).alias("lead"), F.max("same").alias("a"), F.min("same").alias("b"), F.count("*").alias("lines"))
+        leading = leading.where("a != b").select("part", F.col("lead.same").alias("lead"), "lines")
         pairs = save(parts.join(leading, "part").where("same != lead").select("same", "lead").distinct())
         compared = pairs.select(F.explode(F.array("same", "lead")).alias("same")).distinct()
         compared = firsts.join(compared, "same").select(F.col("first.doc").alias("doc"), F.col("first.line").alias("line"))
@@ -197,7 +198,16 @@ def drop_repeated_lines(docs: DataFrame, least_words: int = 10) -> DataFrame:
         coded = variants.where(F.col("side") == _CODES).select("same", "codes", at.alias("at")).dropDuplicates(["same"])
         leads = coded.select(F.col("same").alias("lead"), F.col("codes").alias("lead_codes"), F.col("at").alias("lead_at"))
         edits = F.expr(f"levenshtein(codes, lead_codes, least({MOST_EDITS}, greatest(length(codes), length(lead_codes)) div 10))")
-        edited = pairs.join(coded, "same").join(leads, "lead").where((F.col("lead_at") < F.col("at")) & (edits >= 0)).select("same")
+        near_lead = (F.col("lead_at") < F.col("at")) & (edits >= 0)
+        edited = save(pairs.join(coded, "same").join(leads, "lead").where(near_lead).select("same").distinct())
+
+        # Two lines with a part in common have been compared; among more, a line may be near another than the earliest.
+        unsettled = parts.join(leading.where("lines > 2"), "part").where("same != lead").select("part", "same")
+        unsettled = save(unsettled.join(edited, "same", "left_anti"))
+        earlier = parts.select("part", F.col("same").alias("lead")).join(unsettled.select("part").distinct(), "part").join(leads, "lead")
+        earlier = earlier.select(F.col("part").alias("lead_part"), "lead_at", "lead_codes")
+        others = unsettled.join(coded, "same").join(earlier, (F.col("part") == F.col("lead_part")) & near_lead, "left_semi")
+        edited = edited.union(others.select("same"))
 
         variants = variants.where(F.col("side") < _CODES).drop("codes")
         earliest = variants.groupBy("key").agg(*(F.min(F.when(F.col("side") == s, at)).alias(f"first{s}") for s in (0, 1, 2)), F.min("same").alias("a"), F.max("same").alias("b"))

@@ -114,6 +114,19 @@ def test_long_lines_go_as_plain_edit_distances_say(spark):
     assert {r.doc_id for r in drop_repeated_lines(docs).where("lines_removed > 0").collect()} == gone
 
 
+def test_a_long_line_goes_if_it_is_near_any_earlier_line_with_the_same_beginning(spark):
+    rng = random.Random(8)
+    words = lambda n: [f"w{rng.randrange(10**6)}" for _ in range(n)]
+    start = words(10)
+    lines = [start + words(30) for _ in range(6)]
+    for base in lines[1:4]:
+        copy = list(base)
+        copy[15] = copy[25] = copy[35] = "changed"  # leaves no part but the common beginning
+        lines.append(copy)
+    docs = spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(lines)], "doc_id long, text string")
+    assert {r.doc_id for r in drop_repeated_lines(docs).where("lines_removed > 0").collect()} == {6, 7, 8}
+
+
 def test_passages_are_found_with_their_place_despite_edits(spark):
     item = "The quick brown fox jumps over the lazy dog, while éleven sailors sing about the distant sea."
     edited = item.replace("brown", "brawn").upper().replace("É", "é").replace(" ", "  ")
