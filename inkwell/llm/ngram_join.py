@@ -24,17 +24,22 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inkwell.llm.components import connected_components
 from inkwell.llm.storage import by_key, saved, spare, workspace
 from inkwell.llm.words import lists, mixed, shingle_sets
-from inkwell.session import ship_package
+from inkwell.session import job_folder, ship_package
+from inkwell.sources.fs import delete_own, file_system, qualified
 from inkwell.tables import load
 
 RARE = 16  # n-grams in at most so many sets are indexed alone
 BLOCK = 256  # sets compared at once, and with one other block
+PAIRS_PER_TASK = 8  # of blocks
+
+_LINKS = "u long, v long, links long"
 
 
 def _ceil_share(n: int, percent: int) -> int:
@@ -156,39 +161,82 @@ def _overlaps(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     return sizes, shared.astype(np.int64)
 
 
-def _verify(width: int, percent: int):
+def _links(blocks: list[pa.Table], width: int, percent: int) -> Iterator[pa.RecordBatch]:
     """Links within one block or between two: per set its number of linked documents and a set it hangs on.
 
     Links between two sets of the lower size class are left to that class.
     """
+    group, block = pa.concat_tables(blocks), np.repeat(np.arange(len(blocks)), [b.num_rows for b in blocks])
+    # Repeated rows bring their set more than once.
+    once = np.unique(np.asarray(group.column("same")), return_index=True)[1]
+    group, block = group.take(once), block[once]
+    if group.num_rows < 2:
+        return
+    same, copies = (np.asarray(group.column(c)) for c in ("same", "copies"))
+    upper = np.asarray(group.column("upper").to_pylist(), bool)
+    sizes, shared = _overlaps(shingle_sets(group.column("text"), width))
+    linked = 100 * shared >= percent * (sizes[:, None] + sizes[None, :] - shared)
+    linked &= upper[:, None] | upper[None, :]
+    np.fill_diagonal(linked, False)
+    if len(blocks) > 1:
+        linked &= block[:, None] != block[None, :]
+    if not linked.any():
+        return
+    label = np.arange(len(same))
+    while True:
+        lower = np.minimum(label, np.where(linked, label[None, :], len(same)).min(axis=1))
+        if (lower == label).all():
+            break
+        label = lower
+    yield pa.RecordBatch.from_arrays([pa.array(same), pa.array(same[label]), pa.array(linked @ copies)], ["u", "v", "links"])
+
+
+def _verify_groups(width: int, percent: int):
+    """Links within each group of one block."""
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for group in by_key(batches, ["root", "low", "high"]):
-            # Repeated rows bring their set more than once.
-            group = group.take(np.unique(np.asarray(group.column("same")), return_index=True)[1])
-            if group.num_rows < 2:
-                continue
-            same, block, copies = (np.asarray(group.column(c)) for c in ("same", "block", "copies"))
-            upper = np.asarray(group.column("upper").to_pylist(), bool)
-            sizes, shared = _overlaps(shingle_sets(group.column("text"), width))
-            linked = 100 * shared >= percent * (sizes[:, None] + sizes[None, :] - shared)
-            linked &= upper[:, None] | upper[None, :]
-            np.fill_diagonal(linked, False)
-            if group.column("low")[0].as_py() != group.column("high")[0].as_py():
-                linked &= block[:, None] != block[None, :]
-            if not linked.any():
-                continue
-            label = np.arange(len(same))
-            while True:
-                lower = np.minimum(label, np.where(linked, label[None, :], len(same)).min(axis=1))
-                if (lower == label).all():
-                    break
-                label = lower
-            yield pa.RecordBatch.from_arrays([pa.array(same), pa.array(same[label]), pa.array(linked @ copies)], ["u", "v", "links"])
+        for group in by_key(batches, ["root"]):
+            yield from _links([group], width, percent)
+
+    return verify
+
+
+def _verify_blocks(folder: str, width: int, percent: int):
+    """Links within or between the named blocks of larger groups, which lie in ``folder``."""
+
+    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        fs, base = file_system(folder)
+        for batch in batches:
+            for root, low, high in zip(*(batch.column(c).to_pylist() for c in ("root", "low", "high"))):
+                paths = [f"{base}/root={root}/block={block}" for block in sorted({low, high})]
+                yield from _links([pq.read_table(path, filesystem=fs, partitioning=None) for path in paths], width, percent)
 
     return verify
 
 
+def _linked(texts: DataFrame, width: int, percent: int, save: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Links among ``texts``: same, copies, text, root, blocks, upper, block.
+
+    Each block of a large group is stored once, and read by the tasks that compare it with the
+    others. So only reading grows with the number of pairs of blocks, not what is stored.
+    """
+    columns = ["same", "copies", "upper", "text"]
+    dealt = texts.where("blocks = 1").select("root", *columns).repartition("root").sortWithinPartitions("root")
+    links = dealt.mapInArrow(_verify_groups(width, percent), _LINKS)
+    spark = texts.sparkSession
+    folder = qualified(spark, job_folder(spark, "ngram-blocks"))
+    try:
+        texts.where("blocks > 1").select("root", "block", *columns).repartition("root", "block").write.partitionBy("root", "block").parquet(folder)
+        blocks = spark.read.schema("same long, root long, block int").parquet(folder).select("root", "block").distinct()
+        pairs = save(blocks.withColumnRenamed("block", "low").join(blocks.withColumnRenamed("block", "high"), "root").where("low <= high"))
+        if n_pairs := pairs.count():
+            tasks = pairs.repartition(-(-n_pairs // PAIRS_PER_TASK))
+            links = links.union(tasks.mapInArrow(_verify_blocks(folder, width, percent), _LINKS))
+        return save(links)
+    finally:
+        delete_own(spark, folder)
+
+
 def _candidates(sets: DataFrame, percent: int, save: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Sets that index entries connect: same, root of the group, upper, and the group's number of blocks."""
     # Of equal sets, one row carries the n-grams on.
@@ -222,11 +270,8 @@ def _grouped(docs: DataFrame, width: int, percent: int) -> DataFrame:
             .join(distinct, "same")
             .select("doc", "same", "copies", F.struct("root", "blocks", "upper", F.pmod(F.xxhash64("same"), "blocks").cast("int").alias("block")).alias("at"))
         )
-        texts = docs.select("doc", "text").join(members, "doc").select("same", "copies", "text", "at.*")
-        pairs = texts.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        pairs = pairs.select("root", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "same", "block", "copies", "upper", "text")
-        dealt = pairs.repartition("root", "low", "high").sortWithinPartitions("root", "low", "high")
-        links = save(dealt.mapInArrow(_verify(width, percent), "u long, v long, links long"))
+        texts = save(docs.select("doc", "text").join(members, "doc").select("same", "copies", "text", "at.*"))
+        links = _linked(texts, width, percent, save)
         groups = connected_components(links.select("u", "v")).withColumnRenamed("node", "same")
         counts = links.groupBy("u").agg(F.sum("links").alias("links")).withColumnRenamed("u", "same")
         classes = distinct.join(groups, "same", "left").join(counts, "same", "left").select("same", "copies", "links", F.coalesce("root", "same").alias("root"), "doc_id")

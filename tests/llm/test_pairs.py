@@ -5,6 +5,7 @@ import random
 
 import pytest
 
+from inkwell.llm import ngram_join
 from inkwell.llm.decontamination import mark_leaks
 from inkwell.llm.line_dedup import drop_repeated_lines
 from inkwell.llm.ngram_join import keep_one_per_group, similar_documents
@@ -44,6 +45,24 @@ def test_groups_equal_those_of_all_pairs(spark, width, percent):
     assert {r.doc_id: (r.n_shingles, r.component_id, r.n_links) for r in found} == {i: (len(sets[i]), group[i], links[i]) for i in sets}
 
 
+def test_a_large_group_is_compared_without_multiplying_its_texts(spark, monkeypatch):
+    monkeypatch.setattr(ngram_join, "BLOCK", 4)
+    words = [f"w{i}" for i in range(200)]
+    rows = [(i, " ".join([*words[:i], "changed", *words[i + 1 :]])) for i in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    handed, plain = [], type(docs).mapInArrow
+
+    def counted(df, *args, **options):
+        if "text" in df.columns:
+            handed.append(df.count())
+        return plain(df, *args, **options)
+
+    monkeypatch.setattr(type(docs), "mapInArrow", counted)
+    found = similar_documents(docs, 3, 90).collect()
+    assert {(r.component_id, r.n_links) for r in found} == {(0, 59)} and len(found) == 60
+    assert sum(handed) <= 2 * len(rows)  # once to read the n-grams, once to compare
+
+
 def test_one_row_of_each_group_stays_with_its_columns(spark):
     text = " ".join(f"w{i}" for i in range(40))
     docs = spark.createDataFrame([(1, text, "a"), (1, text, "a"), (2, text, "b"), (3, None, "c"), (4, "other", "d")], "doc_id long, text string, same string")
