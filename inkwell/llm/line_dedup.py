@@ -9,7 +9,8 @@ Longer lines may have one word in ten edited. They are cut into parts of ten wor
 from the start in the first half and from the end in the second. Each line is compared by
 edit distance with the earliest line that has the same part in the same place, which settles
 most copies. Those that are left are compared with all earlier lines that share a part with
-them, up to the first one that is near.
+them, up to the first one that is near. Before that, small bitmaps of their words, and for very
+long lines counts of them, tell most pairs apart that differ in too many words.
 """
 
 from __future__ import annotations
@@ -32,7 +33,10 @@ MOST_EDITS = 100  # words; bounds the time to compare two very long lines
 _CODES = 3  # side of the rows that hold a longer line's codes
 
 _LINES = "doc long, doc_id long, line int, same long, halves array<long>, parts array<long>"
-_VARIANTS = "key long, side int, same long, doc_id long, line int, codes string"
+_BITMAP = ["bits0", "bits1", "bits2", "bits3"]  # of a longer line's words
+_VARIANTS = "key long, side int, same long, doc_id long, line int, codes string, words int, counts array<int>, " + ", ".join(f"{b} long" for b in _BITMAP)
+COUNTED = 200  # words; from here on a bitmap is nearly full, and words are counted in as many groups as follow
+_GROUPS = 64
 
 
 def _lines(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -83,8 +87,8 @@ def _parts(words: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return mixed(mixed((before[start + PART] - before[start]) * inverse[start]) + place), 2 * half
 
 
-def _codes(words: np.ndarray, first: np.ndarray, end: np.ndarray) -> pa.Array:
-    """Each line as a string with one character per word, so that edits of characters are edits of words.
+def _codes(words: np.ndarray, first: np.ndarray, end: np.ndarray) -> tuple[pa.Array, np.ndarray, pa.Array]:
+    """Each line as a string with one character per word, so that edits of characters are edits of words, and a bitmap and counts of its characters.
 
     Two words get the same of a million characters by chance only.
     """
@@ -93,7 +97,14 @@ def _codes(words: np.ndarray, first: np.ndarray, end: np.ndarray) -> pa.Array:
     point = (words[each] >> np.uint64(44)) + np.uint64(0x10000)
     utf8 = np.stack([0xF0 | point >> np.uint64(18), *(0x80 | point >> np.uint64(s) & np.uint64(0x3F) for s in (12, 6, 0))], axis=1).astype(np.uint8)
     cuts = np.append(0, np.cumsum(4 * n)).astype(np.int64)
-    return pa.LargeStringArray.from_buffers(len(n), pa.py_buffer(cuts), pa.py_buffer(utf8.tobytes())).cast(pa.string())
+    bits = np.zeros((len(n), len(_BITMAP)), np.uint64)
+    place = (point >> np.uint64(6) & np.uint64(len(_BITMAP) - 1)).astype(np.int64)
+    np.bitwise_or.at(bits, (np.repeat(np.arange(len(n)), n), place), np.uint64(1) << (point & np.uint64(63)))
+    counted = n >= COUNTED
+    group = (np.repeat(np.cumsum(counted) - 1, n) * _GROUPS + (point & np.uint64(_GROUPS - 1)).astype(np.int64))[np.repeat(counted, n)]
+    counts = np.bincount(group, minlength=counted.sum() * _GROUPS).astype(np.int32)
+    counts = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(counted * _GROUPS)), pa.int32()), pa.array(counts))
+    return pa.LargeStringArray.from_buffers(len(n), pa.py_buffer(cuts), pa.py_buffer(utf8.tobytes())).cast(pa.string()), bits, counts
 
 
 def _variants(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -152,13 +163,28 @@ def _read_variants(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             keys = np.concatenate([k for k, _ in made] + [np.zeros(len(long), np.uint64)])
             sides = np.concatenate([s for _, s in made] + [np.full(len(long), _CODES)])
             of = np.concatenate([np.repeat(short, [len(k) for k, _ in made]), long]).astype(np.int64)
-            codes = pa.concat_arrays([pa.nulls(len(of) - len(long), pa.string()), _codes(words, first[long], end[long])])
+            codes, bits, counts = _codes(words, first[long], end[long])
+            codes, counts = (pa.concat_arrays([pa.nulls(len(of) - len(long), a.type), a]) for a in (codes, counts))
+            bits = np.concatenate([np.zeros((len(of) - len(long), len(_BITMAP)), np.uint64), bits]).view(np.int64)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(keys.view(np.int64)), pa.array(sides, pa.int32()), pa.array(whole[of].view(np.int64)), part.column("doc_id").take(pa.array(text[of])), pa.array(line[of], pa.int32()), codes],
-                ["key", "side", "same", "doc_id", "line", "codes"],
+                [pa.array(keys.view(np.int64)), pa.array(sides, pa.int32()), pa.array(whole[of].view(np.int64)), part.column("doc_id").take(pa.array(text[of])), pa.array(line[of], pa.int32()), codes, pa.array((end - first)[of], pa.int32()), counts, *map(pa.array, bits.T.copy())],
+                ["key", "side", "same", "doc_id", "line", "codes", "words", "counts", *_BITMAP],
             )
 
 
+def _near_lead() -> F.Column:
+    """Whether the line ``lead_`` is earlier and few enough edits away.
+
+    Each word that only one of two lines has takes an edit, and each bit that only one bitmap has stands for such a word.
+    An edit changes two counts by one at most.
+    """
+    most = f"least({MOST_EDITS}, greatest(words, lead_words) div 10)"
+    own, others = (" + ".join(f"bit_count({x} & ~{y})" for x, y in pairs) for pairs in ([(b, f"lead_{b}") for b in _BITMAP], [(f"lead_{b}", b) for b in _BITMAP]))
+    apart = "aggregate(zip_with(counts, lead_counts, (a, b) -> abs(a - b)), 0, (sum, each) -> sum + each)"
+    alike = f"(size(counts) = 0 or size(lead_counts) = 0 or {apart} <= 2 * {most})"
+    return F.expr(f"{own} <= {most} and {others} <= {most} and lead_at < at and {alike} and levenshtein(codes, lead_codes, {most}) >= 0")
+
+
 def drop_repeated_lines(docs: DataFrame, least_words: int = 10) -> DataFrame:
     """Remove from each text of ``docs`` the lines that repeat an earlier line, and count them in ``lines_removed``.
 
@@ -195,21 +221,20 @@ def drop_repeated_lines(docs: DataFrame, least_words: int = 10) -> DataFrame:
         asked = paired.union(compared).groupBy("doc").agg(F.collect_set("line").alias("lines"))
         variants = save(texts.join(asked, "doc").select("doc", "doc_id", "text", "lines").mapInArrow(_read_variants, _VARIANTS))
         at = F.struct("doc_id", "line")
-        coded = variants.where(F.col("side") == _CODES).select("same", "codes", at.alias("at")).dropDuplicates(["same"])
-        leads = coded.select(F.col("same").alias("lead"), F.col("codes").alias("lead_codes"), F.col("at").alias("lead_at"))
-        edits = F.expr(f"levenshtein(codes, lead_codes, least({MOST_EDITS}, greatest(length(codes), length(lead_codes)) div 10))")
-        near_lead = (F.col("lead_at") < F.col("at")) & (edits >= 0)
-        edited = save(pairs.join(coded, "same").join(leads, "lead").where(near_lead).select("same").distinct())
+        line = ["codes", "words", "counts", *_BITMAP, "at"]
+        coded = variants.withColumn("at", at).where(F.col("side") == _CODES).select("same", *line).dropDuplicates(["same"])
+        leads = coded.select(F.col("same").alias("lead"), *(F.col(c).alias(f"lead_{c}") for c in line))
+        edited = save(pairs.join(coded, "same").join(leads, "lead").where(_near_lead()).select("same").distinct())
 
         # Two lines with a part in common have been compared; among more, a line may be near another than the earliest.
         unsettled = parts.join(leading.where("lines > 2"), "part").where("same != lead").select("part", "same")
         unsettled = save(unsettled.join(edited, "same", "left_anti"))
         earlier = parts.select("part", F.col("same").alias("lead")).join(unsettled.select("part").distinct(), "part").join(leads, "lead")
-        earlier = earlier.select(F.col("part").alias("lead_part"), "lead_at", "lead_codes")
-        others = unsettled.join(coded, "same").join(earlier, (F.col("part") == F.col("lead_part")) & near_lead, "left_semi")
+        earlier = earlier.withColumnRenamed("part", "lead_part").drop("lead")
+        others = unsettled.join(coded, "same").join(earlier, (F.col("part") == F.col("lead_part")) & _near_lead(), "left_semi")
         edited = edited.union(others.select("same"))
 
-        variants = variants.where(F.col("side") < _CODES).drop("codes")
+        variants = variants.where(F.col("side") < _CODES).drop("codes", "words", "counts", *_BITMAP)
         earliest = variants.groupBy("key").agg(*(F.min(F.when(F.col("side") == s, at)).alias(f"first{s}") for s in (0, 1, 2)), F.min("same").alias("a"), F.max("same").alias("b"))
         other = F.when(F.col("side") == 0, F.col("first0")).when(F.col("side") == 1, F.col("first2")).otherwise(F.col("first1"))
         near = variants.join(earliest.where("a != b"), "key").where(other < at).select("same").union(edited).distinct()

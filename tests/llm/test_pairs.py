@@ -157,3 +157,16 @@ def test_passages_are_found_with_their_place_despite_edits(spark):
     assert (leak.item_id, leak.start, leak.edits) == (7, 4, 0) and f"été {item}"[leak.start : leak.end] == item[:-1]
     assert found[2][0].edits == 1
     assert mark_leaks(docs, benchmark.limit(0)).where("size(leaks) > 0").count() == 0
+
+
+@pytest.mark.parametrize("words", [40, 250, 1500])
+def test_a_long_line_goes_up_to_the_last_allowed_edit(spark, words):
+    most = min(words // 10, 100)
+    line = [f"w{i % 150}" for i in range(words)]
+
+    def edited(edits):
+        return " ".join([*line[:10], *(f"new{i}" for i in range(edits)), *line[10 + edits :]])
+
+    for edits, removed in ((most, 1), (most + 1, 0)):
+        docs = spark.createDataFrame([(1, " ".join(line)), (2, edited(edits))], "doc_id long, text string")
+        assert {r.doc_id: r.lines_removed for r in drop_repeated_lines(docs).collect()} == {1: 0, 2: removed}
