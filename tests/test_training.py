@@ -253,3 +253,46 @@ def test_a_saved_pipeline_predicts_alike(spark, tmp_path):
     assert sorted(loaded.transform(df).collect()) == sorted(fitted.transform(df).collect())
     before, after = fitted.stages[1], loaded.stages[1]
     assert (after.uid, after.history, after.spec, after.getOrDefault(after.numShards)) == (before.uid, before.history, before.spec, 3)
+
+
+def test_stopped_runs_are_continued_in_shared_passes(spark, tmp_path, monkeypatch):
+    from inkwell.plans import training as P
+
+    rows = _rows(60, seed=11)
+    folder = str(tmp_path)
+    samples = spark.createDataFrame(rows, "sample_id bigint, pixels array<smallint>, label int")
+    samples.selectExpr("*", "28 as height", "28 as width").write.parquet(f"{folder}/image_samples.parquet")
+    samples.limit(20).write.parquet(f"{folder}/holdout_images.parquet")
+    spark.createDataFrame(
+        [(3, "dense", 28, 28, [], 3, 2, None, 10)],
+        "spec_id int, spec_name string, input_height int, input_width int, conv_channels array<int>, kernel int, pool int, hidden int, classes int",
+    ).write.parquet(f"{folder}/model_specs.parquet")
+    plan = {1: (2, 2, 0.01), 2: (3, 1, 0.02)}  # shards, rounds and learning rate of each run
+    spark.createDataFrame(
+        [(run, 3, k, rounds, 1, lr, "failed") for run, (k, rounds, lr) in plan.items()],
+        "run_id bigint, spec_id int, n_shards int, rounds int, local_steps int, learning_rate double, status string",
+    ).write.parquet(f"{folder}/training_runs.parquet")
+    starts = {run: N.init_params(DENSE, run, np.float64) for run in plan}
+    stored = [
+        TR.model_blocks(spark, starts[run], DENSE).selectExpr(
+            f"{run}L as run_id", "0 as round", "cast(null as int) as shard", "*", "current_timestamp() as written_at"
+        )
+        for run in plan
+    ]
+    stored[0].unionByName(stored[1]).write.parquet(f"{folder}/shard_weights.parquet")
+
+    placed, passes = [], []
+    place, averaging = TR.shard_rows, TR.averaging_round
+    monkeypatch.setattr(TR, "shard_rows", lambda *a, **k: placed.append(a[1]) or place(*a, **k))
+    monkeypatch.setattr(TR, "averaging_round", lambda *a, **k: passes.append(len(a[2])) or averaging(*a, **k))
+    got = {(r["run_id"], r["round"]): r for r in P.resume_fit(spark, folder).collect()}
+    assert placed == [6] and passes == [2, 1]
+    monkeypatch.undo()
+
+    assert sorted(got) == [(1, 1), (1, 2), (2, 1)]
+    for run, (k, rounds, lr) in plan.items():
+        start = {n: v.astype(np.float32).astype(np.float64) for n, v in starts[run].items()}
+        alone = TR.fit(TR.shard_rows(samples, k), DENSE, k, rounds, 1, lr, start=start, eval_images=samples.limit(20))[1]
+        for h in alone:
+            assert got[run, h.round]["n_shards"] == k and got[run, h.round]["n_samples"] == len(rows)
+            assert got[run, h.round]["loss"] == pytest.approx(h.loss, rel=1e-3)
