@@ -207,3 +207,18 @@ def test_images_of_one_file_are_scored_by_several_tasks(spark, monkeypatch):
     assert len(found) == len(whole) == 120
     for r in found:
         assert r.logits == pytest.approx(whole[r.run_id, r.sample_id], rel=1e-5, abs=1e-6)
+
+
+def test_measures_are_added_up_where_images_are_scored(spark, monkeypatch):
+    spec = ModelSpec(4, 4, (), 3, 2, None, 10)
+    models = [scoring.LoadedModel(run, 1, spec, init_params(spec, run)) for run in (1, 2, 3)]
+    models[2].params["fc1.bias"][4] = np.nan
+    images = spark.createDataFrame([(i, [i] * (16 if i else 9), i % 10) for i in range(60)], "sample_id long, pixels array<int>, label int")
+    plain = {r.run_id: r for r in scoring.run_metrics(scoring.score_with(images, [models]), ["run_id"]).collect()}
+    # No row per image and model leaves the tasks.
+    monkeypatch.setattr(scoring, "score_batches", None)
+    found = {r.run_id: r for r in scoring.model_metrics(images, [models[:2], models[2:]], ["run_id"]).collect()}
+    assert found.keys() == plain.keys()
+    for run, r in found.items():
+        assert (r.n_rows, r.n_correct, r.accuracy) == (59, plain[run].n_correct, plain[run].accuracy)
+        assert r.loss == (None if run == 3 else pytest.approx(plain[run].loss))
