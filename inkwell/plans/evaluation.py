@@ -187,7 +187,7 @@ def classify_unlabelled(spark: SparkSession, folder: str) -> DataFrame:
     unlabelled = load(spark, folder, "image_samples").filter("label is null or label not between 0 and 9")
     sound = drop_invalid_samples(unlabelled.withColumn("label", F.lit(0)))
     images = sound.select("sample_id", "received_at", "pixels").dropDuplicates(["sample_id", "received_at"])
-    scored = S.with_prediction(S.append_logits(images, stored_final_model(spark, folder, best["run_id"])))
+    scored = S.with_prediction(S.append_logits(S.dealt(images), stored_final_model(spark, folder, best["run_id"])))
     return scored.select("sample_id", "received_at", F.lit(best["run_id"]).cast("bigint").alias("run_id"), "logits", "prediction")
 
 

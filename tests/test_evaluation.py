@@ -222,3 +222,19 @@ def test_measures_are_added_up_where_images_are_scored(spark, monkeypatch):
     for run, r in found.items():
         assert (r.n_rows, r.n_correct, r.accuracy) == (59, plain[run].n_correct, plain[run].accuracy)
         assert r.loss == (None if run == 3 else pytest.approx(plain[run].loss))
+
+
+def test_unlabelled_images_are_classified_by_several_tasks(spark, tmp_path, monkeypatch):
+    spec = ModelSpec(28, 28, (), 3, 2, None, 10)
+    best = spark.createDataFrame([(1, 0.5, 0.5)], "run_id long, loss double, accuracy double")
+    monkeypatch.setattr(evaluation, "evaluate_saved_model", lambda *_: best)
+    monkeypatch.setattr(evaluation, "stored_final_model", lambda *_: scoring.LoadedModel(1, 1, spec, init_params(spec, 1)))
+    samples = spark.range(60).selectExpr(
+        "id as sample_id", "timestamp_seconds(id) as received_at", "array_repeat(int(id), 784) as pixels", "28 as height", "28 as width",
+        "if(id < 20, 3, null) as label",
+    )
+    samples.union(samples).coalesce(1).write.parquet(f"{tmp_path}/image_samples.parquet")
+    monkeypatch.setattr(scoring, "SCORES_PER_TASK", 10)
+    found = evaluation.classify_unlabelled(spark, str(tmp_path))
+    assert found.rdd.getNumPartitions() == 4
+    assert sorted(r.sample_id for r in found.collect()) == list(range(20, 60))
