@@ -208,7 +208,8 @@ def receive_to_chunk_files(stream: DataFrame, target: str, staging: str, checkpo
 
         spark = batch.sparkSession
         before = _counters_before(spark, counters, batch_id)
-        rows = batch.select("sample_id", "source_id", "received_at", "pixels", "label").persist()
+        # Not persisted: counting reads small columns only, and pictures take many times their size on disk in memory.
+        rows = batch.select("sample_id", "source_id", "received_at", "pixels", "label")
         tagged, ranges = None, job_folder(spark, "ranges")
         try:
             added = rows.groupBy("source_id").agg(F.count(F.lit(1)).alias("added"))
@@ -245,7 +246,6 @@ def receive_to_chunk_files(stream: DataFrame, target: str, staging: str, checkpo
         finally:
             if tagged is not None:
                 tagged.unpersist()
-            rows.unpersist()
             delete_own(spark, ranges)
 
     run_until_done(stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint))
