@@ -81,7 +81,8 @@ class SilenceReceiver:
     def _take_in(self, batch: DataFrame, step: int, ending: bool = False) -> None:
         spark = batch.sparkSession
         before = self._before(spark, step)
-        rows = batch.select(*(c.split()[0] for c in ROWS.split(", "))).persist()
+        # Not persisted: counting reads small columns only, and pictures take many times their size on disk in memory.
+        rows = batch.select(*(c.split()[0] for c in ROWS.split(", ")))
         ranges = job_folder(spark, "ranges")
         placed = self._placed(rows, before, ranges).persist()
         try:
@@ -125,6 +126,5 @@ class SilenceReceiver:
             chunks.unpersist()
         finally:
             placed.unpersist()
-            rows.unpersist()
             if exists(spark, ranges):
                 delete_own(spark, ranges)
