@@ -4,6 +4,7 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from inkwell.streaming import ingest as I
@@ -282,3 +283,18 @@ def test_fit_stream_runs_each_round_once_across_a_restart(spark):
     assert [h["round"] for h in history] == [1, 2, 3]
     assert [h["n_samples"] for h in history] == [30, 50, 75]
     assert spark.read.parquet(f"{out}/models").select("batch_id").distinct().count() == 3
+
+
+@pytest.mark.parametrize("job", ["stream_samples_to_landing", "receive_to_chunk_files", "flush_silent_senders"])
+def test_arriving_pictures_are_not_unpacked_into_memory(spark, tmp_path, monkeypatch, job):
+    from inkwell.plans import streams
+
+    spark.range(30).selectExpr(
+        "id as sample_id", "'a' as source_id", "timestamp_seconds(id) as sent_at", "timestamp_seconds(id) as received_at", "28 as height",
+        "28 as width", "array_repeat(cast(id as smallint), 784) as pixels", "if(id < 3, 12, 1) as label",
+    ).write.parquet(f"{tmp_path}/image_samples.parquet")
+    kept, kind = [], type(spark.range(1))
+    persist = kind.persist
+    monkeypatch.setattr(kind, "persist", lambda frame, *a: kept.append(frame.columns) or persist(frame, *a))
+    assert getattr(streams, job)(spark, str(tmp_path)).count() == {"stream_samples_to_landing": 27}.get(job, 1)
+    assert [c for c in kept if "pixels" in c and "chunk_no" not in c] == []
